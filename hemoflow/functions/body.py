@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DIGITS = r"^[0-9]+$"
+INT_MAX = 2_147_483_647
 DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -28,7 +29,7 @@ def is_object(v: Column) -> Column:
 
 def field(v: Column, name: str) -> Column:
     """The value under key `name` as a VARIANT; SQL null when the key is absent."""
-    return F.variant_get(v, f"$.{name}")
+    return F.variant_get(v, f"$.{name}", "variant")
 
 
 def json_type(f: Column) -> Column:
@@ -65,7 +66,7 @@ def as_bool(f: Column) -> Column:
 def as_date(f: Column) -> Column:
     """Date of a 'YYYY-MM-DD' string naming a real day, else null."""
     text = as_text(f)
-    return F.when(text.rlike(DATE_FORM), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(DATE_FORM), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 @dataclass(frozen=True)
@@ -156,9 +157,12 @@ def breaks_rule(v: Column, rule: Rule) -> Column:
         bad_value = (t != "STRING") | (
             F.length(text) > rule.max_len if rule.max_len else F.lit(False)
         )
-    elif rule.kind in ("id", "count"):
+    elif rule.kind == "id":
         value = as_id(f)
         bad_value = value.isNull() | (value <= 0)
+    elif rule.kind == "count":
+        value = as_id(f)
+        bad_value = value.isNull() | (value <= 0) | (value > INT_MAX)
     elif rule.kind == "enum":
         bad_value = (t != "STRING") | ~text.isin(*rule.values)
     elif rule.kind == "date":
@@ -197,5 +201,12 @@ def date_value(v: Column, name: str) -> Column:
     return as_date(field(v, name))
 
 
+def well_formed_id(v: Column, name: str) -> Column:
+    """Id of a JSON integer above 0 or of a digit string, else null."""
+    f = field(v, name)
+    value = as_id(f)
+    return F.when((json_type(f) == "STRING") | (value > 0), value)
+
+
 def bool_value(v: Column, name: str) -> Column:
     return as_bool(field(v, name))
