@@ -172,3 +172,61 @@ def purged_tables(t: Tables, now: Column) -> dict[str, DataFrame]:
         "audit_logs": delete_audit(p["requests"], "blood_requests", now).unionByName(
             delete_audit(p["matches"], "request_matches", now)),
     }
+
+
+# Reference SQL (DuckDB) over the stored tables registered as views under
+# their names, for testing the derivations above.
+
+EMERGENCY_NOTIFICATIONS_SQL = """
+SELECT r.request_id, 'hospital' AS recipient_type, r.hospital_id AS recipient_id,
+       CAST(NULL AS BIGINT) AS match_id, 'request_created' AS notification_type,
+       'Emergency request created for ' || g.group_name || ' (' || CAST(r.units_needed AS VARCHAR)
+         || ' unit(s)).' AS message,
+       false AS is_read, r.created_at
+FROM blood_requests r JOIN blood_groups g USING (blood_group_id)
+WHERE r.urgency = 'emergency'
+"""
+
+MATCH_NOTIFICATIONS_SQL = """
+SELECT match_id, 'donor' AS recipient_type, donor_id AS recipient_id, request_id,
+       'match_suggested' AS notification_type,
+       'You have been matched to a blood request.' AS message,
+       false AS is_read, matched_at AS created_at
+FROM request_matches
+"""
+
+DONATION_NOTIFICATIONS_SQL = """
+SELECT donation_id, 'donor' AS recipient_type, donor_id AS recipient_id, request_id,
+       CAST(NULL AS BIGINT) AS match_id, 'donation_confirmed' AS notification_type,
+       'Thank you for your donation of ' || CAST(units_donated AS VARCHAR) || ' unit(s).' AS message,
+       false AS is_read, created_at
+FROM donations
+"""
+
+CHECK_RECIPIENTS_SQL = """
+SELECT n.notification_id, n.recipient_type, n.recipient_id
+FROM notifications n
+WHERE NOT (
+  (n.recipient_type = 'donor' AND EXISTS (SELECT 1 FROM donors d WHERE d.donor_id = n.recipient_id))
+  OR (n.recipient_type = 'hospital'
+      AND EXISTS (SELECT 1 FROM hospitals h WHERE h.hospital_id = n.recipient_id))
+)
+"""
+
+PURGE_CANCELLED_REQUESTS_SQL = """
+WITH cancelled AS (SELECT request_id FROM blood_requests WHERE status = 'cancelled'),
+blocked AS (
+  SELECT request_id FROM cancelled
+  WHERE request_id IN (SELECT request_id FROM donations WHERE request_id IS NOT NULL)
+),
+gone AS (SELECT request_id FROM cancelled EXCEPT SELECT request_id FROM blocked),
+gone_matches AS (SELECT match_id FROM request_matches WHERE request_id IN (SELECT request_id FROM gone)),
+gone_notes AS (
+  SELECT notification_id FROM notifications
+  WHERE request_id IN (SELECT request_id FROM gone) OR match_id IN (SELECT match_id FROM gone_matches)
+)
+SELECT 'blood_requests' AS table_name, request_id AS record_id, 'deleted' AS outcome FROM gone
+UNION ALL SELECT 'blood_requests', request_id, 'blocked' FROM blocked
+UNION ALL SELECT 'request_matches', match_id, 'deleted' FROM gone_matches
+UNION ALL SELECT 'notifications', notification_id, 'deleted' FROM gone_notes
+"""

@@ -131,3 +131,20 @@ def write_ingest(calls: DataFrame, out_dir: str) -> None:
         )
     finally:
         calls.unpersist()
+
+
+# Reference SQL (DuckDB) of the ingest over the raw feed registered as the
+# view `api_calls`, for testing.
+INGEST_API_CALLS_SQL = r"""
+SELECT seq, received_at, method,
+       method || ' ' || regexp_replace(regexp_replace(path, '\?.*$', ''), '/[0-9]+(/|$)', '/{id}\1', 'g')
+         AS route,
+       TRY_CAST(nullif(regexp_extract(regexp_replace(path, '\?.*$', ''), '/([0-9]+)(/|$)', 1), '') AS BIGINT)
+         AS path_id,
+       CASE WHEN regexp_matches(regexp_extract(path, '[?&]request_id=([^&]*)', 1), '^[0-9]+$')
+            THEN TRY_CAST(regexp_extract(path, '[?&]request_id=([^&]*)', 1) AS BIGINT) END
+         AS query_request_id,
+       actor_role, actor_id, body,
+       body IS NULL OR CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS body_ok
+FROM (SELECT DISTINCT ON (seq) * FROM api_calls ORDER BY seq)
+"""
