@@ -37,6 +37,11 @@ def _exists(calls: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFrame:
     return calls.join(keys, on, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
+def _true(cond: Column) -> Column:
+    """A condition where unknown (null) counts as false."""
+    return F.coalesce(cond, F.lit(False))
+
+
 def _reason(*checks: tuple[Column, str | Column]) -> Column:
     """First failing check's text; each check is (failed, text)."""
     return F.coalesce(*[F.when(failed, text if isinstance(text, Column) else F.lit(text))
@@ -57,7 +62,7 @@ def _actor_ok(c: DataFrame, role: str, accounts: DataFrame, key: str) -> DataFra
     acc = accounts.select(F.col(key).alias("actor_id"), F.lit(True).alias("_actor_known"))
     c = c.join(acc, "actor_id", "left")
     return c.withColumn(
-        "_actor_ok", (F.col("actor_role") == role) & F.coalesce(F.col("_actor_known"), F.lit(False))
+        "_actor_ok", _true(F.col("actor_role") == role) & _true(F.col("_actor_known"))
     ).drop("_actor_known")
 
 
@@ -98,10 +103,10 @@ def donor_signups(calls: DataFrame, t: Tables) -> DataFrame:
                 "location_id", "_loc_ok")
     c = _exists(c, _flag(t.donors, "email", "email", "_stored_email"), "email", "_stored_email")
     fields_ok = F.col("_obj") & (F.size("_bad") == 0)
-    valid = fields_ok & F.col("_group_ok") & F.col("_loc_ok") & ~F.col("_stored_email")
+    valid = _true(fields_ok & F.col("_group_ok") & F.col("_loc_ok") & ~F.col("_stored_email"))
     c = c.withColumn("_valid", valid)
     c = _first_wins(c, "email", F.col("_valid"), "_first_seq")
-    accepted = F.col("_valid") & (F.col("seq") == F.col("_first_seq"))
+    accepted = _true(F.col("_valid") & (F.col("seq") == F.col("_first_seq")))
     base = max_id(t.donors, "donor_id")
     return c.select(
         "seq",
@@ -138,10 +143,10 @@ def hospital_signups(calls: DataFrame, t: Tables) -> DataFrame:
     c = _exists(c, F.broadcast(_flag(t.locations, "location_id", "location_id", "_loc_ok")),
                 "location_id", "_loc_ok")
     c = _exists(c, _flag(t.hospitals, "email", "email", "_stored_email"), "email", "_stored_email")
-    valid = F.col("_obj") & (F.size("_bad") == 0) & F.col("_loc_ok") & ~F.col("_stored_email")
+    valid = _true(F.col("_obj") & (F.size("_bad") == 0) & F.col("_loc_ok") & ~F.col("_stored_email"))
     c = c.withColumn("_valid", valid)
     c = _first_wins(c, "email", F.col("_valid"), "_first_seq")
-    accepted = F.col("_valid") & (F.col("seq") == F.col("_first_seq"))
+    accepted = _true(F.col("_valid") & (F.col("seq") == F.col("_first_seq")))
     base = max_id(t.hospitals, "hospital_id")
     return c.select(
         "seq",
@@ -198,7 +203,7 @@ def request_creations(calls: DataFrame, t: Tables) -> DataFrame:
     c = _actor_ok(c, "hospital", t.hospitals, "hospital_id")
     c = _exists(c, F.broadcast(_flag(t.blood_groups, "blood_group_id", "blood_group_id", "_group_ok")),
                 "blood_group_id", "_group_ok")
-    accepted = F.col("_actor_ok") & F.col("_obj") & (F.size("_bad") == 0) & F.col("_group_ok")
+    accepted = _true(F.col("_actor_ok") & F.col("_obj") & (F.size("_bad") == 0) & F.col("_group_ok"))
     base = max_id(t.blood_requests, "request_id")
     return c.select(
         "seq",
@@ -255,7 +260,7 @@ def donor_patches(calls: DataFrame, t: Tables) -> DataFrame:
     c = _exists(c, F.broadcast(_flag(t.locations, "location_id", "location_id", "_loc_ok")),
                 "location_id", "_loc_ok")
     loc_ok = ~F.col("set_location_id") | F.col("_loc_ok")
-    accepted = F.col("_actor_ok") & F.col("_obj") & (F.size("_bad") == 0) & loc_ok
+    accepted = _true(F.col("_actor_ok") & F.col("_obj") & (F.size("_bad") == 0) & loc_ok)
     return c.select(
         "seq",
         F.col("actor_id").alias("donor_id"),
@@ -334,7 +339,7 @@ def match_creations(calls: DataFrame, t: Tables) -> DataFrame:
     known_req = F.col("_owner").isNotNull()
     own = F.coalesce(F.col("_owner") == F.col("actor_id"), F.lit(False))
     known_donor = F.coalesce(F.col("_donor_known"), F.lit(False))
-    accepted = F.col("_actor_ok") & fields_ok & known_req & own & known_donor & eligible
+    accepted = _true(F.col("_actor_ok") & fields_ok & known_req & own & known_donor & eligible)
     c = c.withColumn("accepted", accepted).withColumn(
         "reason",
         _reason(
@@ -390,12 +395,12 @@ def match_responses(calls: DataFrame, t: Tables) -> DataFrame:
                                  F.col("match_status").alias("_stored_status"))
     c = c.join(m, "match_id", "left")
     known = F.col("_donor").isNotNull()
-    own = (F.col("actor_role") == "donor") & F.coalesce(F.col("_donor") == F.col("actor_id"), F.lit(False))
+    own = _true(F.col("actor_role") == "donor") & _true(F.col("_donor") == F.col("actor_id"))
     fields_ok = F.col("_obj") & (F.size("_bad") == 0)
     open_ = F.coalesce(F.col("_stored_status") == "suggested", F.lit(False))
-    c = c.withColumn("_valid", known & own & fields_ok & open_)
+    c = c.withColumn("_valid", _true(known & own & fields_ok & open_))
     c = _first_wins(c, "match_id", F.col("_valid"), "_first_seq")
-    accepted = F.col("_valid") & (F.col("seq") == F.col("_first_seq"))
+    accepted = _true(F.col("_valid") & (F.col("seq") == F.col("_first_seq")))
     return c.select(
         "seq", "match_id", accepted.alias("accepted"),
         F.when(accepted, F.col("_status")).alias("match_status"),
@@ -438,8 +443,8 @@ def donation_records(calls: DataFrame, t: Tables) -> DataFrame:
     no_request = F.col("request_id").isNull()
     known_req = no_request | F.col("_owner").isNotNull()
     own = no_request | F.coalesce(F.col("_owner") == F.col("actor_id"), F.lit(False))
-    accepted = (F.col("_actor_ok") & F.col("_obj") & (F.size("_bad") == 0) & F.col("_donor_ok")
-                & known_req & own)
+    accepted = _true(F.col("_actor_ok") & F.col("_obj") & (F.size("_bad") == 0) & F.col("_donor_ok")
+                     & known_req & own)
     base = max_id(t.donations, "donation_id")
     return c.select(
         "seq",

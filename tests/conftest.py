@@ -10,8 +10,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from hemoflow.session import build_session  # noqa: E402
-
 TABLE_NAMES = [
     "blood_groups", "locations", "hospitals", "donors", "blood_requests", "request_matches",
     "donations", "donor_availability", "notifications", "audit_logs", "api_calls",
@@ -20,6 +18,8 @@ TABLE_NAMES = [
 
 @pytest.fixture(scope="session")
 def spark():
+    from hemoflow.session import build_session
+
     session = build_session(
         "hemoflow-tests", master="local[4]",
         conf={"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"},
