@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DIGITS = r"^[0-9]+$"
@@ -32,41 +32,65 @@ def field(v: Column, name: str) -> Column:
     return F.variant_get(v, f"$.{name}", "variant")
 
 
-def json_type(f: Column) -> Column:
-    """'BIGINT', 'STRING', 'BOOLEAN', 'VOID' (JSON null), 'DECIMAL(..)', 'OBJECT<..>', ..."""
-    return F.schema_of_variant(f)
+def with_fields(df: DataFrame, names: list[str] | tuple[str, ...], v: str = "v") -> DataFrame:
+    """Extract body fields once, in staged projections, for the rules to share.
 
+    Per field `n` it adds `_f_n` (the VARIANT, null when absent), `_t_n`
+    (its JSON type: 'BIGINT', 'STRING', 'BOOLEAN', 'VOID' for JSON null,
+    'DECIMAL(..)', 'OBJECT<..>', ...), and the typed readings `_s_n`
+    (string), `_i_n` (integer or digit string), `_b_n` (boolean), `_d_n`
+    (a YYYY-MM-DD string naming a real day) and `_n_n` (JSON null). Keeping
+    the stages as separate projections lets each extraction run once per row.
+    """
+    names = list(dict.fromkeys(names))
+    df = df.select("*", is_object(F.col(v)).alias("_obj"),
+                   *[field(F.col(v), n).alias(f"_f_{n}") for n in names])
+    df = df.select("*", *[F.schema_of_variant(F.col(f"_f_{n}")).alias(f"_t_{n}") for n in names])
+    df = df.select("*", *[
+        F.when(F.col(f"_t_{n}") == "STRING", F.variant_get(F.col(f"_f_{n}"), "$", "string")).alias(f"_s_{n}")
+        for n in names
+    ])
+    cols = []
+    for n in names:
+        f, t, text = F.col(f"_f_{n}"), F.col(f"_t_{n}"), F.col(f"_s_{n}")
+        cols += [
+            F.when(t == "BIGINT", F.variant_get(f, "$", "bigint"))
+            .when(text.rlike(DIGITS), text.try_cast("bigint")).alias(f"_i_{n}"),
+            F.when(t == "BOOLEAN", F.variant_get(f, "$", "boolean")).alias(f"_b_{n}"),
+            F.when(text.rlike(DATE_FORM), F.try_to_date(text, "yyyy-MM-dd")).alias(f"_d_{n}"),
+            F.coalesce(t == "VOID", F.lit(False)).alias(f"_n_{n}"),
+        ]
+    return df.select("*", *cols)
 
-def is_present(f: Column) -> Column:
-    return f.isNotNull()
 
+def present(name: str) -> Column:
+    return F.col(f"_f_{name}").isNotNull()
 
-def is_null(f: Column) -> Column:
-    return F.coalesce(F.is_variant_null(f), F.lit(False))
 
+def text(name: str, empty_as_null: bool = False) -> Column:
+    value = F.col(f"_s_{name}")
+    return F.nullif(value, F.lit("")) if empty_as_null else value
 
-def as_text(f: Column) -> Column:
-    """String value when the JSON value is a string, else null."""
-    return F.when(json_type(f) == "STRING", F.variant_get(f, "$", "string"))
 
+def id_of(name: str) -> Column:
+    return F.col(f"_i_{name}")
+
+
+def well_formed_id(name: str) -> Column:
+    """Id of a JSON integer above 0 or of a digit string, else null."""
+    return F.when((F.col(f"_t_{name}") == "STRING") | (id_of(name) > 0), id_of(name))
 
-def as_id(f: Column) -> Column:
-    """Integer value of a JSON integer or a string of digits, else null."""
-    t = json_type(f)
-    text = F.variant_get(f, "$", "string")
-    return F.when(t == "BIGINT", F.variant_get(f, "$", "bigint")).when(
-        (t == "STRING") & text.rlike(DIGITS), text.try_cast("bigint")
-    )
 
+def date_of(name: str) -> Column:
+    return F.col(f"_d_{name}")
 
-def as_bool(f: Column) -> Column:
-    return F.when(json_type(f) == "BOOLEAN", F.variant_get(f, "$", "boolean"))
 
+def bool_of(name: str) -> Column:
+    return F.col(f"_b_{name}")
 
-def as_date(f: Column) -> Column:
-    """Date of a 'YYYY-MM-DD' string naming a real day, else null."""
-    text = as_text(f)
-    return F.when(text.rlike(DATE_FORM), F.try_to_date(text, "yyyy-MM-dd"))
+
+def body_is_object() -> Column:
+    return F.col("_obj")
 
 
 @dataclass(frozen=True)
@@ -145,68 +169,39 @@ ROUTE_RULES: dict[str, tuple[Rule, ...]] = {
 }
 
 
-def breaks_rule(v: Column, rule: Rule) -> Column:
-    """True when the field of body `v` breaks `rule` (the body is an object)."""
-    f = field(v, rule.name)
-    t = json_type(f)
-    text = as_text(f)
-    absent = ~is_present(f)
-    null = is_null(f)
-    empty = text == F.lit("")
+def breaks_rule(rule: Rule) -> Column:
+    """True when the extracted field (see `with_fields`) breaks `rule`."""
+    n = rule.name
+    t, value = F.col(f"_t_{n}"), F.col(f"_s_{n}")
     if rule.kind == "text":
-        bad_value = (t != "STRING") | (
-            F.length(text) > rule.max_len if rule.max_len else F.lit(False)
-        )
+        bad_value = (t != "STRING") | (F.length(value) > rule.max_len if rule.max_len else F.lit(False))
     elif rule.kind == "id":
-        value = as_id(f)
-        bad_value = value.isNull() | (value <= 0)
+        bad_value = id_of(n).isNull() | (id_of(n) <= 0)
     elif rule.kind == "count":
-        value = as_id(f)
-        bad_value = value.isNull() | (value <= 0) | (value > INT_MAX)
+        bad_value = id_of(n).isNull() | (id_of(n) <= 0) | (id_of(n) > INT_MAX)
     elif rule.kind == "enum":
-        bad_value = (t != "STRING") | ~text.isin(*rule.values)
+        bad_value = (t != "STRING") | ~value.isin(*rule.values)
     elif rule.kind == "date":
-        bad_value = as_date(f).isNull()
+        bad_value = date_of(n).isNull()
     elif rule.kind == "bool":
         bad_value = t != "BOOLEAN"
     else:
         raise ValueError(rule.kind)
     return F.coalesce(
-        F.when(absent, F.lit(not rule.absent_ok))
-        .when(null, F.lit(not rule.null_ok))
-        .when(empty, F.lit(not rule.empty_ok))
+        F.when(~present(n), F.lit(not rule.absent_ok))
+        .when(F.col(f"_n_{n}"), F.lit(not rule.null_ok))
+        .when(value == F.lit(""), F.lit(not rule.empty_ok))
         .otherwise(bad_value),
         F.lit(True),
     )
 
 
-def bad_fields(v: Column, route: str) -> Column:
-    """Array of the names of the fields of body `v` that break `route`'s rules."""
-    rules = ROUTE_RULES[route]
-    return F.array_compact(
-        F.array(*[F.when(breaks_rule(v, r), F.lit(r.name)) for r in rules])
-    )
-
-
-def text_value(v: Column, name: str, empty_as_null: bool = False) -> Column:
-    text = as_text(field(v, name))
-    return F.nullif(text, F.lit("")) if empty_as_null else text
+def rule_fields(route: str) -> list[str]:
+    return [r.name for r in ROUTE_RULES[route]]
 
 
-def id_value(v: Column, name: str) -> Column:
-    return as_id(field(v, name))
-
-
-def date_value(v: Column, name: str) -> Column:
-    return as_date(field(v, name))
-
-
-def well_formed_id(v: Column, name: str) -> Column:
-    """Id of a JSON integer above 0 or of a digit string, else null."""
-    f = field(v, name)
-    value = as_id(f)
-    return F.when((json_type(f) == "STRING") | (value > 0), value)
-
-
-def bool_value(v: Column, name: str) -> Column:
-    return as_bool(field(v, name))
+def bad_fields(route: str) -> Column:
+    """Array of the names of the fields that break `route`'s rules (body extracted by `with_fields`)."""
+    return F.array_compact(
+        F.array(*[F.when(breaks_rule(r), F.lit(r.name)) for r in ROUTE_RULES[route]])
+    )

@@ -82,20 +82,19 @@ def donor_signups(calls: DataFrame, t: Tables) -> DataFrame:
     row: full_name, password_hash, phone, blood_group_id, location_id,
     date_of_birth, last_donation_date, received_at, plus `_stored_email`
     and `_first_seq` for the email checks."""
-    c = routed(calls, feed.SIGNUP_DONOR)
-    v = F.col("v")
+    c = B.with_fields(routed(calls, feed.SIGNUP_DONOR), B.rule_fields(feed.SIGNUP_DONOR))
     c = c.select(
         "seq", "received_at", "v",
-        B.is_object(v).alias("_obj"),
-        B.bad_fields(v, feed.SIGNUP_DONOR).alias("_bad"),
-        B.text_value(v, "email").alias("email"),
-        B.text_value(v, "full_name").alias("full_name"),
-        B.text_value(v, "password_hash").alias("password_hash"),
-        B.text_value(v, "phone").alias("phone"),
-        B.id_value(v, "blood_group_id").alias("blood_group_id"),
-        B.id_value(v, "location_id").alias("location_id"),
-        B.date_value(v, "date_of_birth").alias("date_of_birth"),
-        B.date_value(v, "last_donation_date").alias("last_donation_date"),
+        "_obj",
+        B.bad_fields(feed.SIGNUP_DONOR).alias("_bad"),
+        B.text("email").alias("email"),
+        B.text("full_name").alias("full_name"),
+        B.text("password_hash").alias("password_hash"),
+        B.text("phone").alias("phone"),
+        B.id_of("blood_group_id").alias("blood_group_id"),
+        B.id_of("location_id").alias("location_id"),
+        B.date_of("date_of_birth").alias("date_of_birth"),
+        B.date_of("last_donation_date").alias("last_donation_date"),
     )
     c = _exists(c, F.broadcast(_flag(t.blood_groups, "blood_group_id", "blood_group_id", "_group_ok")),
                 "blood_group_id", "_group_ok")
@@ -128,17 +127,16 @@ def donor_signups(calls: DataFrame, t: Tables) -> DataFrame:
 
 def hospital_signups(calls: DataFrame, t: Tables) -> DataFrame:
     """Decisions on hospital signup calls (columns as donor_signups, for hospitals)."""
-    c = routed(calls, feed.SIGNUP_HOSPITAL)
-    v = F.col("v")
+    c = B.with_fields(routed(calls, feed.SIGNUP_HOSPITAL), B.rule_fields(feed.SIGNUP_HOSPITAL))
     c = c.select(
         "seq", "received_at", "v",
-        B.is_object(v).alias("_obj"),
-        B.bad_fields(v, feed.SIGNUP_HOSPITAL).alias("_bad"),
-        B.text_value(v, "email").alias("email"),
-        B.text_value(v, "name").alias("name"),
-        B.text_value(v, "password_hash").alias("password_hash"),
-        B.text_value(v, "contact_phone").alias("contact_phone"),
-        B.id_value(v, "location_id").alias("location_id"),
+        "_obj",
+        B.bad_fields(feed.SIGNUP_HOSPITAL).alias("_bad"),
+        B.text("email").alias("email"),
+        B.text("name").alias("name"),
+        B.text("password_hash").alias("password_hash"),
+        B.text("contact_phone").alias("contact_phone"),
+        B.id_of("location_id").alias("location_id"),
     )
     c = _exists(c, F.broadcast(_flag(t.locations, "location_id", "location_id", "_loc_ok")),
                 "location_id", "_loc_ok")
@@ -189,16 +187,15 @@ def request_creations(calls: DataFrame, t: Tables) -> DataFrame:
 
     Columns: seq, accepted, reason, request_id, hospital_id, blood_group_id,
     units_needed, urgency, needed_by, received_at."""
-    c = routed(calls, feed.CREATE_REQUEST)
-    v = F.col("v")
+    c = B.with_fields(routed(calls, feed.CREATE_REQUEST), B.rule_fields(feed.CREATE_REQUEST))
     c = c.select(
         "seq", "received_at", "actor_role", "actor_id", "v",
-        B.is_object(v).alias("_obj"),
-        B.bad_fields(v, feed.CREATE_REQUEST).alias("_bad"),
-        B.id_value(v, "blood_group_id").alias("blood_group_id"),
-        B.id_value(v, "units_needed").cast("int").alias("units_needed"),
-        F.coalesce(B.text_value(v, "urgency", empty_as_null=True), F.lit("medium")).alias("urgency"),
-        B.date_value(v, "needed_by").alias("needed_by"),
+        "_obj",
+        B.bad_fields(feed.CREATE_REQUEST).alias("_bad"),
+        B.id_of("blood_group_id").alias("blood_group_id"),
+        B.id_of("units_needed").cast("int").alias("units_needed"),
+        F.coalesce(B.text("urgency", empty_as_null=True), F.lit("medium")).alias("urgency"),
+        B.date_of("needed_by").alias("needed_by"),
     )
     c = _actor_ok(c, "hospital", t.hospitals, "hospital_id")
     c = _exists(c, F.broadcast(_flag(t.blood_groups, "blood_group_id", "blood_group_id", "_group_ok")),
@@ -244,17 +241,16 @@ def donor_patches(calls: DataFrame, t: Tables) -> DataFrame:
     Columns: seq, donor_id (the caller), accepted, reason, received_at, and
     per field `set_<f>` (the key is present) and `<f>` (its new value; a
     cleared date is null with `set_last_donation_date` true)."""
-    c = routed(calls, feed.PATCH_DONOR)
-    v = F.col("v")
+    c = B.with_fields(routed(calls, feed.PATCH_DONOR), B.rule_fields(feed.PATCH_DONOR))
     c = c.select(
         "seq", "received_at", "actor_role", "actor_id", "v",
-        B.is_object(v).alias("_obj"),
-        B.bad_fields(v, feed.PATCH_DONOR).alias("_bad"),
-        *[B.is_present(B.field(v, f)).alias(f"set_{f}") for f in PATCH_FIELDS],
-        B.id_value(v, "location_id").alias("location_id"),
-        B.text_value(v, "phone").alias("phone"),
-        B.bool_value(v, "is_available").alias("is_available"),
-        B.date_value(v, "last_donation_date").alias("last_donation_date"),
+        "_obj",
+        B.bad_fields(feed.PATCH_DONOR).alias("_bad"),
+        *[B.present(f).alias(f"set_{f}") for f in PATCH_FIELDS],
+        B.id_of("location_id").alias("location_id"),
+        B.text("phone").alias("phone"),
+        B.bool_of("is_available").alias("is_available"),
+        B.date_of("last_donation_date").alias("last_donation_date"),
     )
     c = _actor_ok(c, "donor", t.donors, "donor_id")
     c = _exists(c, F.broadcast(_flag(t.locations, "location_id", "location_id", "_loc_ok")),
@@ -310,19 +306,18 @@ def _compat(t: Tables) -> DataFrame:
     ))
 
 
-def match_creations(calls: DataFrame, t: Tables) -> DataFrame:
-    """Decisions on match calls: eligibility on the call's day, then insert-if-absent.
+def match_acceptance(calls: DataFrame, t: Tables) -> DataFrame:
+    """Per-call part of the match rules: caller, fields, ownership, eligibility on the call's day.
 
-    Columns: seq, accepted, created, reason, request_id, donor_id, match_id,
-    received_at."""
-    c = routed(calls, feed.CREATE_MATCH)
-    v = F.col("v")
+    Columns: seq, accepted, reason, request_id, donor_id, received_at,
+    `_stored_match_id` (the pair's stored match, if any). Row-local apart
+    from lookups of stored rows, so it also runs on a stream."""
+    c = B.with_fields(routed(calls, feed.CREATE_MATCH), B.rule_fields(feed.CREATE_MATCH))
     c = c.select(
-        "seq", "received_at", "actor_role", "actor_id", "v",
-        B.is_object(v).alias("_obj"),
-        B.bad_fields(v, feed.CREATE_MATCH).alias("_bad"),
-        B.id_value(v, "request_id").alias("request_id"),
-        B.id_value(v, "donor_id").alias("donor_id"),
+        "seq", "received_at", "actor_role", "actor_id", "_obj",
+        B.bad_fields(feed.CREATE_MATCH).alias("_bad"),
+        B.id_of("request_id").alias("request_id"),
+        B.id_of("donor_id").alias("donor_id"),
     )
     c = _actor_ok(c, "hospital", t.hospitals, "hospital_id")
     r = t.blood_requests.select("request_id", F.col("hospital_id").alias("_owner"),
@@ -331,14 +326,11 @@ def match_creations(calls: DataFrame, t: Tables) -> DataFrame:
                         F.col("is_available").alias("_avail"), F.col("last_donation_date").alias("_ldd"),
                         F.lit(True).alias("_donor_known"))
     c = c.join(r, "request_id", "left").join(d, "donor_id", "left").join(_compat(t), ["_d_gid", "_r_gid"], "left")
-    eligible = F.coalesce(
-        F.col("_compatible") & E.is_eligible(F.col("_avail"), F.col("_ldd"), F.to_date("received_at")),
-        F.lit(False),
-    )
+    eligible = _true(F.col("_compatible") & E.is_eligible(F.col("_avail"), F.col("_ldd"), F.to_date("received_at")))
     fields_ok = F.col("_obj") & (F.size("_bad") == 0)
     known_req = F.col("_owner").isNotNull()
-    own = F.coalesce(F.col("_owner") == F.col("actor_id"), F.lit(False))
-    known_donor = F.coalesce(F.col("_donor_known"), F.lit(False))
+    own = _true(F.col("_owner") == F.col("actor_id"))
+    known_donor = _true(F.col("_donor_known"))
     accepted = _true(F.col("_actor_ok") & fields_ok & known_req & own & known_donor & eligible)
     c = c.withColumn("accepted", accepted).withColumn(
         "reason",
@@ -353,7 +345,18 @@ def match_creations(calls: DataFrame, t: Tables) -> DataFrame:
         ),
     )
     stored = t.request_matches.select("request_id", "donor_id", F.col("match_id").alias("_stored_match_id"))
-    c = c.join(stored, ["request_id", "donor_id"], "left")
+    return c.join(stored, ["request_id", "donor_id"], "left").select(
+        "seq", "accepted", "reason", "request_id", "donor_id", "received_at", "_stored_match_id"
+    )
+
+
+def match_creations(calls: DataFrame, t: Tables) -> DataFrame:
+    """Decisions on match calls: eligibility on the call's day, then insert-if-absent.
+
+    Columns: seq, accepted, created, reason, request_id, donor_id, match_id,
+    received_at. A new pair gets `highest stored match id + seq` of the
+    first accepted call naming it; later calls naming it get that id."""
+    c = match_acceptance(calls, t)
     c = c.withColumn("_pair", F.struct("request_id", "donor_id"))
     firsts = c.where(F.col("accepted") & F.col("_stored_match_id").isNull()).groupBy("_pair").agg(
         F.min("seq").alias("_first_seq")
@@ -382,14 +385,13 @@ def match_responses(calls: DataFrame, t: Tables) -> DataFrame:
     """Decisions on donors' answers: own, still suggested, first valid answer wins.
 
     Columns: seq, match_id, accepted, match_status, reason, received_at."""
-    c = routed(calls, feed.RESPOND_MATCH)
-    v = F.col("v")
+    c = B.with_fields(routed(calls, feed.RESPOND_MATCH), B.rule_fields(feed.RESPOND_MATCH))
     c = c.select(
         "seq", "received_at", "actor_role", "actor_id", "v",
         F.col("path_id").alias("match_id"),
-        B.is_object(v).alias("_obj"),
-        B.bad_fields(v, feed.RESPOND_MATCH).alias("_bad"),
-        B.text_value(v, "status").alias("_status"),
+        "_obj",
+        B.bad_fields(feed.RESPOND_MATCH).alias("_bad"),
+        B.text("status").alias("_status"),
     )
     m = t.request_matches.select("match_id", F.col("donor_id").alias("_donor"),
                                  F.col("match_status").alias("_stored_status"))
@@ -425,16 +427,15 @@ def donation_records(calls: DataFrame, t: Tables) -> DataFrame:
 
     Columns: seq, accepted, reason, donation_id, donor_id, request_id,
     units_donated, donation_date, received_at."""
-    c = routed(calls, feed.RECORD_DONATION)
-    v = F.col("v")
+    c = B.with_fields(routed(calls, feed.RECORD_DONATION), B.rule_fields(feed.RECORD_DONATION))
     c = c.select(
         "seq", "received_at", "actor_role", "actor_id", "v",
-        B.is_object(v).alias("_obj"),
-        B.bad_fields(v, feed.RECORD_DONATION).alias("_bad"),
-        B.id_value(v, "donor_id").alias("donor_id"),
-        B.id_value(v, "request_id").alias("request_id"),
-        B.id_value(v, "units_donated").cast("int").alias("units_donated"),
-        F.coalesce(B.date_value(v, "donation_date"), F.to_date("received_at")).alias("donation_date"),
+        "_obj",
+        B.bad_fields(feed.RECORD_DONATION).alias("_bad"),
+        B.id_of("donor_id").alias("donor_id"),
+        B.id_of("request_id").alias("request_id"),
+        B.id_of("units_donated").cast("int").alias("units_donated"),
+        F.coalesce(B.date_of("donation_date"), F.to_date("received_at")).alias("donation_date"),
     )
     c = _actor_ok(c, "hospital", t.hospitals, "hospital_id")
     c = _exists(c, _flag(t.donors, "donor_id", "donor_id", "_donor_ok"), "donor_id", "_donor_ok")

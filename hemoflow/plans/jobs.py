@@ -325,3 +325,50 @@ def availability_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audit_donor_patches(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return S.patch_audit(C.donor_patches(_calls(t), t), t.donors)
+
+
+# ----------------------------------------------------------------- streaming (run to completion)
+
+
+def _stream_run(spark: SparkSession, name: str, tables_dir: str) -> tuple[str, str, str]:
+    from hemoflow.session import work_folder
+
+    root = work_folder(spark, name)
+    return f"{tables_dir}/api_calls*.parquet", f"{root}/out", f"{root}/checkpoint"
+
+
+def _await(queries) -> None:
+    for q in queries if isinstance(queries, list) else [queries]:
+        q.awaitTermination()
+
+
+def stream_call_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from hemoflow.streaming import jobs as SJ
+
+    source, out, cp = _stream_run(spark, "stream_call_ingest", tables_dir)
+    _await(SJ.stream_call_ingest(spark, source, out, cp))
+    return SJ.read_ingested(spark, out)
+
+
+def stream_change_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from hemoflow.streaming import jobs as SJ
+
+    source, out, cp = _stream_run(spark, "stream_change_logs", tables_dir)
+    _await(SJ.stream_change_logs(spark, source, _t(spark, tables_dir), out, cp))
+    return SJ.read_change_logs(spark, out).select(*SJ.NOTICE_COLUMNS)
+
+
+def stream_fulfillment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from hemoflow.streaming import jobs as SJ
+
+    source, out, cp = _stream_run(spark, "stream_fulfillment", tables_dir)
+    _await(SJ.stream_fulfillment(spark, source, _t(spark, tables_dir), out, cp))
+    return SJ.read_fulfillment(spark, out)
+
+
+def stream_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from hemoflow.streaming import jobs as SJ
+
+    source, out, cp = _stream_run(spark, "stream_availability", tables_dir)
+    _await(SJ.stream_availability(spark, source, _t(spark, tables_dir), out, cp))
+    return SJ.read_availability(spark, out)

@@ -1,0 +1,80 @@
+"""Per-key state functions run by `applyInPandasWithState` on executors.
+
+They depend on pandas only and take their constants as arguments, and the
+module is registered to be pickled by value, so executors run them without
+the package being installed there.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def first_call_per_pair(match_base: int, notification_type: str, message: str):
+    """State per (request, donor): the seq of the call that created the pair.
+
+    Emits a notice for the lowest-seq call of a pair seen for the first time;
+    later calls naming the pair emit nothing."""
+
+    def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        frames = [b for b in batches if len(b)]
+        if state.exists or not frames:
+            return
+        rows = pd.concat(frames).sort_values("seq").head(1)
+        seq = int(rows["seq"].iloc[0])
+        state.update((seq,))
+        request_id, donor_id = key
+        yield pd.DataFrame({
+            "seq": [seq],
+            "notification_type": [notification_type],
+            "recipient_type": ["donor"],
+            "recipient_id": [int(donor_id)],
+            "request_id": [int(request_id)],
+            "match_id": [seq + match_base],
+            "message": [message],
+            "is_read": [False],
+            "created_at": [rows["received_at"].iloc[0]],
+        })
+
+    return fn
+
+
+def availability_flips(note: str):
+    """State per donor: last applied seq and availability, seeded from the stored row.
+
+    Orders the new calls by seq, skips any at or below the state's seq
+    (redeliveries), and emits one row per call that changes the value."""
+
+    def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        rows = pd.concat(frames).drop_duplicates("seq").sort_values("seq")
+        if state.exists:
+            last_seq, value = state.get
+        else:
+            last_seq, value = -1, bool(rows["stored"].iloc[0])
+        out = []
+        for seq, avail, at in zip(rows["seq"], rows["is_available"], rows["received_at"]):
+            if seq <= last_seq:
+                continue
+            if bool(avail) != value:
+                out.append((int(seq), bool(avail), at))
+            value, last_seq = bool(avail), int(seq)
+        state.update((last_seq, value))
+        if out:
+            yield pd.DataFrame({
+                "seq": [o[0] for o in out],
+                "donor_id": [int(key[0])] * len(out),
+                "is_available": [o[1] for o in out],
+                "changed_at": [o[2] for o in out],
+                "note": [note] * len(out),
+            })
+
+    return fn
