@@ -372,3 +372,23 @@ def stream_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
     source, out, cp = _stream_run(spark, "stream_availability", tables_dir)
     _await(SJ.stream_availability(spark, source, _t(spark, tables_dir), out, cp))
     return SJ.read_availability(spark, out)
+
+
+# ----------------------------------------------------------------- loads and exports
+
+
+def resolve_natural_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return L.resolve_natural_keys(L.natural_key_rows(t), t)
+
+
+def export_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the donation history report as JSON lines and read it back."""
+    from hemoflow.session import work_folder
+    from hemoflow.sources.export import export_table as write, read_export
+
+    t = _t(spark, tables_dir)
+    report = R.donation_history(t)
+    path = work_folder(spark, "export_table")
+    write(report, path, "json")
+    return read_export(spark, path, report.schema, "json")

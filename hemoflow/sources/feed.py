@@ -123,12 +123,8 @@ def write_ingest(calls: DataFrame, out_dir: str) -> None:
     """Typed call table and quarantine, as Parquet under `out_dir`."""
     calls.cache()
     try:
-        calls.where(F.col("body_ok")).select(*CALL_COLUMNS).write.mode("overwrite").parquet(
-            f"{out_dir}/calls"
-        )
-        quarantine(calls).select(*CALL_COLUMNS).write.mode("overwrite").parquet(
-            f"{out_dir}/quarantine"
-        )
+        calls.where(F.col("body_ok")).select(*CALL_COLUMNS).write.parquet(f"{out_dir}/calls")
+        quarantine(calls).select(*CALL_COLUMNS).write.parquet(f"{out_dir}/quarantine")
     finally:
         calls.unpersist()
 

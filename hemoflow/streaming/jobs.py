@@ -6,8 +6,9 @@ across stops and restarts:
 
 - appends go to a Parquet file sink, whose commit log ties each file to a
   micro-batch;
-- running values go through `foreachBatch` into one folder per batch id,
-  overwritten if the batch is replayed, so a replay cannot double-count.
+- running values go through `foreachBatch`, appended with their batch id;
+  a replayed batch writes the same totals again, and readers take the
+  latest batch per key, so a replay cannot double-count.
 
 Redelivered calls (same `seq`) are dropped by streaming deduplication on
 `seq`, which keeps one state entry per call seen. Nothing is watermarked:
@@ -152,8 +153,9 @@ def stream_fulfillment(spark: SparkSession, source: str, t: Tables, out_dir: str
     """Running units and status of every stored request named by accepted donation calls.
 
     A streaming sum per request (update mode); each micro-batch's changed
-    totals are joined to the stored requests and written to
-    `out_dir/batch=<id>`, replaced if that batch is replayed."""
+    totals are joined to the stored requests and appended to `out_dir` under
+    their batch id. A replayed batch recomputes the same totals, so the
+    latest row per request is right however often a batch was written."""
     stream = read_feed_stream(spark, source, max_files_per_trigger)
     d = C.donation_records(_calls(stream), t).where(F.col("accepted") & F.col("request_id").isNotNull())
     totals = d.groupBy("request_id").agg(F.sum("units_donated").alias("added"))
@@ -165,7 +167,7 @@ def stream_fulfillment(spark: SparkSession, source: str, t: Tables, out_dir: str
             "request_id", units.alias("units_fulfilled"),
             fulfilled_status(units, F.col("units_needed")).alias("status"),
         )
-        rows.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        rows.withColumn("batch", F.lit(batch_id)).write.mode("append").partitionBy("batch").parquet(out_dir)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(write_batch)
     return _run(writer, checkpoint, available_now)
