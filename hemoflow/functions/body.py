@@ -40,27 +40,30 @@ def with_fields(df: DataFrame, names: list[str] | tuple[str, ...], v: str = "v")
     'DECIMAL(..)', 'OBJECT<..>', ...), and the typed readings `_s_n`
     (string), `_i_n` (integer or digit string), `_b_n` (boolean), `_d_n`
     (a YYYY-MM-DD string naming a real day) and `_n_n` (JSON null). Keeping
-    the stages as separate projections lets each extraction run once per row.
+    the stages as separate projections lets each extraction run once per
+    row; each stage is one SQL projection.
     """
     names = list(dict.fromkeys(names))
-    df = df.select("*", is_object(F.col(v)).alias("_obj"),
-                   *[field(F.col(v), n).alias(f"_f_{n}") for n in names])
-    df = df.select("*", *[F.schema_of_variant(F.col(f"_f_{n}")).alias(f"_t_{n}") for n in names])
-    df = df.select("*", *[
-        F.when(F.col(f"_t_{n}") == "STRING", F.variant_get(F.col(f"_f_{n}"), "$", "string")).alias(f"_s_{n}")
-        for n in names
+    df = df.selectExpr(
+        "*", f"coalesce(startswith(schema_of_variant({v}), 'OBJECT'), false) AS _obj",
+        *[f"variant_get({v}, '$.{n}', 'variant') AS _f_{n}" for n in names],
+    )
+    if not names:
+        return df
+    df = df.selectExpr("*", *[f"schema_of_variant(_f_{n}) AS _t_{n}" for n in names])
+    df = df.selectExpr("*", *[
+        f"CASE WHEN _t_{n} = 'STRING' THEN variant_get(_f_{n}, '$', 'string') END AS _s_{n}" for n in names
     ])
-    cols = []
+    exprs = []
     for n in names:
-        f, t, text = F.col(f"_f_{n}"), F.col(f"_t_{n}"), F.col(f"_s_{n}")
-        cols += [
-            F.when(t == "BIGINT", F.variant_get(f, "$", "bigint"))
-            .when(text.rlike(DIGITS), text.try_cast("bigint")).alias(f"_i_{n}"),
-            F.when(t == "BOOLEAN", F.variant_get(f, "$", "boolean")).alias(f"_b_{n}"),
-            F.when(text.rlike(DATE_FORM), F.try_to_date(text, "yyyy-MM-dd")).alias(f"_d_{n}"),
-            F.coalesce(t == "VOID", F.lit(False)).alias(f"_n_{n}"),
+        exprs += [
+            f"CASE WHEN _t_{n} = 'BIGINT' THEN variant_get(_f_{n}, '$', 'bigint') "
+            f"WHEN _s_{n} RLIKE '{DIGITS}' THEN try_cast(_s_{n} AS BIGINT) END AS _i_{n}",
+            f"CASE WHEN _t_{n} = 'BOOLEAN' THEN variant_get(_f_{n}, '$', 'boolean') END AS _b_{n}",
+            f"CASE WHEN _s_{n} RLIKE '{DATE_FORM}' THEN try_to_date(_s_{n}, 'yyyy-MM-dd') END AS _d_{n}",
+            f"coalesce(_t_{n} = 'VOID', false) AS _n_{n}",
         ]
-    return df.select("*", *cols)
+    return df.selectExpr("*", *exprs)
 
 
 def present(name: str) -> Column:
@@ -169,39 +172,46 @@ ROUTE_RULES: dict[str, tuple[Rule, ...]] = {
 }
 
 
-def breaks_rule(rule: Rule) -> Column:
-    """True when the extracted field (see `with_fields`) breaks `rule`."""
+def _sql_bool(value: bool) -> str:
+    return "true" if value else "false"
+
+
+def rule_sql(rule: Rule) -> str:
+    """SQL condition: the extracted field (see `with_fields`) breaks `rule`."""
     n = rule.name
-    t, value = F.col(f"_t_{n}"), F.col(f"_s_{n}")
     if rule.kind == "text":
-        bad_value = (t != "STRING") | (F.length(value) > rule.max_len if rule.max_len else F.lit(False))
+        bad = f"(_t_{n} <> 'STRING' OR length(_s_{n}) > {rule.max_len})"
     elif rule.kind == "id":
-        bad_value = id_of(n).isNull() | (id_of(n) <= 0)
+        bad = f"(_i_{n} IS NULL OR _i_{n} <= 0)"
     elif rule.kind == "count":
-        bad_value = id_of(n).isNull() | (id_of(n) <= 0) | (id_of(n) > INT_MAX)
+        bad = f"(_i_{n} IS NULL OR _i_{n} <= 0 OR _i_{n} > {INT_MAX})"
     elif rule.kind == "enum":
-        bad_value = (t != "STRING") | ~value.isin(*rule.values)
+        allowed = ", ".join(f"'{x}'" for x in rule.values)
+        bad = f"(_t_{n} <> 'STRING' OR _s_{n} NOT IN ({allowed}))"
     elif rule.kind == "date":
-        bad_value = date_of(n).isNull()
+        bad = f"(_d_{n} IS NULL)"
     elif rule.kind == "bool":
-        bad_value = t != "BOOLEAN"
+        bad = f"(_t_{n} <> 'BOOLEAN')"
     else:
         raise ValueError(rule.kind)
-    return F.coalesce(
-        F.when(~present(n), F.lit(not rule.absent_ok))
-        .when(F.col(f"_n_{n}"), F.lit(not rule.null_ok))
-        .when(value == F.lit(""), F.lit(not rule.empty_ok))
-        .otherwise(bad_value),
-        F.lit(True),
+    return (
+        f"coalesce(CASE WHEN _f_{n} IS NULL THEN {_sql_bool(not rule.absent_ok)} "
+        f"WHEN _n_{n} THEN {_sql_bool(not rule.null_ok)} "
+        f"WHEN _s_{n} = '' THEN {_sql_bool(not rule.empty_ok)} "
+        f"ELSE {bad} END, true)"
     )
 
 
+def breaks_rule(rule: Rule) -> Column:
+    """True when the extracted field (see `with_fields`) breaks `rule`."""
+    return F.expr(rule_sql(rule))
+
+
 def rule_fields(route: str) -> list[str]:
     return [r.name for r in ROUTE_RULES[route]]
 
 
 def bad_fields(route: str) -> Column:
     """Array of the names of the fields that break `route`'s rules (body extracted by `with_fields`)."""
-    return F.array_compact(
-        F.array(*[F.when(breaks_rule(r), F.lit(r.name)) for r in ROUTE_RULES[route]])
-    )
+    items = ", ".join(f"CASE WHEN {rule_sql(r)} THEN '{r.name}' END" for r in ROUTE_RULES[route])
+    return F.expr(f"array_compact(array({items}))")

@@ -29,12 +29,17 @@ def routed(calls: DataFrame, route: str) -> DataFrame:
     return calls.where(F.col("endpoint") == route)
 
 
-def _flag(df: DataFrame, key: str, as_key: str, flag: str, *extra: str) -> DataFrame:
-    return df.select(F.col(key).alias(as_key), F.lit(True).alias(flag), *extra)
+def _exists(calls: DataFrame, table: DataFrame, key: str, on: str, flag: str,
+            broadcast: bool = False) -> DataFrame:
+    """Add `flag`: whether `calls[on]` is a `key` of `table`.
 
-
-def _exists(calls: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFrame:
-    return calls.join(keys, on, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    The lookup side is always the same projection of one column, so within a
+    plan that checks the same table several times Spark reuses one exchange
+    (or one broadcast) for all of them. Only fixed lookups are broadcast."""
+    keys = table.select(F.col(key).alias(f"_key_{key}"))
+    keys = F.broadcast(keys) if broadcast else keys
+    joined = calls.join(keys, calls[on] == keys[f"_key_{key}"], "left")
+    return joined.withColumn(flag, F.col(f"_key_{key}").isNotNull()).drop(f"_key_{key}")
 
 
 def _true(cond: Column) -> Column:
@@ -59,10 +64,9 @@ def max_id(df: DataFrame, key: str) -> int:
 
 
 def _actor_ok(c: DataFrame, role: str, accounts: DataFrame, key: str) -> DataFrame:
-    acc = accounts.select(F.col(key).alias("actor_id"), F.lit(True).alias("_actor_known"))
-    c = c.join(acc, "actor_id", "left")
+    c = _exists(c, accounts, key, "actor_id", "_actor_known")
     return c.withColumn(
-        "_actor_ok", _true(F.col("actor_role") == role) & _true(F.col("_actor_known"))
+        "_actor_ok", _true(F.col("actor_role") == role) & F.col("_actor_known")
     ).drop("_actor_known")
 
 
@@ -75,7 +79,7 @@ def _first_wins(c: DataFrame, key: str, candidate: Column, name: str) -> DataFra
 # --------------------------------------------------------------------------- signups
 
 
-def donor_signups(calls: DataFrame, t: Tables) -> DataFrame:
+def donor_signups(calls: DataFrame, t: Tables, ids: bool = True) -> DataFrame:
     """Decisions on donor signup calls.
 
     Columns: seq, accepted, reason, email, donor_id, and for the new donor
@@ -96,17 +100,15 @@ def donor_signups(calls: DataFrame, t: Tables) -> DataFrame:
         B.date_of("date_of_birth").alias("date_of_birth"),
         B.date_of("last_donation_date").alias("last_donation_date"),
     )
-    c = _exists(c, F.broadcast(_flag(t.blood_groups, "blood_group_id", "blood_group_id", "_group_ok")),
-                "blood_group_id", "_group_ok")
-    c = _exists(c, F.broadcast(_flag(t.locations, "location_id", "location_id", "_loc_ok")),
-                "location_id", "_loc_ok")
-    c = _exists(c, _flag(t.donors, "email", "email", "_stored_email"), "email", "_stored_email")
+    c = _exists(c, t.blood_groups, "blood_group_id", "blood_group_id", "_group_ok", broadcast=True)
+    c = _exists(c, t.locations, "location_id", "location_id", "_loc_ok", broadcast=True)
+    c = _exists(c, t.donors, "email", "email", "_stored_email")
     fields_ok = F.col("_obj") & (F.size("_bad") == 0)
     valid = _true(fields_ok & F.col("_group_ok") & F.col("_loc_ok") & ~F.col("_stored_email"))
     c = c.withColumn("_valid", valid)
     c = _first_wins(c, "email", F.col("_valid"), "_first_seq")
     accepted = _true(F.col("_valid") & (F.col("seq") == F.col("_first_seq")))
-    base = max_id(t.donors, "donor_id")
+    base = max_id(t.donors, "donor_id") if ids else 0
     return c.select(
         "seq",
         accepted.alias("accepted"),
@@ -125,7 +127,7 @@ def donor_signups(calls: DataFrame, t: Tables) -> DataFrame:
     )
 
 
-def hospital_signups(calls: DataFrame, t: Tables) -> DataFrame:
+def hospital_signups(calls: DataFrame, t: Tables, ids: bool = True) -> DataFrame:
     """Decisions on hospital signup calls (columns as donor_signups, for hospitals)."""
     c = B.with_fields(routed(calls, feed.SIGNUP_HOSPITAL), B.rule_fields(feed.SIGNUP_HOSPITAL))
     c = c.select(
@@ -138,14 +140,13 @@ def hospital_signups(calls: DataFrame, t: Tables) -> DataFrame:
         B.text("contact_phone").alias("contact_phone"),
         B.id_of("location_id").alias("location_id"),
     )
-    c = _exists(c, F.broadcast(_flag(t.locations, "location_id", "location_id", "_loc_ok")),
-                "location_id", "_loc_ok")
-    c = _exists(c, _flag(t.hospitals, "email", "email", "_stored_email"), "email", "_stored_email")
+    c = _exists(c, t.locations, "location_id", "location_id", "_loc_ok", broadcast=True)
+    c = _exists(c, t.hospitals, "email", "email", "_stored_email")
     valid = _true(F.col("_obj") & (F.size("_bad") == 0) & F.col("_loc_ok") & ~F.col("_stored_email"))
     c = c.withColumn("_valid", valid)
     c = _first_wins(c, "email", F.col("_valid"), "_first_seq")
     accepted = _true(F.col("_valid") & (F.col("seq") == F.col("_first_seq")))
-    base = max_id(t.hospitals, "hospital_id")
+    base = max_id(t.hospitals, "hospital_id") if ids else 0
     return c.select(
         "seq",
         accepted.alias("accepted"),
@@ -182,7 +183,7 @@ def new_hospital_rows(decisions: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- requests
 
 
-def request_creations(calls: DataFrame, t: Tables) -> DataFrame:
+def request_creations(calls: DataFrame, t: Tables, ids: bool = True) -> DataFrame:
     """Decisions on blood request calls.
 
     Columns: seq, accepted, reason, request_id, hospital_id, blood_group_id,
@@ -198,10 +199,9 @@ def request_creations(calls: DataFrame, t: Tables) -> DataFrame:
         B.date_of("needed_by").alias("needed_by"),
     )
     c = _actor_ok(c, "hospital", t.hospitals, "hospital_id")
-    c = _exists(c, F.broadcast(_flag(t.blood_groups, "blood_group_id", "blood_group_id", "_group_ok")),
-                "blood_group_id", "_group_ok")
+    c = _exists(c, t.blood_groups, "blood_group_id", "blood_group_id", "_group_ok", broadcast=True)
     accepted = _true(F.col("_actor_ok") & F.col("_obj") & (F.size("_bad") == 0) & F.col("_group_ok"))
-    base = max_id(t.blood_requests, "request_id")
+    base = max_id(t.blood_requests, "request_id") if ids else 0
     return c.select(
         "seq",
         accepted.alias("accepted"),
@@ -253,8 +253,7 @@ def donor_patches(calls: DataFrame, t: Tables) -> DataFrame:
         B.date_of("last_donation_date").alias("last_donation_date"),
     )
     c = _actor_ok(c, "donor", t.donors, "donor_id")
-    c = _exists(c, F.broadcast(_flag(t.locations, "location_id", "location_id", "_loc_ok")),
-                "location_id", "_loc_ok")
+    c = _exists(c, t.locations, "location_id", "location_id", "_loc_ok", broadcast=True)
     loc_ok = ~F.col("set_location_id") | F.col("_loc_ok")
     accepted = _true(F.col("_actor_ok") & F.col("_obj") & (F.size("_bad") == 0) & loc_ok)
     return c.select(
@@ -350,7 +349,7 @@ def match_acceptance(calls: DataFrame, t: Tables) -> DataFrame:
     )
 
 
-def match_creations(calls: DataFrame, t: Tables) -> DataFrame:
+def match_creations(calls: DataFrame, t: Tables, ids: bool = True) -> DataFrame:
     """Decisions on match calls: eligibility on the call's day, then insert-if-absent.
 
     Columns: seq, accepted, created, reason, request_id, donor_id, match_id,
@@ -362,7 +361,7 @@ def match_creations(calls: DataFrame, t: Tables) -> DataFrame:
         F.min("seq").alias("_first_seq")
     )
     c = c.join(firsts, "_pair", "left")
-    base = max_id(t.request_matches, "match_id")
+    base = max_id(t.request_matches, "match_id") if ids else 0
     created = F.col("accepted") & F.col("_stored_match_id").isNull() & (F.col("seq") == F.col("_first_seq"))
     match_id = F.when(
         F.col("accepted"),
@@ -422,7 +421,7 @@ def match_responses(calls: DataFrame, t: Tables) -> DataFrame:
 # --------------------------------------------------------------------------- donations
 
 
-def donation_records(calls: DataFrame, t: Tables) -> DataFrame:
+def donation_records(calls: DataFrame, t: Tables, ids: bool = True) -> DataFrame:
     """Decisions on donation calls.
 
     Columns: seq, accepted, reason, donation_id, donor_id, request_id,
@@ -438,7 +437,7 @@ def donation_records(calls: DataFrame, t: Tables) -> DataFrame:
         F.coalesce(B.date_of("donation_date"), F.to_date("received_at")).alias("donation_date"),
     )
     c = _actor_ok(c, "hospital", t.hospitals, "hospital_id")
-    c = _exists(c, _flag(t.donors, "donor_id", "donor_id", "_donor_ok"), "donor_id", "_donor_ok")
+    c = _exists(c, t.donors, "donor_id", "donor_id", "_donor_ok")
     r = t.blood_requests.select("request_id", F.col("hospital_id").alias("_owner"))
     c = c.join(r, "request_id", "left")
     no_request = F.col("request_id").isNull()
@@ -446,7 +445,7 @@ def donation_records(calls: DataFrame, t: Tables) -> DataFrame:
     own = no_request | F.coalesce(F.col("_owner") == F.col("actor_id"), F.lit(False))
     accepted = _true(F.col("_actor_ok") & F.col("_obj") & (F.size("_bad") == 0) & F.col("_donor_ok")
                      & known_req & own)
-    base = max_id(t.donations, "donation_id")
+    base = max_id(t.donations, "donation_id") if ids else 0
     return c.select(
         "seq",
         accepted.alias("accepted"),
@@ -472,14 +471,17 @@ def new_donation_rows(decisions: DataFrame) -> DataFrame:
     )
 
 
-def decide_all(calls: DataFrame, t: Tables) -> dict[str, DataFrame]:
-    """Decision frames of the seven write routes, keyed by route template."""
+def decide_all(calls: DataFrame, t: Tables, ids: bool = True) -> dict[str, DataFrame]:
+    """Decision frames of the seven write routes, keyed by route template.
+
+    With `ids=False` the new-id columns are left relative (no lookup of the
+    highest stored ids), for callers that only need the decisions."""
     return {
-        feed.SIGNUP_DONOR: donor_signups(calls, t),
-        feed.SIGNUP_HOSPITAL: hospital_signups(calls, t),
-        feed.CREATE_REQUEST: request_creations(calls, t),
+        feed.SIGNUP_DONOR: donor_signups(calls, t, ids),
+        feed.SIGNUP_HOSPITAL: hospital_signups(calls, t, ids),
+        feed.CREATE_REQUEST: request_creations(calls, t, ids),
         feed.PATCH_DONOR: donor_patches(calls, t),
-        feed.CREATE_MATCH: match_creations(calls, t),
+        feed.CREATE_MATCH: match_creations(calls, t, ids),
         feed.RESPOND_MATCH: match_responses(calls, t),
-        feed.RECORD_DONATION: donation_records(calls, t),
+        feed.RECORD_DONATION: donation_records(calls, t, ids),
     }

@@ -31,6 +31,13 @@ def _calls(t: Tables) -> DataFrame:
     return feed.calls_with_body(t.api_calls)
 
 
+def _staged_calls(t: Tables) -> DataFrame:
+    """The same calls, deduplicated once and written by route, for jobs spanning several routes."""
+    from hemoflow.session import work_folder
+
+    return feed.stage_calls(t.spark, t.api_calls, work_folder(t.spark, "calls-by-route"))
+
+
 # ----------------------------------------------------------------- matching
 
 
@@ -206,17 +213,17 @@ def ingest_api_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_call_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.check_call_fields(_calls(_t(spark, tables_dir)))
+    return V.check_call_fields(_staged_calls(_t(spark, tables_dir)))
 
 
 def check_unique_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return V.check_unique_emails(_calls(t), t)
+    return V.check_unique_emails(_staged_calls(t), t)
 
 
 def check_call_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return V.check_call_references(_calls(t), t)
+    return V.check_call_references(_staged_calls(t), t)
 
 
 def check_ownership(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,7 +233,7 @@ def check_ownership(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return V.reject_summary(_calls(t), t)
+    return V.reject_summary(_staged_calls(t), t)
 
 
 def lookup_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -316,7 +323,7 @@ def audit_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def availability_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    calls = _calls(t)
+    calls = _staged_calls(t)
     signups = S.registration_availability(C.donor_signups(calls, t))
     flips = S.availability_flips(C.donor_patches(calls, t), t.donors)
     return signups.unionByName(flips)

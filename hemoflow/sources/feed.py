@@ -114,6 +114,19 @@ def calls_with_body(calls_or_raw: DataFrame) -> DataFrame:
     )
 
 
+def stage_calls(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame:
+    """Deduplicate and split the feed once, written under `folder` partitioned by route template.
+
+    Jobs that look at several routes read this table instead of the raw
+    feed: the feed is shuffled once, and each route's branch reads only its
+    own partition (the route filter prunes partitions at the scan)."""
+    calls = split_calls(raw.dropDuplicates(["seq"]))
+    calls = calls.withColumn("endpoint", endpoint_of(F.col("method"), F.col("path"), F.col("route")))
+    calls.write.partitionBy("endpoint").parquet(folder)
+    staged = spark.read.parquet(folder)
+    return staged.withColumn("v", B.parse_body(F.col("body")))
+
+
 def quarantine(calls: DataFrame) -> DataFrame:
     """Calls whose body is present but is not one JSON object."""
     return calls.where(~F.col("body_ok"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import shutil
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +16,15 @@ from hemoflow.streaming import jobs as SJ
 from tests.compare import assert_same_rows
 
 PARTS = 4
+_CLOCK = itertools.count(int(time.time()))
+
+
+def _deliver(src, dest):
+    """Copy a feed file into the source folder with a later modification time than any before,
+    as files of a feed arrive one after another."""
+    shutil.copy(src, dest)
+    stamp = next(_CLOCK)
+    os.utime(dest, (stamp, stamp))
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +49,7 @@ def _run_twice(spark, feed_parts, start, tmp_path):
     source.mkdir()
     files = sorted((root / "later").iterdir())
     for f in files[: PARTS // 2]:
-        shutil.copy(f, source / f.name)
+        _deliver(f, source / f.name)
     out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
     t = load_tables(spark, folder)
     for run in range(2):
@@ -47,9 +58,9 @@ def _run_twice(spark, feed_parts, start, tmp_path):
             q.awaitTermination()
         if run == 0:
             for f in files[PARTS // 2:]:
-                shutil.copy(f, source / f.name)
+                _deliver(f, source / f.name)
             # Redeliver one earlier file: every call in it was already seen.
-            shutil.copy(files[0], source / "again.parquet")
+            _deliver(files[0], source / "again.parquet")
     return folder, out
 
 
