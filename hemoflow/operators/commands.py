@@ -305,12 +305,16 @@ def _compat(t: Tables) -> DataFrame:
     ))
 
 
-def match_acceptance(calls: DataFrame, t: Tables) -> DataFrame:
+def match_acceptance(calls: DataFrame, t: Tables, donor_state: DataFrame | None = None) -> DataFrame:
     """Per-call part of the match rules: caller, fields, ownership, eligibility on the call's day.
 
     Columns: seq, accepted, reason, request_id, donor_id, received_at,
     `_stored_match_id` (the pair's stored match, if any). Row-local apart
-    from lookups of stored rows, so it also runs on a stream."""
+    from lookups of stored rows, so it also runs on a stream.
+
+    `donor_state` (seq, is_available, last_donation_date), when given,
+    replaces the stored donor's availability and last donation date for
+    the call with that seq -- the donor as earlier calls left it."""
     c = B.with_fields(routed(calls, feed.CREATE_MATCH), B.rule_fields(feed.CREATE_MATCH))
     c = c.select(
         "seq", "received_at", "actor_role", "actor_id", "_obj",
@@ -325,6 +329,13 @@ def match_acceptance(calls: DataFrame, t: Tables) -> DataFrame:
                         F.col("is_available").alias("_avail"), F.col("last_donation_date").alias("_ldd"),
                         F.lit(True).alias("_donor_known"))
     c = c.join(r, "request_id", "left").join(d, "donor_id", "left").join(_compat(t), ["_d_gid", "_r_gid"], "left")
+    if donor_state is not None:
+        s = donor_state.select("seq", F.col("is_available").alias("_avail_then"),
+                               F.col("last_donation_date").alias("_ldd_then"), F.lit(True).alias("_then"))
+        c = c.join(s, "seq", "left").withColumns({
+            "_avail": F.when(F.col("_then"), F.col("_avail_then")).otherwise(F.col("_avail")),
+            "_ldd": F.when(F.col("_then"), F.col("_ldd_then")).otherwise(F.col("_ldd")),
+        })
     eligible = _true(F.col("_compatible") & E.is_eligible(F.col("_avail"), F.col("_ldd"), F.to_date("received_at")))
     fields_ok = F.col("_obj") & (F.size("_bad") == 0)
     known_req = F.col("_owner").isNotNull()
@@ -349,13 +360,14 @@ def match_acceptance(calls: DataFrame, t: Tables) -> DataFrame:
     )
 
 
-def match_creations(calls: DataFrame, t: Tables, ids: bool = True) -> DataFrame:
+def match_creations(calls: DataFrame, t: Tables, ids: bool = True,
+                    donor_state: DataFrame | None = None) -> DataFrame:
     """Decisions on match calls: eligibility on the call's day, then insert-if-absent.
 
     Columns: seq, accepted, created, reason, request_id, donor_id, match_id,
     received_at. A new pair gets `highest stored match id + seq` of the
     first accepted call naming it; later calls naming it get that id."""
-    c = match_acceptance(calls, t)
+    c = match_acceptance(calls, t, donor_state)
     c = c.withColumn("_pair", F.struct("request_id", "donor_id"))
     firsts = c.where(F.col("accepted") & F.col("_stored_match_id").isNull()).groupBy("_pair").agg(
         F.min("seq").alias("_first_seq")
@@ -380,10 +392,13 @@ def new_match_rows(decisions: DataFrame) -> DataFrame:
     )
 
 
-def match_responses(calls: DataFrame, t: Tables) -> DataFrame:
+def match_responses(calls: DataFrame, t: Tables, completed_at: DataFrame | None = None) -> DataFrame:
     """Decisions on donors' answers: own, still suggested, first valid answer wins.
 
-    Columns: seq, match_id, accepted, match_status, reason, received_at."""
+    Columns: seq, match_id, accepted, match_status, reason, received_at.
+    `completed_at` (match_id, seq), when given, holds the first call that
+    completed each stored match by a donation; answers from then on find
+    the match no longer suggested."""
     c = B.with_fields(routed(calls, feed.RESPOND_MATCH), B.rule_fields(feed.RESPOND_MATCH))
     c = c.select(
         "seq", "received_at", "actor_role", "actor_id", "v",
@@ -399,6 +414,10 @@ def match_responses(calls: DataFrame, t: Tables) -> DataFrame:
     own = _true(F.col("actor_role") == "donor") & _true(F.col("_donor") == F.col("actor_id"))
     fields_ok = F.col("_obj") & (F.size("_bad") == 0)
     open_ = F.coalesce(F.col("_stored_status") == "suggested", F.lit(False))
+    if completed_at is not None:
+        done = completed_at.groupBy("match_id").agg(F.min("seq").alias("_done_seq"))
+        c = c.join(done, "match_id", "left")
+        open_ = open_ & (F.col("_done_seq").isNull() | (F.col("seq") < F.col("_done_seq")))
     c = c.withColumn("_valid", _true(known & own & fields_ok & open_))
     c = _first_wins(c, "match_id", F.col("_valid"), "_first_seq")
     accepted = _true(F.col("_valid") & (F.col("seq") == F.col("_first_seq")))

@@ -399,3 +399,11 @@ def export_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_folder(spark, "export_table")
     write(report, path, "json")
     return read_export(spark, path, report.schema, "json")
+
+
+def replay_call_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decision of every write call when the feed is applied in seq order (see `plans.replay`)."""
+    from hemoflow.plans.replay import _decision_log, replay_decisions
+
+    t = _t(spark, tables_dir)
+    return _decision_log(replay_decisions(t, _staged_calls(t), ids=False))

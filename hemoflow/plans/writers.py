@@ -179,3 +179,14 @@ def write_resolve_natural_keys(spark: SparkSession, tables_dir: str, out_dir: st
     t = load_tables(spark, tables_dir)
     resolved = L.resolve_natural_keys(L.natural_key_rows(t), t)
     _save({"resolved": resolved.where("resolved"), "rejected": resolved.where(~F.col("resolved"))}, out_dir)
+
+
+def write_replay_call_feed(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Final tables and added logs after applying the whole feed in seq order."""
+    from hemoflow.plans.replay import replay_decisions, replay_tables, with_log_ids
+    from hemoflow.session import materialize, work_folder
+
+    t = load_tables(spark, tables_dir)
+    calls = feed.stage_calls(spark, t.api_calls, work_folder(spark, "calls-by-route"))
+    decisions = {route: materialize(d) for route, d in replay_decisions(t, calls).items()}
+    _save(with_log_ids(t, replay_tables(t, decisions)), out_dir)

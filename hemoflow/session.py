@@ -54,3 +54,12 @@ def work_folder(spark: SparkSession, name: str) -> str:
     import uuid
 
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df):
+    """Reliably checkpoint `df` under the shared checkpoint folder and return it.
+
+    Used where several outputs are derived from one expensive result: the
+    lineage is cut at a copy that survives the loss of executors."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -275,3 +275,76 @@ class Model:
             else:
                 out[c["seq"]] = (False, None, None, None, None)
         return out
+
+
+def replay_decisions(model: Model) -> dict[int, bool]:
+    """Accept or reject every write call, applying each accepted call before the next."""
+    donors = {k: dict(is_available=bool(d["is_available"]), ldd=_none(d["last_donation_date"]))
+              for k, d in model.donors.items()}
+    status = {k: m["match_status"] for k, m in model.matches.items()}
+    pairs = dict(model.pairs)
+    donor_emails = {d["email"] for d in model.donors.values()}
+    hospital_emails = {h["email"] for h in model.hospitals.values()}
+    out = {}
+    routes = set(RULES)
+    for c in model.calls:
+        route, v = c["endpoint"], c["v"]
+        if route not in routes:
+            continue
+        ok = False
+        if route == "POST /api/auth/signup/donor":
+            ok = model.fields_ok(c, route) and as_id(v["blood_group_id"]) in model.group_ids \
+                and as_id(v["location_id"]) in model.locations and v["email"] not in donor_emails
+            if ok:
+                donor_emails.add(v["email"])
+        elif route == "POST /api/auth/signup/hospital":
+            ok = model.fields_ok(c, route) and as_id(v["location_id"]) in model.locations \
+                and v["email"] not in hospital_emails
+            if ok:
+                hospital_emails.add(v["email"])
+        elif route == "POST /api/blood-requests":
+            ok = c["actor_role"] == "hospital" and c["actor_id"] in model.hospitals \
+                and model.fields_ok(c, route) and as_id(v["blood_group_id"]) in model.group_ids
+        elif route == "PATCH /api/donors/me":
+            ok = c["actor_role"] == "donor" and c["actor_id"] in model.donors and model.fields_ok(c, route) \
+                and ("location_id" not in v or as_id(v["location_id"]) in model.locations)
+            if ok:
+                d = donors[c["actor_id"]]
+                if "is_available" in v:
+                    d["is_available"] = v["is_available"]
+                if "last_donation_date" in v:
+                    d["ldd"] = as_date(v["last_donation_date"])
+        elif route == "POST /api/matches":
+            ok = c["actor_role"] == "hospital" and c["actor_id"] in model.hospitals and model.fields_ok(c, route)
+            if ok:
+                rid, did = as_id(v["request_id"]), as_id(v["donor_id"])
+                r, d = model.requests.get(rid), model.donors.get(did)
+                day = c["received_at"].date()
+                ok = r is not None and r["hospital_id"] == c["actor_id"] and d is not None \
+                    and model.can_give(d["blood_group_id"], r["blood_group_id"]) and donors[did]["is_available"] \
+                    and (donors[did]["ldd"] is None or donors[did]["ldd"] <= day - dt.timedelta(days=90))
+                if ok and (rid, did) not in pairs:
+                    pairs[(rid, did)] = ("new", c["seq"])
+        elif route == "PATCH /api/matches/{id}/respond":
+            mid = path_id(c["path"])
+            m = model.matches.get(mid)
+            ok = m is not None and c["actor_role"] == "donor" and m["donor_id"] == c["actor_id"] \
+                and model.fields_ok(c, route) and status.get(mid) == "suggested"
+            if ok:
+                status[mid] = v["status"]
+        elif route == "POST /api/donations":
+            ok = c["actor_role"] == "hospital" and c["actor_id"] in model.hospitals \
+                and model.fields_ok(c, route) and as_id(v["donor_id"]) in model.donors
+            rid = None
+            if ok and v.get("request_id") is not None:
+                rid = as_id(v["request_id"])
+                r = model.requests.get(rid)
+                ok = r is not None and r["hospital_id"] == c["actor_id"]
+            if ok:
+                did = as_id(v["donor_id"])
+                donors[did]["ldd"] = as_date(v.get("donation_date")) or c["received_at"].date()
+                key = pairs.get((rid, did))
+                if rid is not None and key is not None and not isinstance(key, tuple):
+                    status[key] = "completed"
+        out[c["seq"]] = bool(ok)
+    return out

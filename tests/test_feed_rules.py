@@ -127,3 +127,12 @@ def test_reject_summary(spark, case):
         row = got.loc[route]
         assert (row.calls, row.accepted, row.rejected) == (
             len(decided), sum(decided.values()), len(decided) - sum(decided.values()))
+
+
+def test_replay_call_feed(spark, case):
+    from tests.feed_model import replay_decisions
+
+    path, model = case
+    got = jobs.replay_call_feed(spark, path).toPandas()
+    assert got.seq.is_unique
+    assert _accepted(got) == replay_decisions(model)
