@@ -79,13 +79,10 @@ def _first_wins(c: DataFrame, key: str, candidate: Column, name: str) -> DataFra
 # --------------------------------------------------------------------------- signups
 
 
-def donor_signups(calls: DataFrame, t: Tables, ids: bool = True) -> DataFrame:
-    """Decisions on donor signup calls.
+def donor_signup_checks(calls: DataFrame, t: Tables) -> DataFrame:
+    """Per-call checks of donor signups (all but "first call per email"): `_valid` and the values.
 
-    Columns: seq, accepted, reason, email, donor_id, and for the new donor
-    row: full_name, password_hash, phone, blood_group_id, location_id,
-    date_of_birth, last_donation_date, received_at, plus `_stored_email`
-    and `_first_seq` for the email checks."""
+    Row-local apart from lookups of stored rows, so it also runs on a stream."""
     c = B.with_fields(routed(calls, feed.SIGNUP_DONOR), B.rule_fields(feed.SIGNUP_DONOR))
     c = c.select(
         "seq", "received_at", "v",
@@ -105,7 +102,17 @@ def donor_signups(calls: DataFrame, t: Tables, ids: bool = True) -> DataFrame:
     c = _exists(c, t.donors, "email", "email", "_stored_email")
     fields_ok = F.col("_obj") & (F.size("_bad") == 0)
     valid = _true(fields_ok & F.col("_group_ok") & F.col("_loc_ok") & ~F.col("_stored_email"))
-    c = c.withColumn("_valid", valid)
+    return c.withColumn("_valid", valid)
+
+
+def donor_signups(calls: DataFrame, t: Tables, ids: bool = True) -> DataFrame:
+    """Decisions on donor signup calls.
+
+    Columns: seq, accepted, reason, email, donor_id, and for the new donor
+    row: full_name, password_hash, phone, blood_group_id, location_id,
+    date_of_birth, last_donation_date, received_at, plus `_stored_email`
+    and `_first_seq` for the email checks."""
+    c = donor_signup_checks(calls, t)
     c = _first_wins(c, "email", F.col("_valid"), "_first_seq")
     accepted = _true(F.col("_valid") & (F.col("seq") == F.col("_first_seq")))
     base = max_id(t.donors, "donor_id") if ids else 0
@@ -127,8 +134,8 @@ def donor_signups(calls: DataFrame, t: Tables, ids: bool = True) -> DataFrame:
     )
 
 
-def hospital_signups(calls: DataFrame, t: Tables, ids: bool = True) -> DataFrame:
-    """Decisions on hospital signup calls (columns as donor_signups, for hospitals)."""
+def hospital_signup_checks(calls: DataFrame, t: Tables) -> DataFrame:
+    """Per-call checks of hospital signups (all but "first call per email"), stream-ready."""
     c = B.with_fields(routed(calls, feed.SIGNUP_HOSPITAL), B.rule_fields(feed.SIGNUP_HOSPITAL))
     c = c.select(
         "seq", "received_at", "v",
@@ -143,7 +150,12 @@ def hospital_signups(calls: DataFrame, t: Tables, ids: bool = True) -> DataFrame
     c = _exists(c, t.locations, "location_id", "location_id", "_loc_ok", broadcast=True)
     c = _exists(c, t.hospitals, "email", "email", "_stored_email")
     valid = _true(F.col("_obj") & (F.size("_bad") == 0) & F.col("_loc_ok") & ~F.col("_stored_email"))
-    c = c.withColumn("_valid", valid)
+    return c.withColumn("_valid", valid)
+
+
+def hospital_signups(calls: DataFrame, t: Tables, ids: bool = True) -> DataFrame:
+    """Decisions on hospital signup calls (columns as donor_signups, for hospitals)."""
+    c = hospital_signup_checks(calls, t)
     c = _first_wins(c, "email", F.col("_valid"), "_first_seq")
     accepted = _true(F.col("_valid") & (F.col("seq") == F.col("_first_seq")))
     base = max_id(t.hospitals, "hospital_id") if ids else 0
@@ -392,6 +404,20 @@ def new_match_rows(decisions: DataFrame) -> DataFrame:
     )
 
 
+def match_responses_checks(calls: DataFrame, t: Tables) -> DataFrame:
+    """Answers that pass every per-call rule (own stored match, body, a valid status), stream-ready.
+
+    Whether the match is still suggested when the answer arrives is left to
+    the caller: `_status` is the answer given."""
+    c = B.with_fields(routed(calls, feed.RESPOND_MATCH), B.rule_fields(feed.RESPOND_MATCH))
+    c = c.select("seq", "received_at", "actor_role", "actor_id", F.col("path_id").alias("match_id"), "_obj",
+                 B.bad_fields(feed.RESPOND_MATCH).alias("_bad"), B.text("status").alias("_status"))
+    m = t.request_matches.select("match_id", F.col("donor_id").alias("_donor"))
+    c = c.join(m, "match_id", "inner")
+    own = _true(F.col("actor_role") == "donor") & _true(F.col("_donor") == F.col("actor_id"))
+    return c.where(own & F.col("_obj") & (F.size("_bad") == 0))
+
+
 def match_responses(calls: DataFrame, t: Tables, completed_at: DataFrame | None = None) -> DataFrame:
     """Decisions on donors' answers: own, still suggested, first valid answer wins.
 

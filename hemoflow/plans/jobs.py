@@ -407,3 +407,11 @@ def replay_call_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = _t(spark, tables_dir)
     return _decision_log(replay_decisions(t, _staged_calls(t), ids=False))
+
+
+def stream_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from hemoflow.streaming import audit as SA
+
+    source, out, cp = _stream_run(spark, "stream_audit_log", tables_dir)
+    _await(SA.stream_audit_log(spark, source, _t(spark, tables_dir), out, cp))
+    return SA.read_audit_log(spark, out)

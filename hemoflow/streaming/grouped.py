@@ -78,3 +78,118 @@ def availability_flips(note: str):
             })
 
     return fn
+
+
+def first_row_per_key():
+    """State per key: whether a row has won. Emits the lowest-seq row of a key seen the first time."""
+
+    def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        frames = [b for b in batches if len(b)]
+        if state.exists or not frames:
+            return
+        rows = pd.concat(frames).sort_values("seq").head(1)
+        state.update((int(rows["seq"].iloc[0]),))
+        yield rows
+
+    return fn
+
+
+def _ordered_new(batches: Iterator[pd.DataFrame], state, index: int = 0):
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return None, None
+    rows = pd.concat(frames).drop_duplicates("seq").sort_values("seq")
+    last_seq = state.get[index] if state.exists else -1
+    return rows[rows["seq"] > last_seq], last_seq
+
+
+def _plain(value, kind: str):
+    """A pandas cell as the plain Python value of `kind` ('int', 'str', 'bool' or 'date'), None for missing."""
+    if value is None or value is pd.NaT or (isinstance(value, float) and value != value):
+        return None
+    if kind == "int":
+        return int(value)
+    if kind == "bool":
+        return bool(value)
+    if kind == "date":
+        return value.date() if isinstance(value, pd.Timestamp) else value
+    return str(value)
+
+
+DONOR_FIELD_KINDS = {"location_id": "int", "phone": "str", "is_available": "bool", "last_donation_date": "date"}
+
+
+def donor_changes(fields: tuple[str, ...]):
+    """State per donor: last applied seq and the current value of each patchable field.
+
+    Each new accepted change (a patch setting some fields, a donation setting
+    the last donation date) emits the donor's values before and after it."""
+
+    def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        rows, _ = _ordered_new(batches, state)
+        if rows is None or not len(rows):
+            return
+        kinds = {f: DONOR_FIELD_KINDS.get(f, "str") for f in fields}
+        if state.exists:
+            current = {f: _plain(v, kinds[f]) for f, v in zip(fields, state.get[1:])}
+        else:
+            first = rows.iloc[0]
+            current = {f: _plain(first[f"s_{f}"], kinds[f]) for f in fields}
+        out = []
+        for rec in rows.itertuples(index=False):
+            before = dict(current)
+            for f in fields:
+                if getattr(rec, f"set_{f}"):
+                    current[f] = _plain(getattr(rec, f), kinds[f])
+            out.append({"seq": rec.seq, "donor_id": key[0], "received_at": rec.received_at, "kind": rec.kind,
+                        **{f"old_{f}": before[f] for f in fields}, **{f"new_{f}": current[f] for f in fields}})
+        state.update((int(rows["seq"].iloc[-1]), *[current[f] for f in fields]))
+        yield pd.DataFrame(out)
+
+    return fn
+
+
+def running_units():
+    """State per request: last applied seq and units fulfilled. Emits units before and after each donation."""
+
+    def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        rows, _ = _ordered_new(batches, state)
+        if rows is None or not len(rows):
+            return
+        units = int(state.get[1]) if state.exists else int(rows["stored_units"].iloc[0])
+        out = []
+        for rec in rows.itertuples(index=False):
+            out.append({"seq": rec.seq, "request_id": key[0], "received_at": rec.received_at,
+                        "old_units": units, "new_units": units + int(rec.units_donated)})
+            units += int(rec.units_donated)
+        state.update((int(rows["seq"].iloc[-1]), units))
+        yield pd.DataFrame(out)
+
+    return fn
+
+
+def match_status_changes():
+    """State per match: last applied seq and status.
+
+    An answer applies only while the match is 'suggested'; a donation of
+    the pair always sets 'completed'. Emits the status before and after
+    each applied change."""
+
+    def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        rows, _ = _ordered_new(batches, state)
+        if rows is None or not len(rows):
+            return
+        status = state.get[1] if state.exists else rows["stored_status"].iloc[0]
+        out = []
+        for rec in rows.itertuples(index=False):
+            if rec.kind == "answer" and status != "suggested":
+                continue
+            new = rec.new_status if rec.kind == "answer" else "completed"
+            out.append({"seq": rec.seq, "match_id": key[0], "received_at": rec.received_at, "kind": rec.kind,
+                        "old_status": status, "new_status": new})
+            status = new
+        state.update((int(rows["seq"].iloc[-1]), status))
+        if out:
+            yield pd.DataFrame(out)
+
+    return fn

@@ -109,3 +109,35 @@ def test_stream_change_logs(spark, feed_parts, tmp_path):
     notices = got[got.notification_type == "match_suggested"].set_index("seq").match_id
     assert (notices.sort_index() == created.sort_index()).all()
     assert got.seq.is_unique
+
+
+def test_stream_audit_log(spark, feed_parts, tmp_path):
+    import json
+
+    from hemoflow.streaming import audit as SA
+
+    folder, out = _run_twice(
+        spark, feed_parts,
+        lambda s, src, t, o, c: SA.stream_audit_log(s, src, t, o, c, max_files_per_trigger=1), tmp_path)
+    got = SA.read_audit_log(spark, out).toPandas()
+    assert not got.duplicated(["seq", "table_name", "record_id", "step"]).any()
+
+    def seqs(table, action):
+        return set(got[(got.table_name == table) & (got.action == action)].seq)
+
+    requests = jobs.create_requests(spark, folder).toPandas()
+    donations = jobs.record_donations(spark, folder).toPandas()
+    donors = jobs.register_donors(spark, folder).toPandas()
+    matches = jobs.create_matches(spark, folder).toPandas()
+    accepted_patches = jobs.audit_donor_patches(spark, folder).toPandas()
+    assert seqs("blood_requests", "INSERT") == set(requests[requests.accepted].seq)
+    assert seqs("donations", "INSERT") == set(donations[donations.accepted].seq)
+    assert seqs("donors", "INSERT") == set(donors[donors.accepted].seq)
+    assert seqs("request_matches", "INSERT") == set(matches[matches.created].seq)
+    assert seqs("donors", "UPDATE") == set(accepted_patches.seq) | set(donations[donations.accepted].seq)
+    # Each record's changes chain: the image before a change is the image after the previous one.
+    updates = got[got.action == "UPDATE"].sort_values(["table_name", "record_id", "seq"])
+    for _, trail in updates.groupby(["table_name", "record_id"]):
+        images = list(zip(trail.old_data, trail.new_data))
+        for (_, prev_new), (next_old, _) in zip(images, images[1:]):
+            assert json.loads(prev_new) == json.loads(next_old)
