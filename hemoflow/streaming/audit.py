@@ -31,7 +31,6 @@ from hemoflow.functions import images as I
 from hemoflow.operators import commands as C
 from hemoflow.operators import logs as L
 from hemoflow.operators.state import fulfilled_status
-
 from hemoflow.sources.tables import Tables
 from hemoflow.streaming import grouped
 from hemoflow.streaming.jobs import _calls, _run, read_feed_stream
@@ -206,9 +205,7 @@ def stream_audit_log(spark: SparkSession, source: str, t: Tables, out_dir: str,
 
 
 def read_audit_log(spark: SparkSession, out_dir: str) -> DataFrame:
-    from pyspark.sql.types import StructType as ST
-
-    schema = ST([StructField("seq", LongType()), StructField("step", IntegerType()),
+    schema = StructType([StructField("seq", LongType()), StructField("step", IntegerType()),
                  StructField("table_name", StringType()), StructField("record_id", LongType()),
                  StructField("action", StringType()), StructField("old_data", StringType()),
                  StructField("new_data", StringType()), StructField("changed_at", TimestampNTZType())])
