@@ -3,7 +3,9 @@
 Each writer reads the stored tables and the feed under `tables_dir`,
 decides the route's calls, and writes Parquet folders under `out_dir`
 (which must not exist yet): the changed tables in full, the log rows the
-change adds, and the rejected calls with their reason. Log rows get ids
+change adds, and the rejected calls with their reason. The route's
+decisions are checkpointed once, so the several outputs derived from them
+do not each re-read and re-decide the feed. Log rows get ids
 above the stored ones: `highest id + seq` for one row per call, and
 `highest id + 4 * seq + step` for audit rows (a donation writes up to four).
 """
@@ -18,6 +20,7 @@ from hemoflow.operators import logs as L
 from hemoflow.operators import state as S
 from hemoflow.operators import validate as V
 from hemoflow.sources import feed, schemas
+from hemoflow.session import materialize
 from hemoflow.sources.tables import Tables, load_tables
 
 AUDIT_COLUMNS = [f.name for f in schemas.AUDIT_LOGS.fields]
@@ -69,7 +72,7 @@ def write_field_quarantine(spark: SparkSession, tables_dir: str, out_dir: str) -
 
 def write_register_donors(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     t, calls = _setup(spark, tables_dir)
-    d = C.donor_signups(calls, t)
+    d = materialize(C.donor_signups(calls, t))
     new = C.new_donor_rows(d)
     with_seq = d.where("accepted").select("seq", "donor_id")
     _save({
@@ -82,7 +85,7 @@ def write_register_donors(spark: SparkSession, tables_dir: str, out_dir: str) ->
 
 def write_register_hospitals(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     t, calls = _setup(spark, tables_dir)
-    d = C.hospital_signups(calls, t)
+    d = materialize(C.hospital_signups(calls, t))
     new = C.new_hospital_rows(d)
     with_seq = d.where("accepted").select("seq", "hospital_id")
     _save({
@@ -95,7 +98,7 @@ def write_register_hospitals(spark: SparkSession, tables_dir: str, out_dir: str)
 
 def write_create_requests(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     t, calls = _setup(spark, tables_dir)
-    d = C.request_creations(calls, t)
+    d = materialize(C.request_creations(calls, t))
     new = C.new_request_rows(d).join(d.select("seq", "request_id"), "request_id")
     notices = L.emergency_notifications(new, t.blood_groups).join(new.select("seq", "request_id"), "request_id")
     _save({
@@ -108,7 +111,7 @@ def write_create_requests(spark: SparkSession, tables_dir: str, out_dir: str) ->
 
 def write_patch_donors(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     t, calls = _setup(spark, tables_dir)
-    d = C.donor_patches(calls, t)
+    d = materialize(C.donor_patches(calls, t))
     _save({
         "donors": S.patched_donors_table(d, t.donors),
         "donor_availability_added": _availability_rows(t, S.availability_flips(d, t.donors)),
@@ -119,7 +122,7 @@ def write_patch_donors(spark: SparkSession, tables_dir: str, out_dir: str) -> No
 
 def write_create_matches(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     t, calls = _setup(spark, tables_dir)
-    d = C.match_creations(calls, t)
+    d = materialize(C.match_creations(calls, t))
     new = C.new_match_rows(d).join(d.where("created").select("seq", "match_id"), "match_id")
     notices = L.match_notifications(new).join(new.select("seq", "match_id"), "match_id")
     _save({
@@ -134,7 +137,7 @@ def write_respond_to_matches(spark: SparkSession, tables_dir: str, out_dir: str)
     from hemoflow.functions import images as I
 
     t, calls = _setup(spark, tables_dir)
-    d = C.match_responses(calls, t)
+    d = materialize(C.match_responses(calls, t))
     acc = d.where("accepted").select("seq", "match_id", F.col("match_status").alias("_new"), "received_at")
     m = t.request_matches
     joined = m.join(acc, "match_id", "inner")
@@ -149,7 +152,7 @@ def write_respond_to_matches(spark: SparkSession, tables_dir: str, out_dir: str)
 
 def write_record_donations(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     t, calls = _setup(spark, tables_dir)
-    d = C.donation_records(calls, t)
+    d = materialize(C.donation_records(calls, t))
     new = C.new_donation_rows(d)
     notices = L.donation_notifications(new).join(new.select("seq", "donation_id"), "donation_id")
     _save({
@@ -184,7 +187,7 @@ def write_resolve_natural_keys(spark: SparkSession, tables_dir: str, out_dir: st
 def write_replay_call_feed(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Final tables and added logs after applying the whole feed in seq order."""
     from hemoflow.plans.replay import replay_decisions, replay_tables, with_log_ids
-    from hemoflow.session import materialize, work_folder
+    from hemoflow.session import work_folder
 
     t = load_tables(spark, tables_dir)
     calls = feed.stage_calls(spark, t.api_calls, work_folder(spark, "calls-by-route"))
