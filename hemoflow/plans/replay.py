@@ -187,7 +187,7 @@ def _final_tables(t: Tables, decisions: dict[str, DataFrame], events: DataFrame,
             new_donations.select("seq", "donation_id"), "donation_id").select("seq", *_NOTICE))
     )
     audit = _audit_rows(t, signups, hsignups, new_requests, requests, created, matches, answers,
-                        new_donations, timeline)
+                        new_donations, timeline, completes_created)
     return {
         "donors": donors, "hospitals": hospitals, "blood_requests": blood_requests,
         "request_matches": request_matches, "donations": donations,
@@ -205,7 +205,7 @@ def _donor_image(side: str) -> Column:
 
 
 def _audit_rows(t, signups, hsignups, new_requests, requests, created, matches, answers, new_donations,
-                timeline) -> DataFrame:
+                timeline, completes_created) -> DataFrame:
     """Audit rows of every accepted call, with `seq` and `step` (1 to 4) for ordering and ids."""
     rows = [
         L.insert_audit(C.new_donor_rows(signups).join(signups.select("seq", "donor_id"), "donor_id"),
@@ -235,6 +235,17 @@ def _audit_rows(t, signups, hsignups, new_requests, requests, created, matches,
     # Donations: request and match updates and the insert, as a batch of donations writes them.
     donation_rows = S.donation_audit(new_donations, t).where(F.col("table_name") != "donors")
     rows.append(donation_rows)
+    # Donations completing a match created earlier in the feed (the stored ones are covered above).
+    nth = scans.row_number(
+        completes_created.join(new_donations.select("seq", F.col("created_at").alias("received_at")), "seq"),
+        ["match_id"],
+        [F.col("seq").asc()], {"_b": scans.seq_bucket(F.col("seq"))}, "_nth",
+    ).join(created.select(*[F.col(c).alias(f"c_{c}") for c in mcols]), F.col("match_id") == F.col("c_match_id"))
+    old = F.when(F.col("_nth") == 1, F.col("c_match_status")).otherwise(F.lit("completed"))
+    rows.append(nth.select("seq", F.lit(3).alias("step"), *L.update_audit(
+        F.struct(*[(old if c == "match_status" else F.col(f"c_{c}")).alias(c) for c in mcols]),
+        F.struct(*[(F.lit("completed") if c == "match_status" else F.col(f"c_{c}")).alias(c) for c in mcols]),
+        "request_matches", F.col("match_id"), F.col("received_at"))))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
