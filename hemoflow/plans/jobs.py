@@ -415,3 +415,8 @@ def stream_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     source, out, cp = _stream_run(spark, "stream_audit_log", tables_dir)
     _await(SA.stream_audit_log(spark, source, _t(spark, tables_dir), out, cp))
     return SA.read_audit_log(spark, out)
+
+
+def stored_table_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Integrity rules broken by the stored tables (required, length, domain, unique, foreign key)."""
+    return V.stored_table_violations(_t(spark, tables_dir))

@@ -223,3 +223,27 @@ def test_top_k_per_request_equals_brute_force(spark):
         for rank, p in enumerate(sorted(pool)[:3], start=1):
             want[(rid, rank)] = p[-1]
     assert got == want
+
+
+def test_stored_table_violations(spark):
+    from hemoflow.operators import validate as V
+
+    donors = [donor(1, "O+", 1), donor(2, "A+", 9),
+              (3, None, "d1@example.test", "x", "0" * 21, GID["B+"], 1, None, True, None, NOW)]
+    reqs = [request(1, 1, "O+", needed=0), request(2, 5, "A+", urgency="Urgent")]
+    matches = [(1, 1, 7, "suggested", NOW), (2, 1, 1, "maybe", NOW), (3, 1, 1, "accepted", NOW)]
+    t = tables(spark, donors, requests=reqs, matches=matches)
+    t = t.replace(**{name: spark.createDataFrame([], schemas.TABLES[name])
+                     for name in ("donor_availability", "audit_logs")})
+    got = {(r.table_name, r.record_id, r.rule) for r in V.stored_table_violations(t).collect()}
+    assert ("donors", 3, "full_name is required") in got
+    assert ("donors", 3, "phone longer than 20") in got
+    assert ("donors", 3, "duplicate email") in got
+    assert ("donors", 2, "location_id names no locations row") in got
+    assert ("blood_requests", 1, "units_needed above 0") in got
+    assert ("blood_requests", 2, "urgency in list") in got
+    assert ("blood_requests", 2, "hospital_id names no hospitals row") in got
+    assert ("request_matches", 1, "donor_id names no donors row") in got
+    assert ("request_matches", 2, "match_status in list") in got
+    assert ("request_matches", 3, "duplicate request_id, donor_id") in got
+    assert not any(r[0] == "locations" for r in got)
