@@ -15,8 +15,3 @@ def broadcast_if_within(df: DataFrame, row_bound: int, max_rows: int = BROADCAST
     join, with adaptive execution turning it into a broadcast at run time when
     the measured size allows, and splitting skewed partitions when not)."""
     return F.broadcast(df) if row_bound <= max_rows else df
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Count `df` (meant for lookup tables) and broadcast it when within `max_rows`."""
-    return broadcast_if_within(df, df.count(), max_rows)

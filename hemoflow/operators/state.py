@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hemoflow.functions import images as I
 from hemoflow.operators import logs, scans
-from hemoflow.operators.commands import PATCH_FIELDS
+from hemoflow.operators.commands import PATCH_FIELDS, patched_donor_state
 from hemoflow.sources.tables import Tables
 
 
@@ -215,7 +215,6 @@ def patch_audit(decisions: DataFrame, donors: DataFrame) -> DataFrame:
 
 
 def patched_donors_table(decisions: DataFrame, donors: DataFrame) -> DataFrame:
-    from hemoflow.operators.commands import patched_donor_state
-
+    """The donors table with every accepted patch applied."""
     state = patched_donor_state(decisions, donors)
     return _replace_from(donors, state, "donor_id", list(PATCH_FIELDS))
