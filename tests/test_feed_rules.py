@@ -136,3 +136,33 @@ def test_replay_call_feed(spark, case):
     got = jobs.replay_call_feed(spark, path).toPandas()
     assert got.seq.is_unique
     assert _accepted(got) == replay_decisions(model)
+
+
+def test_serve_eligible_donor_calls(spark, case):
+    import datetime as dt
+
+    from tests.feed_model import _none, path_id
+
+    path, model = case
+    got = {int(r.seq): (r.request_id, bool(r.allowed), None if r.donor_ids is None else list(r.donor_ids))
+           for r in jobs.serve_eligible_donor_calls(spark, path).toPandas().itertuples()}
+    want = {}
+    for c in model.of("GET /api/blood-requests/{id}/eligible-donors"):
+        rid = path_id(c["path"])
+        r = model.requests.get(rid)
+        allowed = c["actor_role"] == "hospital" and r is not None and r["hospital_id"] == c["actor_id"]
+        if not allowed:
+            want[c["seq"]] = (rid, False, None)
+            continue
+        loc = model.hospitals[r["hospital_id"]]["location_id"]
+        day = c["received_at"].date()
+        pool = []
+        for d in model.donors.values():
+            ldd = _none(d["last_donation_date"])
+            rested = ldd is None or ldd <= day - dt.timedelta(days=90)
+            if d["is_available"] and rested and model.can_give(d["blood_group_id"], r["blood_group_id"]):
+                pool.append((d["location_id"] != loc, d["blood_group_id"] != r["blood_group_id"],
+                             ldd is not None, ldd or dt.date.min, d["donor_id"]))
+        want[c["seq"]] = (rid, True, [p[-1] for p in sorted(pool)])
+    norm = {k: (None if v[0] is None or v[0] != v[0] else int(v[0]), v[1], v[2]) for k, v in got.items()}
+    assert norm == want
