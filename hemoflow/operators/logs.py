@@ -251,25 +251,3 @@ def resolve_natural_keys(rows: DataFrame, t: Tables) -> DataFrame:
         (hospital_id.isNotNull() & F.col("blood_group_id").isNotNull()).alias("resolved"),
     )
 
-
-def natural_key_rows(t: Tables) -> DataFrame:
-    """Stand-in load rows: every stored request named by its hospital's name and its group's name."""
-    h = t.hospitals.select("hospital_id", F.col("name").alias("hospital_name"))
-    g = F.broadcast(t.blood_groups.select("blood_group_id", "group_name"))
-    return t.blood_requests.join(h, "hospital_id", "inner").join(g, "blood_group_id", "inner").select(
-        "request_id", "hospital_name", "group_name"
-    )
-
-
-RESOLVE_NATURAL_KEYS_SQL = """
-WITH load_rows AS (
-  SELECT r.request_id, h.name AS hospital_name, g.group_name
-  FROM blood_requests r JOIN hospitals h USING (hospital_id) JOIN blood_groups g USING (blood_group_id)
-),
-names AS (SELECT name, count(*) AS hits, min(hospital_id) AS hid FROM hospitals GROUP BY name)
-SELECT l.request_id, CASE WHEN n.hits = 1 THEN n.hid END AS hospital_id, g.blood_group_id,
-       (n.hits = 1 AND g.blood_group_id IS NOT NULL) AS resolved
-FROM load_rows l
-LEFT JOIN names n ON n.name = l.hospital_name
-LEFT JOIN blood_groups g ON g.group_name = l.group_name
-"""

@@ -384,11 +384,6 @@ def stream_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- loads and exports
 
 
-def resolve_natural_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _t(spark, tables_dir)
-    return L.resolve_natural_keys(L.natural_key_rows(t), t)
-
-
 def export_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the donation history report as JSON lines and read it back."""
     from hemoflow.session import work_folder

@@ -50,6 +50,5 @@ def reference_sql() -> dict[str, str]:
         "donation_notifications": logs.DONATION_NOTIFICATIONS_SQL,
         "check_recipients": logs.CHECK_RECIPIENTS_SQL,
         "purge_cancelled_requests": logs.PURGE_CANCELLED_REQUESTS_SQL,
-        "resolve_natural_keys": logs.RESOLVE_NATURAL_KEYS_SQL,
         "ingest_api_calls": feed.INGEST_API_CALLS_SQL,
     }

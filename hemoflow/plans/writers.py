@@ -178,9 +178,11 @@ def write_purge_cancelled_requests(spark: SparkSession, tables_dir: str, out_dir
     _save(tables, out_dir)
 
 
-def write_resolve_natural_keys(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+def write_resolve_natural_keys(spark: SparkSession, rows: DataFrame, tables_dir: str, out_dir: str) -> None:
+    """Resolve load rows (request_id, hospital_name, group_name) against the stored tables;
+    rows whose names resolve go to `resolved`, the others to `rejected`."""
     t = load_tables(spark, tables_dir)
-    resolved = L.resolve_natural_keys(L.natural_key_rows(t), t)
+    resolved = L.resolve_natural_keys(rows, t)
     _save({"resolved": resolved.where("resolved"), "rejected": resolved.where(~F.col("resolved"))}, out_dir)
 
 
