@@ -11,9 +11,10 @@ across stops and restarts:
   latest batch per key, so a replay cannot double-count.
 
 Redelivered calls (same `seq`) are dropped by streaming deduplication on
-`seq`, which keeps one state entry per call seen. Nothing is watermarked:
-calls can arrive days after they were received, and none may be dropped
-for lateness.
+`seq`, watermarked on arrival time with an allowance (`LATENESS`) well above
+the feed's promised lateness, so no call is dropped for being late and the
+deduplication state stays bounded by the allowance rather than growing
+with the whole feed.
 """
 
 from __future__ import annotations
@@ -40,10 +41,26 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source)
 
 
+# How late a call may arrive relative to the latest one seen (the feed's calls
+# arrive up to 3 days after neighbours with higher seq). Deduplication keeps a
+# call's seq only this long past the latest arrival time, which bounds its state.
+LATENESS = "7 days"
+
+
+def _dedupe(calls: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Drop redelivered calls (same seq) with state kept for `lateness` only.
+
+    The watermark runs on the arrival time (as a zoned timestamp, which
+    watermarks need); a call within `lateness` of the latest arrival is never
+    dropped, and its copies within that span are."""
+    stamped = calls.withColumn("_arrival", F.col("received_at").cast("timestamp"))
+    return stamped.withWatermark("_arrival", lateness).dropDuplicatesWithinWatermark(["seq"]).drop("_arrival")
+
+
 def _calls(stream: DataFrame, dedupe: bool = True) -> DataFrame:
     calls = feed.split_calls(stream)
     if dedupe:
-        calls = calls.dropDuplicates(["seq"])
+        calls = _dedupe(calls)
     return feed.calls_with_body(calls)
 
 
@@ -61,7 +78,7 @@ def stream_call_ingest(spark: SparkSession, source: str, out_dir: str, checkpoin
     """One typed row per `seq`, appended to `out_dir`, partitioned by `body_ok`
     (the `body_ok=false` folder is the quarantine)."""
     stream = read_feed_stream(spark, source, max_files_per_trigger)
-    calls = feed.split_calls(stream).dropDuplicates(["seq"]).select(*feed.CALL_COLUMNS)
+    calls = _dedupe(feed.split_calls(stream)).select(*feed.CALL_COLUMNS)
     writer = calls.writeStream.format("parquet").option("path", out_dir).partitionBy("body_ok").outputMode("append")
     return _run(writer, checkpoint, available_now)
 
