@@ -127,3 +127,42 @@ def test_two_donations_of_one_pair_write_eight_chained_audit_rows(spark, tmp_pat
     writers.write_record_donations(spark, path, out)
     match = spark.read.parquet(f"{out}/request_matches").collect()
     assert [(r.match_id, r.match_status) for r in match] == [(1, "completed")]
+
+
+def test_purge_blocks_donated_requests_and_audits_deletes(spark, tmp_path):
+    rows = dict(STORED)
+    rows["blood_requests"] = STORED["blood_requests"] + [(3, 1, G["O+"], 2, 0, "low", "cancelled", None, NOW),
+                                                        (4, 1, G["O+"], 2, 2, "low", "cancelled", None, NOW)]
+    rows["request_matches"] = STORED["request_matches"] + [(5, 3, 1, "suggested", NOW)]
+    rows["donations"] = [(1, 1, 4, 2, T, NOW)]
+    rows["notifications"] = [(1, "hospital", 1, 3, None, "request_created", "m", False, NOW),
+                             (2, "donor", 1, None, 5, "match_suggested", "m", False, NOW),
+                             (3, "donor", 2, 1, 1, "match_suggested", "m", False, NOW)]
+    rows["api_calls"] = []
+    for name, data in rows.items():
+        pq.write_table(spark.createDataFrame(data, schemas.TABLES[name]).toArrow(), tmp_path / f"{name}.parquet")
+    outcome = {(r.table_name, r.record_id): r.outcome
+               for r in jobs.purge_cancelled_requests(spark, str(tmp_path)).collect()}
+    assert outcome == {("blood_requests", 3): "deleted", ("blood_requests", 4): "blocked",
+                       ("request_matches", 5): "deleted", ("notifications", 1): "deleted",
+                       ("notifications", 2): "deleted"}
+    out = str(tmp_path / "purged")
+    writers.write_purge_cancelled_requests(spark, str(tmp_path), out, "2026-01-02 00:00:00")
+    assert sorted(r.request_id for r in spark.read.parquet(f"{out}/blood_requests").collect()) == [1, 2, 4]
+    audit = spark.read.parquet(f"{out}/audit_logs_added").collect()
+    assert sorted((r.table_name, r.record_id, r.action) for r in audit) == [
+        ("blood_requests", 3, "DELETE"), ("request_matches", 5, "DELETE")]
+    assert all(r.new_data is None and json.loads(r.old_data) for r in audit)
+
+
+def test_only_emergency_requests_notify_their_hospital(spark, tmp_path):
+    def create(urgency):
+        return ("POST", "/api/blood-requests", "hospital", 2,
+                json.dumps({"blood_group_id": 7, "units_needed": 3, "urgency": urgency}))
+
+    path = folder_with(spark, tmp_path, [create("high"), create("emergency")])
+    out = str(tmp_path / "created")
+    writers.write_create_requests(spark, path, out)
+    notes = spark.read.parquet(f"{out}/notifications_added").collect()
+    assert [(n.recipient_type, n.recipient_id, n.match_id, n.message) for n in notes] == [
+        ("hospital", 2, None, "Emergency request created for O+ (3 unit(s)).")]
