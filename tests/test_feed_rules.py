@@ -166,3 +166,58 @@ def test_serve_eligible_donor_calls(spark, case):
         want[c["seq"]] = (rid, True, [p[-1] for p in sorted(pool)])
     norm = {k: (None if v[0] is None or v[0] != v[0] else int(v[0]), v[1], v[2]) for k, v in got.items()}
     assert norm == want
+
+
+def test_check_call_fields(spark, case):
+    from tests.feed_model import RULES, breaks, path_id
+
+    path, model = case
+    got = {(int(r.seq), r.route, r.field) for r in jobs.check_call_fields(spark, path).toPandas().itertuples()}
+    want = set()
+    for route in RULES:
+        for c in model.of(route):
+            if route == "PATCH /api/matches/{id}/respond" and path_id(c["path"]) is None:
+                want.add((c["seq"], route, "path"))
+            if c["v"] is None:
+                want.add((c["seq"], route, "body"))
+                continue
+            want |= {(c["seq"], route, r[0]) for r in RULES[route] if breaks(c["v"], r)}
+    assert got == want
+
+
+def test_check_call_references(spark, case):
+    from tests.feed_model import as_id, path_id
+
+    path, model = case
+    got = {(int(r.seq), r.field, int(r.missing_id)) for r in jobs.check_call_references(spark, path).toPandas().itertuples()}
+    body_refs = {
+        "POST /api/auth/signup/donor": {"blood_group_id": model.group_ids, "location_id": model.locations},
+        "POST /api/auth/signup/hospital": {"location_id": model.locations},
+        "POST /api/blood-requests": {"blood_group_id": model.group_ids},
+        "PATCH /api/donors/me": {"location_id": model.locations},
+        "POST /api/matches": {"request_id": model.requests, "donor_id": model.donors},
+        "PATCH /api/matches/{id}/respond": {},
+        "POST /api/donations": {"donor_id": model.donors, "request_id": model.requests},
+        "GET /api/blood-requests/{id}/eligible-donors": {},
+    }
+    paths = {"PATCH /api/matches/{id}/respond": model.matches,
+             "GET /api/blood-requests/{id}/eligible-donors": model.requests}
+    want = set()
+    for route, fields in body_refs.items():
+        for c in model.of(route):
+            v = c["v"]
+            for name, stored in fields.items():
+                x = v.get(name) if v is not None else None
+                value = as_id(x)
+                well_formed = value is not None and (isinstance(x, str) or value > 0)
+                if well_formed and value not in stored:
+                    want.add((c["seq"], name, value))
+            if route in paths:
+                pid = path_id(c["path"])
+                if pid is not None and pid not in paths[route]:
+                    want.add((c["seq"], "path", pid))
+            accounts = {"donor": model.donors, "hospital": model.hospitals}.get(c["actor_role"])
+            if accounts is not None and c["actor_id"] is not None and c["actor_id"] > 0 \
+                    and c["actor_id"] not in accounts:
+                want.add((c["seq"], "actor_id", c["actor_id"]))
+    assert got == want
