@@ -221,3 +221,46 @@ def test_check_call_references(spark, case):
                     and c["actor_id"] not in accounts:
                 want.add((c["seq"], "actor_id", c["actor_id"]))
     assert got == want
+
+
+def test_check_ownership(spark, case):
+    import re as _re
+
+    from tests.feed_model import as_id, path_id
+
+    path, model = case
+    got = {(int(r.seq), int(r.request_id), int(r.owner_hospital_id))
+           for r in jobs.check_ownership(spark, path).toPandas().itertuples()}
+    want = set()
+    for c in model.calls:
+        if c["actor_role"] != "hospital":
+            continue
+        rid = None
+        if c["endpoint"] in ("POST /api/matches", "POST /api/donations") and c["v"] is not None:
+            x = c["v"].get("request_id")
+            value = as_id(x)
+            rid = value if value is not None and (isinstance(x, str) or value > 0) else None
+        elif c["endpoint"] == "GET /api/blood-requests/{id}/eligible-donors":
+            rid = path_id(c["path"])
+        elif c["endpoint"] == "GET /api/matches":
+            m = _re.search(r"(?:\?|&)request_id=([^&]*)", c["path"])
+            rid = int(m.group(1)) if m and m.group(1).isdigit() and m.group(1).isascii() else None
+        r = model.requests.get(rid)
+        if r is not None and r["hospital_id"] != c["actor_id"]:
+            want.add((c["seq"], rid, r["hospital_id"]))
+    assert got == want
+
+
+def test_lookup_accounts(spark, case):
+    path, model = case
+    got = {int(r.seq): (None if r.account_id != r.account_id or r.account_id is None else int(r.account_id))
+           for r in jobs.lookup_accounts(spark, path).toPandas().itertuples()}
+    by_email = {"donor": {d["email"]: k for k, d in model.donors.items()},
+                "hospital": {h["email"]: k for k, h in model.hospitals.items()}}
+    want = {}
+    for c in model.of("POST /api/auth/login"):
+        v = c["v"] or {}
+        role, email = v.get("role"), v.get("email")
+        table = by_email.get(role) if isinstance(role, str) else None
+        want[c["seq"]] = table.get(email) if table is not None and isinstance(email, str) else None
+    assert got == want
