@@ -247,3 +247,11 @@ def test_stored_table_violations(spark):
     assert ("request_matches", 2, "match_status in list") in got
     assert ("request_matches", 3, "duplicate request_id, donor_id") in got
     assert not any(r[0] == "locations" for r in got)
+
+
+def test_pool_sizes_keep_requests_nobody_can_serve(spark):
+    donors = [donor(1, "AB+", 1), donor(2, "O-", 1, available=False)]
+    t = tables(spark, donors, requests=[request(1, 1, "O-"), request(2, 1, "AB+")])
+    sizes = {r.request_id: tuple(r)[1:] for r in M.request_pool_sizes(t, T).collect()}
+    assert sizes == {1: (0, 0, 0), 2: (1, 1, 1)}
+    assert {r.request_id for r in M.top_donors_per_request(t, 5, T).collect()} == {2}
