@@ -9,7 +9,6 @@ import datetime as dt
 import json
 
 import pyarrow.parquet as pq
-import pytest
 
 from hemoflow.plans import jobs, writers
 from hemoflow.sources import schemas
