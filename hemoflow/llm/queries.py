@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hemoflow.llm import mixing, packing, sharding, token_blocks
+from hemoflow.llm import jaccard_join, mixing, packing, sharding, token_blocks
 from hemoflow.session import work_folder
 
 
@@ -32,3 +32,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in 16 shards, and its shard once there are 17."""
     return sharding.assign_shards(_table(spark, tables_dir, "documents"), 16)
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return jaccard_join.near_duplicates(_table(spark, tables_dir, "documents"))
