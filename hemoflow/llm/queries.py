@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hemoflow.llm import jaccard_join, mixing, packing, sharding, token_blocks
+from hemoflow.llm import jaccard_join, mixing, packing, sharding, token_blocks, vector_dedup, vector_search
 from hemoflow.session import work_folder
 
 
@@ -37,3 +38,13 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return jaccard_join.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.9, its group, and whether it is the one kept of it."""
+    return vector_dedup.deduplicate(_table(spark, tables_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return vector_search.search(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
