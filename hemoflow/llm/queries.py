@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemoflow.llm import jaccard_join, mixing, packing, sharding, token_blocks, vector_dedup, vector_search
+from hemoflow.llm import (
+    jaccard_join, mixing, packing, quality, sharding, token_blocks, toxicity, vector_dedup, vector_search,
+)
+from hemoflow.llm.training import fold
 from hemoflow.session import work_folder
 
 
@@ -48,3 +51,19 @@ def vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return vector_search.search(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic. A fifth of the ids is held out of the fitting."""
+    part = fold(F.col("doc_id"), 5)
+    scores = toxicity.score(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"), part != 0)
+    return scores.select("doc_id", (part == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is of good quality. A quarter of the ids is held out of the fitting."""
+    part = fold(F.col("doc_id"), 4)
+    scores = quality.score(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"), part != 2)
+    return scores.select("doc_id", (part == 2).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
