@@ -9,7 +9,7 @@ probabilities.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemoflow.llm import words
-from hemoflow.llm.columns import documents
 from hemoflow.llm.scratch import Scratch
 from hemoflow.llm.training import Isotonic, labelled_sample
 
@@ -95,7 +94,7 @@ class Model:
         return self.curve(self.kernel(statistics(texts)) @ self.weights)
 
 
-def fit(sample: DataFrame) -> Model:
+def fit_model(sample: DataFrame) -> Model:
     """Fit on (doc_id, text, label) rows."""
     scratch = Scratch(sample.sparkSession, "quality")
     rows = scratch.keep(sample.withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).cast("int")).select(
@@ -137,17 +136,17 @@ def fit(sample: DataFrame) -> Model:
     return Model(kernel, solve(everything), Isotonic(seen.column("raw").to_numpy(), seen.column("label").to_numpy()))
 
 
-def score(docs: DataFrame, labels: DataFrame, train: Column) -> DataFrame:
-    """doc_id and the probability `score` that a text is of good quality, for every document.
+def fit(docs: DataFrame, labels: DataFrame, train: Column) -> Callable[[Column], Column]:
+    """A function from a text column to the probability that the text is of good quality.
 
     The model is fitted on labelled documents for whose doc_id `train` holds; without any, every score
     is 0.5. Null texts count as empty."""
-    model = docs.sparkSession.sparkContext.broadcast(fit(labelled_sample(docs, labels, "quality", train, SAMPLE)))
+    model = docs.sparkSession.sparkContext.broadcast(
+        fit_model(labelled_sample(docs, labels, "quality", train, SAMPLE)))  # a small matrix
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.value(texts))],
-                                             names=["doc_id", "score"])
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array(model.value([t or b"" for t in texts.cast(pa.binary()).to_pylist()]))
 
-    return documents(docs, "doc_id", "text").mapInArrow(run, "doc_id bigint, score double")
+    return score

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from types import ModuleType
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemoflow.llm import (
     jaccard_join, mixing, packing, quality, sharding, token_blocks, toxicity, vector_dedup, vector_search,
 )
+from hemoflow.llm.columns import documents
 from hemoflow.llm.training import fold
 from hemoflow.session import work_folder
 
@@ -53,17 +56,19 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vector_search.search(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def _judged(spark: SparkSession, tables_dir: str, kind: ModuleType, folds: int, held_out: int, least: float) -> DataFrame:
+    docs = documents(_table(spark, tables_dir, "documents"), "doc_id", "text")
+    part = fold(F.col("doc_id"), folds)
+    judge = kind.fit(docs, _table(spark, tables_dir, "labels"), part != held_out)
+    return docs.select("doc_id", (part == held_out).alias("held_out"), judge("text").alias("score")).withColumn(
+        "predicted", (F.col("score") >= least).cast("int"))
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document is toxic. A fifth of the ids is held out of the fitting."""
-    part = fold(F.col("doc_id"), 5)
-    scores = toxicity.score(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"), part != 0)
-    return scores.select("doc_id", (part == 0).alias("held_out"), "score",
-                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return _judged(spark, tables_dir, toxicity, 5, 0, 0.5)
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document is of good quality. A quarter of the ids is held out of the fitting."""
-    part = fold(F.col("doc_id"), 4)
-    scores = quality.score(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"), part != 2)
-    return scores.select("doc_id", (part == 2).alias("held_out"), "score",
-                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+    return _judged(spark, tables_dir, quality, 4, 2, 0.7)

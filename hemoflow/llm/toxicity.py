@@ -8,15 +8,16 @@ the sum over its final symbols, the text's raw score the sum over its clauses.
 
 A short list of general words seeds the grammar. Further insults, also in
 languages the list lacks, are learnt from labelled texts as word stems that
-occur in many different toxic texts and hardly any other. An isotonic curve
-turns raw scores into probabilities.
+occur in many different toxic texts and few others; those that other texts
+also hold count as mere hints. An isotonic curve turns raw scores into
+probabilities.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +25,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemoflow.llm import words
-from hemoflow.llm.columns import documents
 from hemoflow.llm.scratch import Scratch
 from hemoflow.llm.training import Isotonic, labelled_sample
 
 # Labelled texts the grammar is fitted on, at most.
 SAMPLE = 16000
 STEM_LENGTHS = (4, 5, 6, 7, 8)
+# A learnt stem needs this log likelihood ratio, which chance gives one stem in some millions, and must be
+# so many times as common in toxic texts as in others.
+EVIDENCE = 14.0
+HINT_LIFT = 4.0
+INSULT_LIFT = 50.0
 
-INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = "itynro"
+INSULT, HINT, THREAT, TARGET, NEGATION, REPORT, OTHER = "ihtynro"
 WORDS = {
     INSULT: "idiot idiots moron morons stupid loser losers scum trash pathetic worthless disgusting clown dumbass "
             "imbecile asshole bastard bitch cretin dimwit scumbag vermin",
@@ -42,7 +47,7 @@ WORDS = {
     REPORT: "said says wrote writes quoted reported called claims claimed according sagte dijo",
 }
 # Weight of each final symbol. A capital marks a strengthened one, a digit a weakened one.
-WEIGHTS = {"i": 1.0, "I": 1.5, "0": 0.2, "T": 1.5, "1": 0.1}
+WEIGHTS = {"i": 1.0, "h": 0.3, "I": 1.5, "0": 0.2, "T": 1.5, "1": 0.1}
 
 
 class Transducer:
@@ -81,18 +86,18 @@ def clause_weight(symbols: str) -> float:
 
 
 class Grammar:
-    """The word classes: seeded words and learnt insult stems."""
+    """The word classes: seeded words, and learnt stems with their symbol."""
 
-    def __init__(self, stems: list[str] = ()):
+    def __init__(self, stems: dict[str, str] | None = None):
         self.words = {w: kind for kind, listed in WORDS.items() for w in listed.split()}
-        self.stems = frozenset(stems)
-        self.lengths = sorted({len(s) for s in stems})
+        self.stems = stems or {}
+        self.lengths = sorted({len(s) for s in self.stems})
 
     def symbol(self, word: str) -> str:
         word = word.strip(".,;:!?\"'()[]{}<>|*&%$#-_/“”„«»¡¿").lower()
         if word in self.words:
             return self.words[word]
-        return INSULT if any(word[:n] in self.stems for n in self.lengths) else OTHER
+        return next((self.stems[word[:n]] for n in self.lengths if word[:n] in self.stems), OTHER)
 
 
 class Reader:
@@ -117,9 +122,9 @@ class Reader:
 
     def raw(self, text: str) -> float:
         symbols = self._symbols(text.split())
-        if INSULT not in symbols and THREAT not in symbols:
+        if not any(kind in symbols for kind in (INSULT, HINT, THREAT)):
             return 0.0
-        return sum(clause_weight(c) for c in symbols.split(".") if INSULT in c or THREAT in c)
+        return sum(clause_weight(c) for c in symbols.split(".") if INSULT in c or HINT in c or THREAT in c)
 
 
 def word_stems(text: str) -> set[str]:
@@ -150,8 +155,18 @@ def _different_texts(sample: DataFrame) -> DataFrame:
     return sample.join(F.broadcast(sample.sparkSession.createDataFrame(kept, "doc_id bigint")), "doc_id")
 
 
-def learn_stems(sample: DataFrame) -> list[str]:
-    """Word stems that mark toxic texts, from (doc_id, text, label) rows."""
+def evidence(toxic: int, clean: int, all_toxic: int, all_clean: int) -> float:
+    """How much better two shares explain a stem's texts than one does (a log likelihood ratio)."""
+    def part(n: int, k: int, share: float) -> float:
+        return sum(m * math.log(p) for m, p in ((k, share), (n - k, 1 - share)) if m)
+
+    both = (toxic + clean) / (all_toxic + all_clean)
+    return (part(all_toxic, toxic, toxic / all_toxic) + part(all_clean, clean, clean / all_clean)
+            - part(all_toxic, toxic, both) - part(all_clean, clean, both))
+
+
+def learn_stems(sample: DataFrame) -> dict[str, str]:
+    """Word stems that mark toxic texts and their symbols, from (doc_id, text, label) rows."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter(), Counter()
         for batch in batches:
@@ -169,47 +184,40 @@ def learn_stems(sample: DataFrame) -> list[str]:
     different = _different_texts(sample)
     sizes = {r.label: r["count"] for r in different.groupBy("label").count().collect()}
     if len(sizes) < 2:
-        return []
-    share = sizes[1] / (sizes[0] + sizes[1])
+        return {}
+    lift = F.col("toxic") / sizes[1] * sizes[0] / (F.col("clean") + 0.5)
     stems = different.select("text", "label").mapInArrow(count, "stem string, toxic bigint, clean bigint").groupBy(
         "stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    # A stem in `least` texts, all toxic by chance, is not expected once in a million stems.
-    least = max(3, math.ceil(math.log(1e-6) / math.log(share)))
-    telling = stems.where((F.col("toxic") >= least) & (F.col("clean") * 100 <= F.col("toxic"))).collect()
-    chosen: list[str] = []
-    # Of stems that stand for the same texts, the longest; of the others, the most frequent.
-    for row in sorted(telling, key=lambda r: (-r.toxic, -len(r.stem), r.stem)):
-        if not any(row.stem.startswith(s) or s.startswith(row.stem) for s in chosen):
-            chosen.append(row.stem)
+    telling = stems.where((F.col("toxic") >= 3) & (lift >= HINT_LIFT)).withColumn("lift", lift).collect()
+    strong = [(evidence(r.toxic, r.clean, sizes[1], sizes[0]), len(r.stem), r.stem, r.lift) for r in telling]
+    chosen: dict[str, str] = {}
+    # Of stems that begin alike, the most telling; of equally telling ones, the longest.
+    for found, _, stem, times in sorted(strong, reverse=True):
+        if found >= EVIDENCE and not any(stem.startswith(s) or s.startswith(stem) for s in chosen):
+            chosen[stem] = INSULT if times >= INSULT_LIFT else HINT
     return chosen
 
 
-def score(docs: DataFrame, labels: DataFrame, train: Column) -> DataFrame:
-    """doc_id and the probability `score` that a text is toxic, for every document.
+def fit(docs: DataFrame, labels: DataFrame, train: Column) -> Callable[[Column], Column]:
+    """A function from a text column to the probability that the text is toxic.
 
     The grammar is fitted on labelled documents for whose doc_id `train` holds. Null and empty texts
-    get the score of texts in which nothing matches; without labels of both kinds the seeds alone
-    decide between scores."""
-    scratch = Scratch(docs.sparkSession, "toxicity")
-    sample = scratch.keep(labelled_sample(docs, labels, "toxic", train, SAMPLE), "sample")
+    get the score of texts in which nothing matches. Without labels of both kinds, any match by the
+    seeded words counts as toxic."""
+    sample = Scratch(docs.sparkSession, "toxicity").keep(labelled_sample(docs, labels, "toxic", train, SAMPLE), "sample")
     grammar = Grammar(learn_stems(sample))
-    context = docs.sparkSession.sparkContext
-
-    def scorer(curve: Isotonic | None, kept: str):
-        held = context.broadcast((grammar, curve))
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            reader = Reader(held.value[0])
-            for batch in batches:
-                raw = np.array([reader.raw(t) if t else 0.0 for t in batch.column("text").to_pylist()])
-                values = held.value[1](raw) if held.value[1] else raw
-                yield pa.RecordBatch.from_arrays([batch.column(kept), pa.array(values, pa.float64())],
-                                                 names=[kept, "score"])
-        return run
-
-    rows = sample.select("text", "label").mapInArrow(scorer(None, "label"), "label int, score double").toArrow()
-    raw, label = rows.column("score").to_numpy(), rows.column("label").to_numpy()
+
+    def scorer(curve: Isotonic | None):
+        @F.arrow_udf("double")
+        def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            reader = Reader(grammar)
+            for texts in batches:
+                raw = np.array([reader.raw(t) if t else 0.0 for t in texts.to_pylist()], dtype=float)
+                yield pa.array(curve(raw) if curve else raw)
+        return score
+
+    rows = sample.select("label", scorer(None)("text").alias("raw")).toArrow()  # at most SAMPLE rows
+    raw, label = rows.column("raw").to_numpy(), rows.column("label").to_numpy()
     if len(set(label.tolist())) < 2:
-        raw, label = np.array([0.0, 1.0]), np.array([0, 1])
-    return documents(docs, "doc_id", "text").mapInArrow(
-        scorer(Isotonic(raw, label), "doc_id"), "doc_id bigint, score double")
+        raw, label = np.array([0.0, 0.1]), np.array([0, 1])
+    return scorer(Isotonic(raw, label))
