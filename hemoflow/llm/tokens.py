@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Iterator
 from hashlib import blake2b
+from string import punctuation
 
-import numpy as np
 from pyspark import SparkContext
 from tokenizers import Tokenizer
 
@@ -32,6 +34,52 @@ def tokenizer_json(spark_context: SparkContext, folder: str | None = None, name:
         return spark_context.broadcast(file.read())
 
 
+def _byte_characters() -> dict[int, int]:
+    """The characters by which a byte-level vocabulary spells bytes: printable ones stand for
+    themselves, the others for the characters from 256 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {b: 256 + i for i, b in enumerate(others)}
+
+
+class KnownWords(dict):
+    """The ids of words behind a blank (or, with `lead` empty, at the start of a line), found when first
+    asked for. Only words that are not put together from others are remembered."""
+
+    SPELLING = _byte_characters()
+
+    def __init__(self, tokenizer: Tokenizer, lead: str):
+        super().__init__()
+        self.tokenizer, self.lead = tokenizer, lead
+        self.merge = tokenizer.model.tokenize
+        self.line_starts = KnownWords(tokenizer, "") if lead else self
+        self.marks: dict[str, bytes] = {}
+        self.new_line = self.plain("\n")
+
+    def plain(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isalpha():  # one unit to the tokenizer, so only its merges are needed
+            spelled = (self.lead + word).encode().decode("latin-1").translate(self.SPELLING)
+            ids = array("I", [t.id for t in self.merge(spelled)]).tobytes()
+        else:
+            stem = word.rstrip(punctuation)
+            if stem.isalpha():  # a unit of letters and one of marks
+                marks = word[len(stem):]
+                tail = self.marks.get(marks) or self.plain(marks)
+                if len(marks) < 4:
+                    self.marks[marks] = tail
+                return self[stem] + tail
+            before, _, after = word.partition("\n")
+            if before and after and not before[-1].isspace() and not after[0].isspace():
+                return self[before] + self.new_line + self.line_starts[after]
+            ids = self.plain(self.lead + word)
+        if len(self) < REMEMBERED_WORDS:
+            self[word] = ids
+        return ids
+
+
 class TextEncoder:
     """Encodes texts to little-endian 32-bit ids, held as bytes."""
 
@@ -39,13 +87,9 @@ class TextEncoder:
 
     def __init__(self, model: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.lengths = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
-        for token, i in vocabulary.items():
-            self.lengths[i] = len(token)  # one character stands for one byte
-        self.words: dict[str, bytes] = {}
+        tokenizer = Tokenizer.from_str(model)
+        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.words = KnownWords(tokenizer, " ")
 
     @classmethod
     def of(cls, model: str) -> "TextEncoder":
@@ -55,57 +99,13 @@ class TextEncoder:
             cls._by_file[key] = cls(model)
         return cls._by_file[key]
 
-    def _plain(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of words as they stand behind a blank."""
-        usual = [w for w in words if w and not (w[0].isspace() or w[-1].isspace())]
-        found = {w: self._plain(" " + w) for w in set(words).difference(usual)}
-        if usual:
-            ids = np.frombuffer(self._plain(" " + " ".join(usual)), dtype="<u4")
-            ends = np.cumsum([len(w.encode()) + 1 for w in usual])
-            cuts = (np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1) * 4
-            data, at = ids.tobytes(), 0
-            for word, cut in zip(usual, cuts.tolist()):
-                found[word] = data[at:cut]
-                at = cut
-        return found
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split: list[list[str] | None] = [
-            None if " " in t and _LONG_BLANK.search(t) else t.split(" ") for t in texts
-        ]
-        met: set[str] = set()
-        for parts in split:
-            if parts:
-                met.update(parts[1:])
-        known = self.words
-        new = self._learn([w for w in met if w not in known])
-        if len(known) + len(new) <= REMEMBERED_WORDS:
-            known.update(new)
-            new = {}
-        out = []
-        for text, parts in zip(texts, split):
-            if parts is None:
-                out.append(self._plain(text))
-                continue
-            head = self._plain(parts[0]) if parts[0] else b""
-            if new:
-                out.append(head + b"".join([known.get(w) or new[w] for w in parts[1:]]))
-            else:
-                out.append(head + b"".join(map(known.__getitem__, parts[1:])))
-        return out
-
-
-def encoded(model: str, texts: list[str | None], at_once: int = 4 << 20):
-    """Yield the ids of each text (null: none), encoding a few megabytes at a time."""
-    encoder = TextEncoder.of(model)
-    start = 0
-    while start < len(texts):
-        end, size = start, 0
-        while end < len(texts) and (end == start or size < at_once):
-            size += len(texts[end] or "")
-            end += 1
-        yield from encoder.encode([t or "" for t in texts[start:end]])
-        start = end
+    def encode(self, text: str) -> bytes:
+        if " " in text and _LONG_BLANK.search(text):
+            return self.words.plain(text)
+        first, *rest = text.split(" ")
+        return (self.words.line_starts[first] if first else b"") + b"".join(map(self.words.__getitem__, rest))
+
+
+def encoded(model: str, texts: list[str | None]) -> Iterator[bytes]:
+    """The ids of each text (null: none)."""
+    return map(TextEncoder.of(model).encode, (t or "" for t in texts))
