@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemoflow.llm.columns import documents
+from hemoflow.llm.scratch import Scratch
 from hemoflow.llm.tokens import encoded, tokenizer_json
 
 CAPACITY = 1024
@@ -114,12 +115,11 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer_dir: str |
     return documents(docs, "doc_id", "text").mapInArrow(cut, columns)
 
 
-def pack(pieces: DataFrame, n_documents: int, capacity: int = CAPACITY) -> DataFrame:
-    """Add `sequence_id` and `offset` to pieces with a `length` of 1 to `capacity`.
+def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """Add `sequence_id` and `offset` to stored pieces with a `length` of 1 to `capacity`.
 
-    `n_documents` bounds the number of pieces that do not fill a sequence and sets how many groups
-    they are packed in. Sequences filled by one piece have negative ids. Other columns are kept."""
-    groups = max(1, -(-n_documents // GROUP_PIECES))
+    Sequences filled by one piece have negative ids. Other columns are kept."""
+    groups = max(1, -(-pieces.where(F.col("length") < capacity).count() // GROUP_PIECES))
     full = pieces.where(F.col("length") == capacity).select(
         "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"))
     part = pieces.where(F.col("length") < capacity).withColumn(
@@ -140,5 +140,6 @@ def pack(pieces: DataFrame, n_documents: int, capacity: int = CAPACITY) -> DataF
 
 def pack_documents(docs: DataFrame, capacity: int = CAPACITY, tokenizer_dir: str | None = None,
                    end_id: int = END_OF_TEXT, with_ids: bool = False) -> DataFrame:
-    """Tokenize documents and pack them into sequences of at most `capacity` tokens."""
-    return pack(token_pieces(docs, capacity, tokenizer_dir, end_id, with_ids), docs.count(), capacity)
+    """Tokenize documents, once, and pack them into sequences of at most `capacity` tokens."""
+    pieces = token_pieces(docs, capacity, tokenizer_dir, end_id, with_ids)
+    return pack(Scratch(docs.sparkSession, "sequence-packing").keep(pieces, "pieces"), capacity)
