@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hemoflow.llm.scratch import stored
 from hemoflow.operators.scans import row_number
-from hemoflow.session import materialize
 
 _MARKS = r"^((?:[ \t]*>)+)"
 # The line some mail programs put above a quote.
@@ -53,10 +53,10 @@ def answered(lines: DataFrame) -> DataFrame:
 
 def conversation_roots(links: DataFrame) -> DataFrame:
     """The first message behind each answering message, by following links twice as far each round."""
-    reached = materialize(links.select("scope", "place", F.col("parent").alias("root")))
+    reached = stored(links.select("scope", "place", F.col("parent").alias("root")))
     while True:
         onward = reached.select("scope", F.col("place").alias("root"), F.col("root").alias("further"))
-        step = materialize(reached.join(onward, ["scope", "root"], "left"))
+        step = stored(reached.join(onward, ["scope", "root"], "left"))
         if step.where("further IS NOT NULL").isEmpty():
             return reached
         reached = step.select("scope", "place", F.coalesce("further", "root").alias("root"))
@@ -74,11 +74,11 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     named = messages.select(F.col("scope").cast("bigint"), F.col("place").cast("bigint"), "role", "text").where(
         "scope IS NOT NULL AND place IS NOT NULL")
     lines = message_lines(named)
-    links = materialize(answered(lines))
+    links = stored(answered(lines))
     roots = conversation_roots(links)
     own = (F.col("depth") == 0) & ~F.col("content").rlike(_LEAD_IN)
     kept = F.array_sort(F.collect_list(F.when(own, F.struct("line", "content"))))
-    texts = lines.groupBy("scope", "place").agg(F.trim(F.array_join(kept["content"], "\n")).alias("text"))
+    texts = lines.groupBy("scope", "place").agg(F.regexp_replace(F.array_join(kept["content"], "\n"), r"^\s+|\s+$", "").alias("text"))
     roles = named.groupBy("scope", "place").agg(F.min("role").alias("role"))
     joined = roles.join(texts, ["scope", "place"]).join(links, ["scope", "place"], "left").join(
         roots, ["scope", "place"], "left").withColumn("root", F.coalesce("root", "place"))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemoflow.llm.scratch import Scratch
-from hemoflow.llm.vectors import matrix, unit, usable_vectors
+from hemoflow.llm.vectors import matrix, unit, usable_vectors, within_range
 
 SAMPLE = 16384
 SAMPLE_QUERIES = 512
@@ -150,10 +150,10 @@ def search(table: DataFrame, asked: Column, k: int = 5) -> DataFrame:
             for ids, data, query_ids, query_data in zip(*[batch.column(c).to_pylist() for c in
                                                           ("ids", "vectors", "query_ids", "query_vectors")]):
                 ids = np.frombuffer(ids, np.int64)
-                vectors = np.frombuffer(data).reshape(-1, width)
+                vectors = within_range(np.frombuffer(data).reshape(-1, width))
                 lengths = np.sqrt((vectors * vectors).sum(axis=1))
                 columns = np.ascontiguousarray((unit(vectors) @ turn).T)
-                asked_vectors = np.frombuffer(query_data).reshape(-1, width)
+                asked_vectors = within_range(np.frombuffer(query_data).reshape(-1, width))
                 turned = unit(asked_vectors) @ turn
                 out = []
                 for i, query_id in enumerate(np.frombuffer(query_ids, np.int64).tolist()):

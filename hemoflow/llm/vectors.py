@@ -35,3 +35,8 @@ def unit(rows: np.ndarray) -> np.ndarray:
     """Rows scaled to length 1; scaling by the largest component first avoids overflow."""
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
+
+
+def within_range(rows: np.ndarray) -> np.ndarray:
+    """Rows scaled by powers of two, which loses no digit, such that no square overflows."""
+    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1))[1][:, None])
