@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemoflow.session import materialize
+from hemoflow.llm.scratch import Scratch
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -14,8 +14,10 @@ def components(edges: DataFrame) -> DataFrame:
     Each round links every node's neighbours to the smallest of them, first the larger neighbours,
     then the smaller ones, until each component is a star around its smallest node. The number of
     rounds grows with the logarithm of the longest path."""
-    links = materialize(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                        .where("a <> b").distinct())
+    scratch = Scratch(edges.sparkSession, "components")
+    number = 0
+    links = scratch.keep(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                        .where("a <> b").distinct(), "round-0")
     mark = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -23,7 +25,9 @@ def components(edges: DataFrame) -> DataFrame:
         upper = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         centre = upper.groupBy("a").agg(F.min("b").alias("low"))
         lower = upper.join(centre, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        links = materialize(lower.unionByName(centre.withColumnRenamed("low", "b")).distinct())
+        number += 1
+        links = scratch.keep(lower.unionByName(centre.withColumnRenamed("low", "b")).distinct(), f"round-{number}")
+        scratch.drop(f"round-{number - 1}")
         now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == mark:
             break

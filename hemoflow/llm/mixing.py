@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemoflow.llm.columns import documents
-from hemoflow.session import materialize
+from hemoflow.llm.scratch import stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_COPIES = 3
@@ -100,7 +100,7 @@ def mixing_plan(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copi
     levels = sized.where("size > 0").groupBy("source", _level(F.col("size")).alias("level")).agg(
         F.sum("size").alias("level_size"))
     by_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = materialize(source_targets(by_source, weights, max_copies))
+    targets = stored(source_targets(by_source, weights, max_copies))
     preference = F.get(F.array(*[F.lit(p) for p in PREFERENCES]), F.col("level"))
     shares = share_out(
         levels.join(targets.select(F.col("source").alias("_source"), "target"),
@@ -111,9 +111,9 @@ def mixing_plan(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copi
     rate = F.col("words") / F.col("level_size")
     rates = shares.groupBy(F.col("source").alias("_source")).agg(
         F.array(*[F.max(F.when(F.col("level") == i, rate)) for i in range(len(PREFERENCES))]).alias("rates"))
-    plan = materialize(targets.join(rates, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source"))
+    plan = stored(targets.join(rates, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source"))
 
-    rows = materialize(_decided(sized, plan, seed).select("source", "size", "_whole", "_rank"))
+    rows = stored(_decided(sized, plan, seed).select("source", "size", "_whole", "_rank"))
     certain = rows.groupBy("source").agg(F.sum(F.col("_whole") * F.col("size")).alias("_words"))
     plan = _with_missing(plan, certain, F.col("target"))
     for fill in range(FILLS):
@@ -135,7 +135,7 @@ def mixing_plan(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copi
             F.col("source").alias("_source")).agg(F.min("_rank").alias("_cut"))
         plan = plan.join(cut, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source").select(
             *plan.columns, F.col("missing").alias(f"limit_{fill}"), F.coalesce("_cut", F.lit(2.0)).alias(f"cut_{fill}"))
-        plan = materialize(plan)
+        plan = stored(plan)
         new = (F.col(f"limit_{fill}"), F.col(f"cut_{fill}"))
         state = plan.select(F.col("source").alias("_source"), *[c for pair in [*cuts, new] for c in pair])
         taken = rows.join(state, F.col("source").eqNullSafe(F.col("_source"))).groupBy("source").agg(
@@ -148,7 +148,7 @@ def _with_missing(plan: DataFrame, words: DataFrame, wanted: Column) -> DataFram
     taken = words.select(F.col("source").alias("_source"), "_words")
     left = (wanted - F.coalesce("_words", F.lit(0))).alias("missing")
     kept = [c for c in plan.columns if c != "missing"]
-    return materialize(plan.join(taken, F.col("source").eqNullSafe(F.col("_source")), "left").select(*kept, left))
+    return stored(plan.join(taken, F.col("source").eqNullSafe(F.col("_source")), "left").select(*kept, left))
 
 
 def with_copies(sized: DataFrame, plan: DataFrame, seed: int = SEED) -> DataFrame:
@@ -164,7 +164,7 @@ def mix_report(docs: DataFrame) -> DataFrame:
     A source's taken words end below its target by less than its smallest documents left out. Null
     texts have no words; the null source is a source of its own. Rows that share a `doc_id` within a
     source and have the same length class are taken or left together."""
-    sized = materialize(documents(docs, "doc_id", "source", "text").select(
+    sized = stored(documents(docs, "doc_id", "source", "text").select(
         "doc_id", "source", n_words(F.col("text")).alias("size")))
     return with_copies(sized, mixing_plan(sized)).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
@@ -174,7 +174,7 @@ def mix(docs: DataFrame) -> DataFrame:
     """The mixed corpus: all columns of `docs`, each document as often as the mix takes it."""
     sized = documents(docs, "doc_id", "source", "text").select(
         "doc_id", "source", n_words(F.col("text")).alias("size"))
-    plan = mixing_plan(materialize(sized))
+    plan = mixing_plan(stored(sized))
     whole = docs.select(F.struct("*").alias("row"), F.col("doc_id"), F.col("source"),
                         n_words(F.col("text")).alias("size"))
     return with_copies(whole, plan).where("copies > 0").select(

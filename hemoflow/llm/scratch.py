@@ -36,3 +36,11 @@ class Scratch:
             self._made.remove(path)
             target = jvm.org.apache.hadoop.fs.Path(path)
             target.getFileSystem(conf).delete(target, True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write `df` to the shared folder and return a scan of it, which ends the lineage.
+
+    A checkpoint would do that too, but keeps the estimated size of its plan. Over many rounds of joins
+    the estimates multiply beyond all bounds, while a written table has its true size."""
+    return Scratch(df.sparkSession, "step").keep(df, "rows")

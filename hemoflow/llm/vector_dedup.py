@@ -24,9 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemoflow.llm.components import components
-from hemoflow.llm.scratch import Scratch
+from hemoflow.llm.scratch import Scratch, stored
 from hemoflow.llm.vectors import matrix, unit, usable, usable_vectors
-from hemoflow.session import materialize
 
 BLOCK = 1024
 # Leading principal directions used for the grid and the boxes.
@@ -189,8 +188,8 @@ def deduplicate(table: DataFrame, cosine: float = 0.9) -> DataFrame:
     blocks = cut.join(F.broadcast(counts.select("part", before.alias("first"))), "part").withColumn(
         "block", F.col("first") + F.col("place"))
     boxes = blocks.select("block", *[c for c in cut.columns if c[:3] in ("lo_", "hi_")])
-    pairs = materialize(close_blocks(boxes, cut.count(), distance))
-    found = materialize(block_links(pairs, blocks, width, cosine))
+    pairs = stored(close_blocks(boxes, cut.count(), distance))
+    found = stored(block_links(pairs, blocks, width, cosine))
     groups = components(found.select(F.col("uid").alias("a"), F.col("low").alias("b")))
     linked = found.groupBy("uid").agg(F.sum("links").alias("links"))
     classes = points.select("key_a", "key_b", "uid", "weight").join(linked, "uid", "left").join(
