@@ -31,19 +31,20 @@ from pyspark.sql import functions as F
 from hemoflow.llm import words
 from hemoflow.llm.columns import documents
 from hemoflow.llm.components import components
-from hemoflow.llm.scratch import Scratch
-from hemoflow.session import materialize
+from hemoflow.llm.scratch import Scratch, stored
 
 # Signatures that one task matches at a time.
 BUCKET_SIGNATURES = 1 << 20
 # Regions up to this many documents are searched within one task.
 REGION_DOCUMENTS = 2048
+# Bits of the table that tells which sets a list of pairs may need. Its size, and so that of its
+# broadcast, stays the same for any number of pairs; more of them only let more sets through.
+NEEDED_BITS = 1 << 24
 
 _SETS = pa.schema([
     ("uid", pa.int64()), ("doc_id", pa.int64()), ("n", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()),
-    ("n_signatures", pa.int64()), ("signatures", pa.binary()), ("sketch", pa.binary()), ("hashes", pa.binary())])
-_SETS_SQL = ("uid bigint, doc_id bigint, n bigint, set_a bigint, set_b bigint, n_signatures bigint, "
-             "signatures binary, sketch binary, hashes binary")
+    ("sketch", pa.binary()), ("hashes", pa.binary())])
+_SETS_SQL = "uid bigint, doc_id bigint, n bigint, set_a bigint, set_b bigint, sketch binary, hashes binary"
 
 
 def _short(values: np.ndarray) -> bytes:
@@ -120,10 +121,9 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
                     a, b = words.mix(digest).view(np.int64).tolist()
                     if len(h) and (a, b) not in seen:
                         seen.add((a, b))
-                        own = signatures(h)
-                        rows.append((uid, doc_id, len(h), a, b, len(own), _short(own), sketch(h), _short(h)))
+                        rows.append((uid, doc_id, len(h), a, b, sketch(h), _short(h)))
                     else:
-                        rows.append((uid, doc_id, len(h), a, b, 0, None, None, None))
+                        rows.append((uid, doc_id, len(h), a, b, None, None))
                     uid += 1
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _SETS)], schema=_SETS)
 
@@ -135,15 +135,15 @@ def shared_signatures(sets: DataFrame) -> DataFrame:
 
     Most signatures occur once. They travel in sorted blocks, and each task keeps the distinct ones
     it has met, so a signature with very many documents takes no more memory than any other."""
-    total = sets.agg(F.sum("n_signatures")).first()[0] or 0
-    buckets = max(1, -(-total // BUCKET_SIGNATURES))
+    total = sets.where("hashes IS NOT NULL").agg(F.sum(F.col("n") / 3 + 1)).first()[0] or 0
+    buckets = 1 + int(total) // BUCKET_SIGNATURES
     block = pa.schema([("bucket", pa.int64()), ("signatures", pa.binary()), ("uids", pa.binary())])
     pair = pa.schema([("signature", pa.int64()), ("uid", pa.int64())])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.array([(i << 64) // buckets for i in range(1, buckets)], dtype=np.uint64)
         for batch in batches:
-            lists = [_long(s) for s in batch.column("signatures").to_pylist()]
+            lists = [signatures(_long(h)) for h in batch.column("hashes").to_pylist()]
             values = np.concatenate(lists)
             uids = np.repeat(batch.column("uid").to_numpy(), [len(x) for x in lists])
             order = np.argsort(values)
@@ -184,7 +184,7 @@ def shared_signatures(sets: DataFrame) -> DataFrame:
         if held:
             yield matched(held)
 
-    dealt = sets.where("n_signatures > 0").select("uid", "signatures").mapInArrow(
+    dealt = sets.where("hashes IS NOT NULL").select("uid", "hashes").mapInArrow(
         deal, "bucket bigint, signatures binary, uids binary")
     return dealt.repartition("bucket").mapInArrow(match, "signature bigint, uid bigint")
 
@@ -204,6 +204,16 @@ def _may_link(a: Column, b: Column) -> Column:
     return 100 * F.least(a, b) >= 80 * F.greatest(a, b)
 
 
+def needed_sets(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The sets that occur in the pairs (a, b) and, by chance, few others, so that the rest isn't shuffled."""
+    slot = F.pmod(F.xxhash64("uid"), F.lit(NEEDED_BITS))
+    word, bit = F.shiftright(slot, 6).alias("word"), F.pmod(slot, F.lit(64)).cast("int").alias("bit")
+    table = pairs.select(F.explode(F.array("a", "b")).alias("uid")).select(word, bit).groupBy("word").agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit"))).alias("bits"))
+    return sets.where("hashes IS NOT NULL").select("*", word, bit).join(F.broadcast(table), "word").where(
+        F.getbit("bits", F.col("bit")) == 1).select(*sets.columns)
+
+
 def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Of distinct pairs (a, b), those that link, by sketch first and then exactly."""
     names = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -224,7 +234,8 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         return 100 * common >= 80 * (n_a + n_b - common)
 
     for column, test in (("sketch", by_sketch), ("hashes", exactly)):
-        side = sets.where("n_signatures > 0")
+        pairs = stored(pairs)
+        side = needed_sets(sets, pairs)
         for name in ("a", "b"):
             pairs = pairs.join(side.select(F.col("uid").alias(name), F.col("n").alias(f"n_{name}"),
                                            F.col(column).alias(f"x_{name}")), name)
@@ -287,7 +298,7 @@ def split_regions(members: DataFrame, sets: DataFrame, salt: int) -> DataFrame:
                 own = words.mix(signatures(_long(hashes), salt) ^ np.uint64(region % (1 << 64))).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(np.full(len(own), uid))], schema=pair)
 
-    return members.join(sets.where("n_signatures > 0").select("uid", "hashes"), "uid").select(
+    return members.join(sets.where("hashes IS NOT NULL").select("uid", "hashes"), "uid").select(
         "region", "uid", "hashes").mapInArrow(split, "region bigint, uid bigint")
 
 
@@ -305,26 +316,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     copies = sets.where("n > 0").select("uid", "set_a", "set_b").join(first, ["set_a", "set_b"]).where(
         "uid <> member").select("uid", "member")
     shared = scratch.keep(shared_signatures(sets), "shared")
-    regions = materialize(distinct_regions(shared.join(copies, "uid", "left").select(
+    regions = stored(distinct_regions(shared.join(copies, "uid", "left").select(
         F.col("signature").alias("region"), F.coalesce("member", "uid").alias("uid"))))
     links = None
     salt = 0
-    while not regions.isEmpty():
+    while regions is not None and not regions.isEmpty():
         to_pivot = regions.where("uid <> pivot").select(F.col("pivot").alias("a"), F.col("uid").alias("b")).distinct()
-        found = materialize(linked_pairs(to_pivot, sets))
+        found = stored(linked_pairs(to_pivot, sets))
         links = found if links is None else links.unionByName(found)
         groups = components(links)
         labelled = regions.where("size > 2").join(groups.withColumnRenamed("node", "uid"), "uid", "left").select(
             "region", "uid", "size", "pivot", F.coalesce("component", "uid").alias("label"))
         still_open = labelled.groupBy("region").agg(F.min("label").alias("low"), F.max("label").alias("high")).where(
             "low <> high").select("region")
-        labelled = materialize(labelled.where("uid <> pivot").join(still_open, "region"))
-        sketches = sets.where("n_signatures > 0").select("uid", "n", "sketch")
+        labelled = stored(labelled.where("uid <> pivot").join(still_open, "region"))
+        sketches = sets.where("hashes IS NOT NULL").select("uid", "n", "sketch")
         pairs = unconnected_pairs(labelled.where(F.col("size") <= REGION_DOCUMENTS).join(sketches, "uid"))
-        links = materialize(links.unionByName(linked_pairs(pairs, sets)))
+        links = stored(links.unionByName(linked_pairs(pairs, sets)))
         salt += 1
         large = labelled.where(F.col("size") > REGION_DOCUMENTS)
-        regions = materialize(distinct_regions(split_regions(large, sets, salt)))
+        regions = None if large.isEmpty() else stored(distinct_regions(split_regions(large, sets, salt)))
     rows = sets.select("uid", "doc_id", F.col("n").alias("n_shingles"), "set_a", "set_b").join(
         first, ["set_a", "set_b"], "left").withColumn("member", F.coalesce("member", "uid"))
     if links is not None:
