@@ -13,14 +13,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DIGITS = r"^[0-9]+$"
+# Ends in \z, as $ would also match before a final line feed.
+DIGITS = r"^[0-9]+\z"
 INT_MAX = 2_147_483_647
-DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_body(body: Column) -> Column:
-    """VARIANT of the body text, null when the text is not valid JSON."""
-    return F.try_parse_json(body)
+    """VARIANT of the body text, null when the text is not one valid JSON value.
+
+    The parser ignores what follows the first value. So the text is read as the only element of an
+    array and as the value of a key: no text but a single value fits both."""
+    element = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    return F.when(element.isNotNull(), F.variant_get(named, "$.body", "variant"))
 
 
 def is_object(v: Column) -> Column:
@@ -58,9 +64,9 @@ def with_fields(df: DataFrame, names: list[str] | tuple[str, ...], v: str = "v")
     for n in names:
         exprs += [
             f"CASE WHEN _t_{n} = 'BIGINT' THEN variant_get(_f_{n}, '$', 'bigint') "
-            f"WHEN _s_{n} RLIKE '{DIGITS}' THEN try_cast(_s_{n} AS BIGINT) END AS _i_{n}",
+            f"WHEN _s_{n} RLIKE r'{DIGITS}' THEN try_cast(_s_{n} AS BIGINT) END AS _i_{n}",
             f"CASE WHEN _t_{n} = 'BOOLEAN' THEN variant_get(_f_{n}, '$', 'boolean') END AS _b_{n}",
-            f"CASE WHEN _s_{n} RLIKE '{DATE_FORM}' THEN try_to_date(_s_{n}, 'yyyy-MM-dd') END AS _d_{n}",
+            f"CASE WHEN _s_{n} RLIKE r'{DATE_FORM}' THEN try_to_date(_s_{n}, 'yyyy-MM-dd') END AS _d_{n}",
             f"coalesce(_t_{n} = 'VOID', false) AS _n_{n}",
         ]
     return df.selectExpr("*", *exprs)

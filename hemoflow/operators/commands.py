@@ -206,7 +206,7 @@ def request_creations(calls: DataFrame, t: Tables, ids: bool = True) -> DataFram
         "_obj",
         B.bad_fields(feed.CREATE_REQUEST).alias("_bad"),
         B.id_of("blood_group_id").alias("blood_group_id"),
-        B.id_of("units_needed").cast("int").alias("units_needed"),
+        B.id_of("units_needed").try_cast("int").alias("units_needed"),
         F.coalesce(B.text("urgency", empty_as_null=True), F.lit("medium")).alias("urgency"),
         B.date_of("needed_by").alias("needed_by"),
     )
@@ -478,7 +478,7 @@ def donation_records(calls: DataFrame, t: Tables, ids: bool = True) -> DataFrame
         B.bad_fields(feed.RECORD_DONATION).alias("_bad"),
         B.id_of("donor_id").alias("donor_id"),
         B.id_of("request_id").alias("request_id"),
-        B.id_of("units_donated").cast("int").alias("units_donated"),
+        B.id_of("units_donated").try_cast("int").alias("units_donated"),
         F.coalesce(B.date_of("donation_date"), F.to_date("received_at")).alias("donation_date"),
     )
     c = _actor_ok(c, "hospital", t.hospitals, "hospital_id")

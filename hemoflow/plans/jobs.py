@@ -1,8 +1,9 @@
 """One job per query: (spark, tables_dir) -> DataFrame.
 
 Each job reads the stored tables (and the raw call feed where it needs it)
-under `tables_dir` with their declared schemas and returns the lazy result;
-nothing is collected to the driver.
+under `tables_dir` with their declared schemas and returns the result as a
+DataFrame. Building some of them runs small jobs first: the highest stored
+ids, the size of the lookups, the feed staged by route, or a stream.
 """
 
 from __future__ import annotations
@@ -26,16 +27,17 @@ def _t(spark: SparkSession, tables_dir: str) -> Tables:
     return load_tables(spark, tables_dir)
 
 
-def _calls(t: Tables) -> DataFrame:
-    """Deduplicated feed calls with the parsed body and route template."""
-    return feed.calls_with_body(t.api_calls)
+def _calls(t: Tables, *routes: str) -> DataFrame:
+    """Deduplicated feed calls of the routes, with the parsed body and route template."""
+    return feed.calls_with_body(t.api_calls, routes)
 
 
-def _staged_calls(t: Tables) -> DataFrame:
+def _staged_calls(t: Tables, *routes: str) -> DataFrame:
     """The same calls, deduplicated once and written by route, for jobs spanning several routes."""
     from hemoflow.session import work_folder
 
-    return feed.stage_calls(t.spark, t.api_calls, work_folder(t.spark, "calls-by-route"))
+    return feed.stage_calls(t.spark, t.api_calls, work_folder(t.spark, "calls-by-route"),
+                            routes or feed.WRITE_ROUTES)
 
 
 # ----------------------------------------------------------------- matching
@@ -79,7 +81,7 @@ def compatibility_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def serve_eligible_donor_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return M.serve_eligible_donor_calls(_calls(t), t)
+    return M.serve_eligible_donor_calls(_calls(t, feed.ELIGIBLE_DONORS), t)
 
 
 # ----------------------------------------------------------------- reports
@@ -223,12 +225,12 @@ def check_unique_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_call_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return V.check_call_references(_staged_calls(t), t)
+    return V.check_call_references(_staged_calls(t, *feed.WRITE_ROUTES, feed.ELIGIBLE_DONORS), t)
 
 
 def check_ownership(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return V.check_ownership(_calls(t), t)
+    return V.check_ownership(_calls(t, feed.CREATE_MATCH, feed.RECORD_DONATION, feed.ELIGIBLE_DONORS, feed.LIST_MATCHES), t)
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,7 +240,7 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookup_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return V.lookup_accounts(_calls(t), t)
+    return V.lookup_accounts(_calls(t, feed.LOGIN), t)
 
 
 # ----------------------------------------------------------------- feed: state changes
@@ -246,17 +248,17 @@ def lookup_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def register_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return C.donor_signups(_calls(t), t).select("seq", "accepted", "reason", "email", "donor_id")
+    return C.donor_signups(_calls(t, feed.SIGNUP_DONOR), t).select("seq", "accepted", "reason", "email", "donor_id")
 
 
 def register_hospitals(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return C.hospital_signups(_calls(t), t).select("seq", "accepted", "reason", "email", "hospital_id")
+    return C.hospital_signups(_calls(t, feed.SIGNUP_HOSPITAL), t).select("seq", "accepted", "reason", "email", "hospital_id")
 
 
 def create_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return C.request_creations(_calls(t), t).select(
+    return C.request_creations(_calls(t, feed.CREATE_REQUEST), t).select(
         "seq", "accepted", "reason", "request_id", "hospital_id", "blood_group_id", "units_needed",
         "urgency", "needed_by",
     )
@@ -264,31 +266,31 @@ def create_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def patch_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return C.patched_donor_state(C.donor_patches(_calls(t), t), t.donors)
+    return C.patched_donor_state(C.donor_patches(_calls(t, feed.PATCH_DONOR), t), t.donors)
 
 
 def create_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return C.match_creations(_calls(t), t).select(
+    return C.match_creations(_calls(t, feed.CREATE_MATCH), t).select(
         "seq", "accepted", "created", "reason", "request_id", "donor_id", "match_id"
     )
 
 
 def respond_to_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return C.match_responses(_calls(t), t).select("seq", "match_id", "accepted", "match_status", "reason")
+    return C.match_responses(_calls(t, feed.RESPOND_MATCH), t).select("seq", "match_id", "accepted", "match_status", "reason")
 
 
 def record_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return C.donation_records(_calls(t), t).select(
+    return C.donation_records(_calls(t, feed.RECORD_DONATION), t).select(
         "seq", "accepted", "reason", "donation_id", "donor_id", "request_id", "units_donated",
         "donation_date",
     )
 
 
 def _new_donations(t: Tables) -> DataFrame:
-    return C.new_donation_rows(C.donation_records(_calls(t), t))
+    return C.new_donation_rows(C.donation_records(_calls(t, feed.RECORD_DONATION), t))
 
 
 def apply_last_donation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -331,7 +333,7 @@ def availability_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_donor_patches(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return S.patch_audit(C.donor_patches(_calls(t), t), t.donors)
+    return S.patch_audit(C.donor_patches(_calls(t, feed.PATCH_DONOR), t), t.donors)
 
 
 # ----------------------------------------------------------------- streaming (run to completion)

@@ -53,9 +53,9 @@ def _rejected(decisions: DataFrame) -> DataFrame:
     return decisions.where(~F.col("accepted")).select("seq", "reason")
 
 
-def _setup(spark: SparkSession, tables_dir: str) -> tuple[Tables, DataFrame]:
+def _setup(spark: SparkSession, tables_dir: str, *routes: str) -> tuple[Tables, DataFrame]:
     t = load_tables(spark, tables_dir)
-    return t, feed.calls_with_body(t.api_calls)
+    return t, feed.calls_with_body(t.api_calls, routes or feed.WRITE_ROUTES)
 
 
 def write_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
@@ -71,7 +71,7 @@ def write_field_quarantine(spark: SparkSession, tables_dir: str, out_dir: str) -
 
 
 def write_register_donors(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    t, calls = _setup(spark, tables_dir)
+    t, calls = _setup(spark, tables_dir, feed.SIGNUP_DONOR)
     d = materialize(C.donor_signups(calls, t))
     new = C.new_donor_rows(d)
     with_seq = d.where("accepted").select("seq", "donor_id")
@@ -84,7 +84,7 @@ def write_register_donors(spark: SparkSession, tables_dir: str, out_dir: str) ->
 
 
 def write_register_hospitals(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    t, calls = _setup(spark, tables_dir)
+    t, calls = _setup(spark, tables_dir, feed.SIGNUP_HOSPITAL)
     d = materialize(C.hospital_signups(calls, t))
     new = C.new_hospital_rows(d)
     with_seq = d.where("accepted").select("seq", "hospital_id")
@@ -97,7 +97,7 @@ def write_register_hospitals(spark: SparkSession, tables_dir: str, out_dir: str)
 
 
 def write_create_requests(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    t, calls = _setup(spark, tables_dir)
+    t, calls = _setup(spark, tables_dir, feed.CREATE_REQUEST)
     d = materialize(C.request_creations(calls, t))
     new = C.new_request_rows(d).join(d.select("seq", "request_id"), "request_id")
     notices = L.emergency_notifications(new, t.blood_groups).join(new.select("seq", "request_id"), "request_id")
@@ -110,7 +110,7 @@ def write_create_requests(spark: SparkSession, tables_dir: str, out_dir: str) ->
 
 
 def write_patch_donors(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    t, calls = _setup(spark, tables_dir)
+    t, calls = _setup(spark, tables_dir, feed.PATCH_DONOR)
     d = materialize(C.donor_patches(calls, t))
     _save({
         "donors": S.patched_donors_table(d, t.donors),
@@ -121,7 +121,7 @@ def write_patch_donors(spark: SparkSession, tables_dir: str, out_dir: str) -> No
 
 
 def write_create_matches(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    t, calls = _setup(spark, tables_dir)
+    t, calls = _setup(spark, tables_dir, feed.CREATE_MATCH)
     d = materialize(C.match_creations(calls, t))
     new = C.new_match_rows(d).join(d.where("created").select("seq", "match_id"), "match_id")
     notices = L.match_notifications(new).join(new.select("seq", "match_id"), "match_id")
@@ -136,7 +136,7 @@ def write_create_matches(spark: SparkSession, tables_dir: str, out_dir: str) ->
 def write_respond_to_matches(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     from hemoflow.functions import images as I
 
-    t, calls = _setup(spark, tables_dir)
+    t, calls = _setup(spark, tables_dir, feed.RESPOND_MATCH)
     d = materialize(C.match_responses(calls, t))
     acc = d.where("accepted").select("seq", "match_id", F.col("match_status").alias("_new"), "received_at")
     m = t.request_matches
@@ -151,7 +151,7 @@ def write_respond_to_matches(spark: SparkSession, tables_dir: str, out_dir: str)
 
 
 def write_record_donations(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    t, calls = _setup(spark, tables_dir)
+    t, calls = _setup(spark, tables_dir, feed.RECORD_DONATION)
     d = materialize(C.donation_records(calls, t))
     new = C.new_donation_rows(d)
     notices = L.donation_notifications(new).join(new.select("seq", "donation_id"), "donation_id")

@@ -77,6 +77,16 @@ def endpoint_of(method: Column, path: Column, route: Column) -> Column:
     )
 
 
+def on_routes(raw: DataFrame, routes: tuple[str, ...]) -> DataFrame:
+    """The raw calls of some routes. Method and start of the path are plain comparisons, which reach the scan."""
+    near = F.lit(False)
+    for route in routes:
+        method, path = route.split(" ")
+        near |= (F.col("method") == method) & F.col("path").startswith(path.split("{")[0])
+    route = route_of(F.col("method"), F.col("path"))
+    return raw.where(near).where(endpoint_of(F.col("method"), F.col("path"), route).isin(*routes))
+
+
 def split_calls(raw: DataFrame) -> DataFrame:
     """Row-local split of raw feed rows into the typed call columns (no dedupe)."""
     v = B.parse_body(F.col("body"))
@@ -103,8 +113,13 @@ def ingest_api_calls(raw: DataFrame) -> DataFrame:
     return split_calls(raw.dropDuplicates(["seq"])).select(*CALL_COLUMNS)
 
 
-def calls_with_body(calls_or_raw: DataFrame) -> DataFrame:
-    """Deduplicated calls with the parsed body (`v`) and the route template (`endpoint`)."""
+def calls_with_body(calls_or_raw: DataFrame, routes: tuple[str, ...] = ()) -> DataFrame:
+    """Deduplicated calls with the parsed body (`v`) and the route template (`endpoint`).
+
+    With `routes`, only their calls are shuffled to drop the copies: copies are identical, so all or
+    none of them pass."""
+    if routes:
+        calls_or_raw = on_routes(calls_or_raw, routes)
     cols = calls_or_raw.columns
     calls = calls_or_raw if "route" in cols else split_calls(calls_or_raw.dropDuplicates(["seq"]))
     if "path" not in calls.columns:
@@ -114,16 +129,18 @@ def calls_with_body(calls_or_raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_calls(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame:
-    """Deduplicate and split the feed once, written under `folder` partitioned by route template.
+def stage_calls(spark: SparkSession, raw: DataFrame, folder: str,
+                routes: tuple[str, ...] = WRITE_ROUTES) -> DataFrame:
+    """Deduplicate and split the calls of `routes` once, written under `folder` partitioned by route template.
 
     Jobs that look at several routes read this table instead of the raw
-    feed: the feed is shuffled once, and each route's branch reads only its
-    own partition (the route filter prunes partitions at the scan)."""
-    calls = split_calls(raw.dropDuplicates(["seq"]))
+    feed: its calls are shuffled once, and each route's branch reads only its
+    own partition (the route filter prunes partitions at the scan). Calls to
+    other paths are left out, so there are at most as many partitions as routes."""
+    calls = split_calls(on_routes(raw, routes).dropDuplicates(["seq"]))
     calls = calls.withColumn("endpoint", endpoint_of(F.col("method"), F.col("path"), F.col("route")))
     calls.write.partitionBy("endpoint").parquet(folder)
-    staged = spark.read.parquet(folder)
+    staged = spark.read.schema(calls.schema).parquet(folder)
     return staged.withColumn("v", B.parse_body(F.col("body")))
 
 
