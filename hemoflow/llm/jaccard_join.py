@@ -34,7 +34,9 @@ from hemoflow.llm.components import components
 from hemoflow.llm.scratch import Scratch, stored
 
 # Signatures that one task matches at a time.
-BUCKET_SIGNATURES = 1 << 20
+BUCKET_SIGNATURES = 1 << 19
+# Documents whose signatures are dealt out together.
+DEALT_DOCUMENTS = 2048
 # Regions up to this many documents are searched within one task.
 REGION_DOCUMENTS = 2048
 # Bits of the table that tells which sets a list of pairs may need. Its size, and so that of its
@@ -142,7 +144,7 @@ def shared_signatures(sets: DataFrame) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.array([(i << 64) // buckets for i in range(1, buckets)], dtype=np.uint64)
-        for batch in batches:
+        for batch in (b.slice(at, DEALT_DOCUMENTS) for b in batches for at in range(0, b.num_rows, DEALT_DOCUMENTS)):
             lists = [signatures(_long(h)) for h in batch.column("hashes").to_pylist()]
             values = np.concatenate(lists)
             uids = np.repeat(batch.column("uid").to_numpy(), [len(x) for x in lists])

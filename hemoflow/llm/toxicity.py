@@ -103,7 +103,7 @@ class Grammar:
 class Reader:
     """Scores texts, remembering the symbol and the clause end of each word met."""
 
-    REMEMBERED_WORDS = 500_000
+    REMEMBERED_WORDS = 130_000
 
     def __init__(self, grammar: Grammar):
         self.grammar = grammar
