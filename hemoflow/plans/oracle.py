@@ -23,10 +23,6 @@ def reference_sql() -> dict[str, str]:
         "supply_demand_by_city_group": matching.SUPPLY_DEMAND_BY_CITY_GROUP_SQL,
         "donor_next_eligible": matching.DONOR_NEXT_ELIGIBLE_SQL,
         "invalid_stored_matches": matching.INVALID_STORED_MATCHES_SQL,
-        "pending_emergency_requests": reports.PENDING_EMERGENCY_REQUESTS_SQL,
-        "donation_history": reports.DONATION_HISTORY_SQL,
-        "request_fulfillment": reports.REQUEST_FULFILLMENT_SQL,
-        "hospital_summary": reports.HOSPITAL_SUMMARY_SQL,
         "hospital_dashboard": reports.HOSPITAL_DASHBOARD_SQL,
         "donor_dashboard": reports.DONOR_DASHBOARD_SQL,
         "hospital_requests": reports.HOSPITAL_REQUESTS_SQL,

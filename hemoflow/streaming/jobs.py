@@ -11,10 +11,9 @@ across stops and restarts:
   latest batch per key, so a replay cannot double-count.
 
 Redelivered calls (same `seq`) are dropped by streaming deduplication on
-`seq`, watermarked on arrival time with an allowance (`LATENESS`) well above
-the feed's promised lateness, so no call is dropped for being late and the
-deduplication state stays bounded by the allowance rather than growing
-with the whole feed.
+`seq`. There is no watermark, so no call is dropped for being late; the
+state grows with the calls of the routes a job reads and belongs on disk
+(the RocksDB state store).
 """
 
 from __future__ import annotations
@@ -41,24 +40,13 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source)
 
 
-# How late a call may arrive relative to the latest one seen (the feed's calls
-# arrive up to 3 days after neighbours with higher seq). Deduplication keeps a
-# call's seq only this long past the latest arrival time, which bounds its state.
-LATENESS = "7 days"
-
-
-def _dedupe(calls: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Drop redelivered calls (same seq) with state kept for `lateness` only.
-
-    The watermark runs on the arrival time (as a zoned timestamp, which
-    watermarks need); a call within `lateness` of the latest arrival is never
-    dropped, and its copies within that span are."""
-    stamped = calls.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-    return stamped.withWatermark("_arrival", lateness).dropDuplicatesWithinWatermark(["seq"]).drop("_arrival")
+def _dedupe(calls: DataFrame) -> DataFrame:
+    """Drop redelivered calls (same seq), however late: the state keeps every seq seen."""
+    return calls.dropDuplicates(["seq"])
 
 
 def _calls(stream: DataFrame, dedupe: bool = True) -> DataFrame:
-    calls = feed.split_calls(stream)
+    calls = feed.split_calls(feed.on_routes(stream, feed.WRITE_ROUTES))
     if dedupe:
         calls = _dedupe(calls)
     return feed.calls_with_body(calls)
