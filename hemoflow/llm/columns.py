@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,3 +14,9 @@ def documents(docs: DataFrame, *names: str) -> DataFrame:
     so that their names cannot clash with those an operator adds."""
     kinds = {"doc_id": "bigint", "text": "string", "source": "string"}
     return docs.select(*[F.col(f"`{n}`").cast(kinds[n]).alias(n) for n in names])
+
+
+def one_by_one(column: pa.Array) -> Iterator:
+    """A column's values as Python objects, made as they are asked for: a batch of long texts
+    is never held twice."""
+    return (value.as_py() for value in column)

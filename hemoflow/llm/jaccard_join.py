@@ -29,12 +29,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemoflow.llm import words
-from hemoflow.llm.columns import documents
+from hemoflow.llm.columns import documents, one_by_one
 from hemoflow.llm.components import components
 from hemoflow.llm.scratch import Scratch, stored
 
-# Signatures that one task matches at a time.
-BUCKET_SIGNATURES = 1 << 19
+# Signatures that one task matches at a time, about.
+BUCKET_SIGNATURES = 1 << 18
 # Documents whose signatures are dealt out together.
 DEALT_DOCUMENTS = 2048
 # Regions up to this many documents are searched within one task.
@@ -135,8 +135,9 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 def shared_signatures(sets: DataFrame) -> DataFrame:
     """(signature, uid) for the signatures that more than one document has.
 
-    Most signatures occur once. They travel in sorted blocks, and each task keeps the distinct ones
-    it has met, so a signature with very many documents takes no more memory than any other."""
+    Most signatures occur once. They travel in sorted blocks, bucket by bucket, and a task keeps the
+    distinct ones of its present bucket, so neither a signature with very many documents nor a task
+    with many buckets takes more memory than any other."""
     total = sets.where("hashes IS NOT NULL").agg(F.sum(F.col("n") / 3 + 1)).first()[0] or 0
     buckets = 1 + int(total) // BUCKET_SIGNATURES
     block = pa.schema([("bucket", pa.int64()), ("signatures", pa.binary()), ("uids", pa.binary())])
@@ -155,11 +156,10 @@ def shared_signatures(sets: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), block)], schema=block)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.empty(0, np.uint64)
-        owner = np.empty(0, np.int64)
-        told = np.empty(0, bool)
+        nothing = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, bool)
+        known, owner, told = nothing
 
-        def matched(held: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
+        def matched(held: list[list[bytes]]) -> pa.RecordBatch:
             nonlocal known, owner, told
             value = np.frombuffer(b"".join(s for s, _ in held), np.uint64)
             uid = np.frombuffer(b"".join(u for _, u in held), np.int64)
@@ -175,20 +175,22 @@ def shared_signatures(sets: DataFrame) -> DataFrame:
             known, owner, told = both[first], who[first], said[first] | (run > 1)
             return pa.RecordBatch.from_arrays([pa.array(both[tell].view(np.int64)), pa.array(who[tell])], schema=pair)
 
-        held, size = [], 0
+        present, held, size = None, [], 0
         for batch in batches:
-            for row in zip(batch.column("signatures").to_pylist(), batch.column("uids").to_pylist()):
-                held.append(row)
-                size += len(row[0]) // 8
-                if size >= 2 * BUCKET_SIGNATURES:
+            for bucket, *row in zip(*[one_by_one(batch.column(c)) for c in ("bucket", "signatures", "uids")]):
+                if held and (bucket != present or size >= BUCKET_SIGNATURES):
                     yield matched(held)
                     held, size = [], 0
+                if bucket != present:
+                    present, (known, owner, told) = bucket, nothing
+                held.append(row)
+                size += len(row[0]) // 8
         if held:
             yield matched(held)
 
     dealt = sets.where("hashes IS NOT NULL").select("uid", "hashes").mapInArrow(
         deal, "bucket bigint, signatures binary, uids binary")
-    return dealt.repartition("bucket").mapInArrow(match, "signature bigint, uid bigint")
+    return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(match, "signature bigint, uid bigint")
 
 
 def distinct_regions(members: DataFrame) -> DataFrame:
@@ -223,7 +225,7 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     def chosen(test):
         def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                keep = [test(*row) for row in zip(*[batch.column(c).to_pylist() for c in ("n_a", "n_b", "x_a", "x_b")])]
+                keep = [test(*row) for row in zip(*[one_by_one(batch.column(c)) for c in ("n_a", "n_b", "x_a", "x_b")])]
                 yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_())).cast(names)
         return choose
 

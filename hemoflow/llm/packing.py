@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemoflow.llm.columns import documents
+from hemoflow.llm.columns import documents, one_by_one
 from hemoflow.llm.scratch import Scratch
 from hemoflow.llm.tokens import encoded, tokenizer_json
 
@@ -93,7 +93,7 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer_dir: str |
         for batch in batches:
             rows: list[tuple] = []
             size = 0
-            texts = batch.column("text").to_pylist()
+            texts = one_by_one(batch.column("text"))
             for doc_id, data in zip(batch.column("doc_id").to_pylist(), encoded(model.value, texts)):
                 data += end
                 n = len(data) // 4

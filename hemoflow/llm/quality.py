@@ -27,6 +27,8 @@ RIDGE = 0.3
 KERNEL_WIDTH = 4.0
 FOLDS = 4
 SEED = 5
+# Texts whose words a worker holds together.
+TEXTS_AT_A_TIME = 500
 
 _CLASSES = {
     "upper": range(65, 91), "lower": range(97, 123), "digit": range(48, 58), "other letter": range(128, 256),
@@ -147,6 +149,10 @@ def fit(docs: DataFrame, labels: DataFrame, train: Column) -> Callable[[Column],
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array(model.value([t or b"" for t in texts.cast(pa.binary()).to_pylist()]))
+            scores = np.empty(len(texts))
+            for at in range(0, len(texts), TEXTS_AT_A_TIME):
+                part = texts.slice(at, TEXTS_AT_A_TIME).cast(pa.binary()).to_pylist()
+                scores[at:at + len(part)] = model.value([t or b"" for t in part])
+            yield pa.array(scores)
 
     return score

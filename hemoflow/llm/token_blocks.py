@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hemoflow.llm.columns import documents
+from hemoflow.llm.columns import documents, one_by_one
 from hemoflow.llm.tokens import encoded, tokenizer_json
 
 BLOCK = 256
@@ -151,7 +151,7 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer_dir: str | None = N
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
         for batch in batches:
-            texts = batch.column("text").to_pylist()
+            texts = one_by_one(batch.column("text"))
             for doc_id, data in zip(batch.column("doc_id").to_pylist(), encoded(model.value, texts)):
                 held.append((doc_id, data + end))
                 size += len(data) // 4 + 1

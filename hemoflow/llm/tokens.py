@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 from string import punctuation
 
@@ -106,6 +106,6 @@ class TextEncoder:
         return (self.words.line_starts[first] if first else b"") + b"".join(map(self.words.__getitem__, rest))
 
 
-def encoded(model: str, texts: list[str | None]) -> Iterator[bytes]:
+def encoded(model: str, texts: Iterable[str | None]) -> Iterator[bytes]:
     """The ids of each text (null: none)."""
     return map(TextEncoder.of(model).encode, (t or "" for t in texts))

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemoflow.llm import words
+from hemoflow.llm.columns import one_by_one
 from hemoflow.llm.scratch import Scratch
 from hemoflow.llm.training import Isotonic, labelled_sample
 
@@ -212,7 +213,7 @@ def fit(docs: DataFrame, labels: DataFrame, train: Column) -> Callable[[Column],
         def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             reader = Reader(grammar)
             for texts in batches:
-                raw = np.array([reader.raw(t) if t else 0.0 for t in texts.to_pylist()], dtype=float)
+                raw = np.array([reader.raw(t or "") for t in one_by_one(texts)], dtype=float)
                 yield pa.array(curve(raw) if curve else raw)
         return score
 

@@ -6,12 +6,14 @@ feed and carriage return; the letters A-Z count as a-z.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 SHINGLE = 5
-# Texts are hashed together up to this many bytes, which keeps the working
-# arrays small; one longer text is hashed alone.
-CHUNK_BYTES = 1 << 20
+# Texts are hashed together up to this many bytes, and longer ones in parts. The
+# working arrays take some forty times as much.
+CHUNK_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -56,6 +58,15 @@ def _hash_chunk(texts: list[bytes]) -> list[np.ndarray]:
     return np.split(hashes, np.searchsorted(starts, ends_of_text[:-1]))
 
 
+def _parts(text: bytes) -> Iterator[bytes]:
+    """A text cut at blanks into parts of about `CHUNK_BYTES`."""
+    at = 0
+    while len(text) - at > CHUNK_BYTES and (end := text.find(b" ", at + CHUNK_BYTES)) >= 0:
+        yield text[at:end]
+        at = end
+    yield text[at:]
+
+
 def word_hashes(texts: list[bytes]) -> list[np.ndarray]:
     """The 64-bit hashes of each text's words, in order."""
     out: list[np.ndarray] = []
@@ -65,6 +76,9 @@ def word_hashes(texts: list[bytes]) -> list[np.ndarray]:
         if chunk and size + len(text) > CHUNK_BYTES:
             out += _hash_chunk(chunk)
             chunk, size = [], 0
+        if len(text) > CHUNK_BYTES:
+            out.append(np.concatenate([_hash_chunk([part])[0] for part in _parts(text)]))
+            continue
         chunk.append(text)
         size += len(text)
     return out + (_hash_chunk(chunk) if chunk else [])

@@ -7,16 +7,16 @@ import re
 
 import pytest
 
-from hemoflow.llm import jaccard_join
+from hemoflow.llm import jaccard_join, words
 
 COLUMNS = "doc_id bigint, text string, uid string, region int, n int"
 
 
 def shingles(text: str | None) -> set[tuple[str, ...]]:
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    if not words:
+    found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    if not found:
         return set()
-    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))}
+    return {tuple(found[i:i + 5]) for i in range(max(1, len(found) - 4))}
 
 
 def brute_force(rows: list[tuple]) -> list[tuple[int, int, int]]:
@@ -102,3 +102,12 @@ def test_repeated_ids_and_an_empty_table(spark):
     out = jaccard_join.near_duplicates(spark.createDataFrame(rows, COLUMNS)).collect()
     assert sorted(map(tuple, out), key=str) == sorted([(1, 3, 1), (1, 3, 0), (0, 3, 0), (None, 1, None)], key=str)
     assert found(spark, []) == []
+
+
+def test_a_long_text_is_hashed_in_parts_like_a_short_one(monkeypatch):
+    text = b"one  two\tthree\nfour FIVE " * 40 + b"x" * 300 + b" end"
+    whole = words.word_hashes([text, b"", b"two"])
+    monkeypatch.setattr(words, "CHUNK_BYTES", 64)
+    parts = words.word_hashes([text, b"", b"two"])
+    assert [len(w) for w in whole] == [202, 0, 1]
+    assert all((a == b).all() for a, b in zip(whole, parts))
