@@ -82,6 +82,33 @@ def matches_after_donations(matches: DataFrame, donations: DataFrame) -> DataFra
     return _replace_from(matches, complete_matches(donations, matches), "match_id", ["match_status"])
 
 
+def request_audit(donations: DataFrame, t: Tables) -> DataFrame:
+    """UPDATE audit rows of the stored requests that donations name: running units in seq order."""
+    rq = donations.where(F.col("request_id").isNotNull())
+    rq = scans.running_sum(rq.select("seq", "request_id", "units_donated", "created_at"), ["request_id"], ["seq"],
+                           {"_b": scans.seq_bucket(F.col("seq"))}, F.col("units_donated"), "_units_to_here")
+    req_rows = t.blood_requests.select(*[F.col(c).alias(f"r_{c}") for c in I.IMAGE_COLUMNS["blood_requests"]])
+    rq = rq.join(req_rows, F.col("request_id") == F.col("r_request_id"), "inner")
+    rcols = I.IMAGE_COLUMNS["blood_requests"]
+    before_units = F.col("r_units_fulfilled") + F.col("_units_to_here") - F.col("units_donated")
+    after_units = F.col("r_units_fulfilled") + F.col("_units_to_here")
+    first = F.col("_units_to_here") == F.col("units_donated")
+
+    def req_image(units: Column, status: Column) -> Column:
+        return F.struct(*[
+            (units.cast("int") if c == "units_fulfilled" else status if c == "status" else F.col(f"r_{c}")).alias(c)
+            for c in rcols
+        ])
+
+    before_status = F.when(first, F.col("r_status")).otherwise(fulfilled_status(before_units, F.col("r_units_needed")))
+    return rq.select(
+        "seq", F.lit(2).alias("step"),
+        *logs.update_audit(req_image(before_units, before_status),
+                           req_image(after_units, fulfilled_status(after_units, F.col("r_units_needed"))),
+                           "blood_requests", F.col("request_id"), F.col("created_at")),
+    )
+
+
 def donation_audit(donations: DataFrame, t: Tables) -> DataFrame:
     """Audit rows a batch of accepted donations writes, in call order.
 
@@ -113,31 +140,6 @@ def donation_audit(donations: DataFrame, t: Tables) -> DataFrame:
                            F.col("donor_id"), at),
     )
 
-    # Request updates: running units per request in seq order.
-    rq = d.where(F.col("request_id").isNotNull())
-    rq = scans.running_sum(rq.select("seq", "request_id", "units_donated", "created_at"), ["request_id"], ["seq"],
-                           {"_b": scans.seq_bucket(F.col("seq"))}, F.col("units_donated"), "_units_to_here")
-    req_rows = t.blood_requests.select(*[F.col(c).alias(f"r_{c}") for c in I.IMAGE_COLUMNS["blood_requests"]])
-    rq = rq.join(req_rows, F.col("request_id") == F.col("r_request_id"), "inner")
-    rcols = I.IMAGE_COLUMNS["blood_requests"]
-    before_units = F.col("r_units_fulfilled") + F.col("_units_to_here") - F.col("units_donated")
-    after_units = F.col("r_units_fulfilled") + F.col("_units_to_here")
-    first = F.col("_units_to_here") == F.col("units_donated")
-
-    def req_image(units: Column, status: Column) -> Column:
-        return F.struct(*[
-            (units.cast("int") if c == "units_fulfilled" else status if c == "status" else F.col(f"r_{c}")).alias(c)
-            for c in rcols
-        ])
-
-    before_status = F.when(first, F.col("r_status")).otherwise(fulfilled_status(before_units, F.col("r_units_needed")))
-    req_audit = rq.select(
-        "seq", F.lit(2).alias("step"),
-        *logs.update_audit(req_image(before_units, before_status),
-                           req_image(after_units, fulfilled_status(after_units, F.col("r_units_needed"))),
-                           "blood_requests", F.col("request_id"), at),
-    )
-
     # Match updates: the pair's stored match goes to completed; a second donation sees it completed.
     m = t.request_matches.select(*[F.col(c).alias(f"m_{c}") for c in I.IMAGE_COLUMNS["request_matches"]])
     mq = d.where(F.col("request_id").isNotNull()).join(
@@ -157,7 +159,7 @@ def donation_audit(donations: DataFrame, t: Tables) -> DataFrame:
     )
 
     insert = logs.insert_audit(d, "donations", keep=["seq"]).withColumn("step", F.lit(4))
-    return donor_audit.unionByName(req_audit).unionByName(match_audit).unionByName(insert)
+    return donor_audit.unionByName(request_audit(d, t)).unionByName(match_audit).unionByName(insert)
 
 
 # --------------------------------------------------------------------------- patches

@@ -379,8 +379,9 @@ def stream_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
     from hemoflow.streaming import jobs as SJ
 
     source, out, cp = _stream_run(spark, "stream_availability", tables_dir)
-    _await(SJ.stream_availability(spark, source, _t(spark, tables_dir), out, cp))
-    return SJ.read_availability(spark, out)
+    t = _t(spark, tables_dir)
+    _await(SJ.stream_availability(spark, source, t, out, cp))
+    return SJ.read_availability(spark, t, out)
 
 
 # ----------------------------------------------------------------- loads and exports
@@ -410,8 +411,9 @@ def stream_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     from hemoflow.streaming import audit as SA
 
     source, out, cp = _stream_run(spark, "stream_audit_log", tables_dir)
-    _await(SA.stream_audit_log(spark, source, _t(spark, tables_dir), out, cp))
-    return SA.read_audit_log(spark, out)
+    t = _t(spark, tables_dir)
+    _await(SA.stream_audit_log(spark, source, t, out, cp))
+    return SA.read_audit_log(spark, t, out)
 
 
 def stored_table_violations(spark: SparkSession, tables_dir: str) -> DataFrame:

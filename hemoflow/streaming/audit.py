@@ -1,212 +1,136 @@
-"""The audit trail as a continuous job: before and after images of every change the stream's accepted calls make.
-
-Seven streaming queries append to `out_dir/<kind>`, each with its own
-checkpoint:
-
-- inserts of new requests and donations (row-local, deduplicated by seq);
-- inserts of new donors, hospitals and matches, where only the first
-  accepted call per email or per (request, donor) pair creates a row (a
-  small state per email or pair);
-- updates of donors (profile patches and donations), requests (units and
-  status after each donation) and matches (answers while suggested,
-  completion by a donation of the pair), each from a state per record that
-  holds the record's current values and last applied seq.
-
-Each record's changes are applied in seq order as they arrive; the state
-functions emit plain before and after values, and the JSON images are
-built by Spark from those values and the stored row, with the same
-encoding as the batch audit rows.
+"""The audit trail as a continuous job: before and after images of every change the feed's accepted calls make.
+
+A change's images depend on every earlier change of the record, and calls
+may arrive in any order. So the streaming queries append the accepted calls,
+one folder per kind, each with its own checkpoint, and `read_audit_log`
+derives the audit rows from all that have arrived, with the operators of the
+batch jobs:
+
+- new rows: of the calls that name one email or one (request, donor) pair,
+  the lowest `seq` creates the row;
+- donors change by profile patches and donations, requests by donations,
+  matches by the first answer while suggested and by donations of the pair.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (BooleanType, DateType, IntegerType, LongType, StringType, StructField,
-                               StructType, TimestampNTZType)
+from pyspark.sql.types import LongType, StructField, StructType
 
 from hemoflow.functions import images as I
 from hemoflow.operators import commands as C
 from hemoflow.operators import logs as L
-from hemoflow.operators.state import fulfilled_status
+from hemoflow.operators import scans
+from hemoflow.operators.state import patch_audit, request_audit
 from hemoflow.sources.tables import Tables
-from hemoflow.streaming import grouped
-from hemoflow.streaming.jobs import _calls, _run, read_feed_stream
+from hemoflow.streaming import jobs
 
 AUDIT_COLUMNS = ["seq", "step", "table_name", "record_id", "action", "old_data", "new_data", "changed_at"]
-DONOR_FIELDS = C.PATCH_FIELDS
-_TYPES = {"location_id": LongType(), "phone": StringType(), "is_available": BooleanType(),
-          "last_donation_date": DateType()}
+ANSWERS = "seq bigint, match_id bigint, received_at timestamp_ntz, new_status string"
 
 
-def _with_step(df: DataFrame, step: int) -> DataFrame:
-    return df.withColumn("step", F.lit(step)).select(*AUDIT_COLUMNS)
+def _new_requests(calls: DataFrame, t: Tables) -> DataFrame:
+    base = C.max_id(t.blood_requests, "request_id")  # new ids are the highest stored one plus seq
+    return C.new_request_rows(C.request_creations(calls, t)).withColumn("seq", F.col("request_id") - base)
 
 
-def _first_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(*keys).applyInPandasWithState(
-        grouped.first_row_per_key(), rows.schema, StructType([StructField("first_seq", LongType())]),
-        "append", GroupStateTimeout.NoTimeout,
-    )
+def _new_donations(calls: DataFrame, t: Tables) -> DataFrame:
+    return C.new_donation_rows(C.donation_records(calls, t))
 
 
-def _request_inserts(calls: DataFrame, t: Tables) -> DataFrame:
-    d = C.request_creations(calls, t)
-    new = C.new_request_rows(d).join(d.select("seq", "request_id"), "request_id")
-    return _with_step(L.insert_audit(new, "blood_requests", keep=["seq"]), 1)
+def _new_donors(calls: DataFrame, t: Tables) -> DataFrame:
+    base = C.max_id(t.donors, "donor_id")
+    return C.donor_signup_checks(calls, t).where("_valid").withColumns({
+        "donor_id": F.lit(base) + F.col("seq"), "is_available": F.lit(True), "created_at": F.col("received_at")})
 
 
-def _donation_inserts(calls: DataFrame, t: Tables) -> DataFrame:
-    new = C.new_donation_rows(C.donation_records(calls, t))
-    return _with_step(L.insert_audit(new, "donations", keep=["seq"]), 4)
+def _new_hospitals(calls: DataFrame, t: Tables) -> DataFrame:
+    base = C.max_id(t.hospitals, "hospital_id")
+    return C.hospital_signup_checks(calls, t).where("_valid").withColumns({
+        "hospital_id": F.lit(base) + F.col("seq"), "created_at": F.col("received_at")})
 
 
-def _donor_inserts(calls: DataFrame, t: Tables) -> DataFrame:
-    c = C.donor_signup_checks(calls, t).where("_valid").select(
-        "seq", "received_at", "email", "full_name", "password_hash", "phone", "blood_group_id", "location_id",
-        "date_of_birth", "last_donation_date")
-    won = _first_per_key(c, ["email"])
-    base = C.max_id(t.donors, "donor_id")
-    rows = won.select("*", (F.lit(base) + F.col("seq")).alias("donor_id"), F.lit(True).alias("is_available"),
-                      F.col("received_at").alias("created_at"))
-    return _with_step(L.insert_audit(rows, "donors", keep=["seq"]), 1)
+def _new_matches(calls: DataFrame, t: Tables) -> DataFrame:
+    return jobs.match_calls(calls, t).withColumn("match_status", F.lit("suggested")).withColumnRenamed(
+        "created_at", "matched_at")
 
 
-def _hospital_inserts(calls: DataFrame, t: Tables) -> DataFrame:
-    c = C.hospital_signup_checks(calls, t).where("_valid").select(
-        "seq", "received_at", "email", "name", "password_hash", "contact_phone", "location_id")
-    won = _first_per_key(c, ["email"])
-    base = C.max_id(t.hospitals, "hospital_id")
-    rows = won.select("*", (F.lit(base) + F.col("seq")).alias("hospital_id"), F.col("received_at").alias("created_at"))
-    return _with_step(L.insert_audit(rows, "hospitals", keep=["seq"]), 1)
-
-
-def _match_inserts(calls: DataFrame, t: Tables) -> DataFrame:
-    a = C.match_acceptance(calls, t).where(F.col("accepted") & F.col("_stored_match_id").isNull()).select(
-        "request_id", "donor_id", "seq", "received_at")
-    won = _first_per_key(a, ["request_id", "donor_id"])
-    base = C.max_id(t.request_matches, "match_id")
-    rows = won.select("*", (F.lit(base) + F.col("seq")).alias("match_id"),
-                      F.lit("suggested").alias("match_status"), F.col("received_at").alias("matched_at"))
-    return _with_step(L.insert_audit(rows, "request_matches", keep=["seq"]), 1)
-
-
-def _donor_updates(calls: DataFrame, t: Tables) -> DataFrame:
-    p = C.donor_patches(calls, t).where("accepted").select(
-        "donor_id", "seq", "received_at", F.lit("patch").alias("kind"),
-        *[F.col(f"set_{f}") for f in DONOR_FIELDS], *DONOR_FIELDS)
-    d = C.donation_records(calls, t).where("accepted").select(
-        "donor_id", "seq", "received_at", F.lit("donation").alias("kind"),
-        *[F.lit(f == "last_donation_date").alias(f"set_{f}") for f in DONOR_FIELDS],
-        *[(F.col("donation_date") if f == "last_donation_date" else F.lit(None).cast(_TYPES[f])).alias(f)
-          for f in DONOR_FIELDS])
-    stored = t.donors.select("donor_id", *[F.col(f).alias(f"s_{f}") for f in DONOR_FIELDS])
-    rows = p.unionByName(d).join(stored, "donor_id", "inner")
-    out_schema = StructType(
-        [StructField("seq", LongType()), StructField("donor_id", LongType()),
-         StructField("received_at", TimestampNTZType()), StructField("kind", StringType())]
-        + [StructField(f"old_{f}", _TYPES[f]) for f in DONOR_FIELDS]
-        + [StructField(f"new_{f}", _TYPES[f]) for f in DONOR_FIELDS])
-    state = StructType([StructField("last_seq", LongType())] + [StructField(f, _TYPES[f]) for f in DONOR_FIELDS])
-    changes = rows.groupBy("donor_id").applyInPandasWithState(
-        grouped.donor_changes(DONOR_FIELDS), out_schema, state, "append", GroupStateTimeout.NoTimeout)
-    cols = I.IMAGE_COLUMNS["donors"]
-    static = t.donors.select(*[F.col(c).alias(f"d_{c}") for c in cols])
-    joined = changes.join(static, F.col("donor_id") == F.col("d_donor_id"), "inner")
-
-    def image(side: str) -> Column:
-        return F.struct(*[(F.col(f"{side}_{c}") if c in DONOR_FIELDS else F.col(f"d_{c}")).alias(c) for c in cols])
-
-    audit = joined.select("seq", F.lit(1).alias("step"),
-                          *L.update_audit(image("old"), image("new"), "donors", F.col("donor_id"),
-                                          F.col("received_at")))
-    return audit.select(*AUDIT_COLUMNS)
-
-
-def _request_updates(calls: DataFrame, t: Tables) -> DataFrame:
-    d = C.donation_records(calls, t).where(F.col("accepted") & F.col("request_id").isNotNull())
-    stored = t.blood_requests.select("request_id", F.col("units_fulfilled").alias("stored_units"))
-    rows = d.select("request_id", "seq", "received_at", "units_donated").join(stored, "request_id", "inner")
-    out_schema = StructType([StructField("seq", LongType()), StructField("request_id", LongType()),
-                             StructField("received_at", TimestampNTZType()), StructField("old_units", IntegerType()),
-                             StructField("new_units", IntegerType())])
-    changes = rows.groupBy("request_id").applyInPandasWithState(
-        grouped.running_units(), out_schema,
-        StructType([StructField("last_seq", LongType()), StructField("units", IntegerType())]),
-        "append", GroupStateTimeout.NoTimeout)
-    cols = I.IMAGE_COLUMNS["blood_requests"]
-    static = t.blood_requests.select(*[F.col(c).alias(f"r_{c}") for c in cols])
-    j = changes.join(static, F.col("request_id") == F.col("r_request_id"), "inner")
-    old_status = F.when(F.col("old_units") == F.col("r_units_fulfilled"), F.col("r_status")).otherwise(
-        fulfilled_status(F.col("old_units"), F.col("r_units_needed")))
-
-    def image(units: Column, status: Column) -> Column:
-        return F.struct(*[(units if c == "units_fulfilled" else status if c == "status" else F.col(f"r_{c}")).alias(c)
-                          for c in cols])
-
-    return j.select("seq", F.lit(2).alias("step"), *L.update_audit(
-        image(F.col("old_units"), old_status),
-        image(F.col("new_units"), fulfilled_status(F.col("new_units"), F.col("r_units_needed"))),
-        "blood_requests", F.col("request_id"), F.col("received_at"))).select(*AUDIT_COLUMNS)
-
-
-def _match_updates(calls: DataFrame, t: Tables) -> DataFrame:
-    m = t.request_matches.select("match_id", "request_id", "donor_id", F.col("match_status").alias("stored_status"))
-    answers = C.match_responses_checks(calls, t).select(
-        "match_id", "seq", "received_at", F.lit("answer").alias("kind"), F.col("_status").alias("new_status"))
-    dons = C.donation_records(calls, t).where(F.col("accepted") & F.col("request_id").isNotNull()).join(
-        m.select("match_id", "request_id", "donor_id"), ["request_id", "donor_id"], "inner").select(
-        "match_id", "seq", "received_at", F.lit("donation").alias("kind"),
-        F.lit("completed").alias("new_status"))
-    rows = answers.unionByName(dons).join(m.select("match_id", "stored_status"), "match_id", "inner")
-    out_schema = StructType([StructField("seq", LongType()), StructField("match_id", LongType()),
-                             StructField("received_at", TimestampNTZType()), StructField("kind", StringType()),
-                             StructField("old_status", StringType()), StructField("new_status", StringType())])
-    changes = rows.groupBy("match_id").applyInPandasWithState(
-        grouped.match_status_changes(), out_schema,
-        StructType([StructField("last_seq", LongType()), StructField("status", StringType())]),
-        "append", GroupStateTimeout.NoTimeout)
-    cols = I.IMAGE_COLUMNS["request_matches"]
-    static = t.request_matches.select(*[F.col(c).alias(f"m_{c}") for c in cols])
-    j = changes.join(static, F.col("match_id") == F.col("m_match_id"), "inner")
+# Table -> (its new rows, the key of which only the first call creates a row, the place among a call's changes).
+INSERTS = {
+    "blood_requests": (_new_requests, [], 1),
+    "donations": (_new_donations, [], 4),
+    "donors": (_new_donors, ["email"], 1),
+    "hospitals": (_new_hospitals, ["email"], 1),
+    "request_matches": (_new_matches, ["request_id", "donor_id"], 1),
+}
 
-    def image(status: Column) -> Column:
-        return F.struct(*[(status if c == "match_status" else F.col(f"m_{c}")).alias(c) for c in cols])
 
-    step = F.when(F.col("kind") == "donation", 3).otherwise(1)
-    return j.select("seq", step.alias("step"), *L.update_audit(
-        image(F.col("old_status")), image(F.col("new_status")), "request_matches", F.col("match_id"),
-        F.col("received_at"))).select(*AUDIT_COLUMNS)
-
-
-KINDS = {
-    "request_inserts": (_request_inserts, True),
-    "donation_inserts": (_donation_inserts, True),
-    "donor_inserts": (_donor_inserts, False),
-    "hospital_inserts": (_hospital_inserts, False),
-    "match_inserts": (_match_inserts, False),
-    "donor_updates": (_donor_updates, False),
-    "request_updates": (_request_updates, False),
-    "match_updates": (_match_updates, False),
-}
+def _answers(calls: DataFrame, t: Tables) -> DataFrame:
+    return C.match_responses_checks(calls, t).withColumnRenamed("_status", "new_status")
+
+
+def _kinds(t: Tables) -> dict[str, tuple]:
+    """Kind of accepted call -> (how to find it, its columns)."""
+    inserts = {
+        table: (find, StructType([StructField("seq", LongType()),
+                                  *[t.table(table).schema[c] for c in I.IMAGE_COLUMNS[table]]]))
+        for table, (find, _, _) in INSERTS.items()}
+    return inserts | {"patches": (jobs.donor_patches, jobs.DONOR_PATCHES), "answers": (_answers, ANSWERS)}
 
 
 def stream_audit_log(spark: SparkSession, source: str, t: Tables, out_dir: str, checkpoint: str,
                      available_now: bool = True, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     queries = []
-    for kind, (build, dedupe) in KINDS.items():
-        stream = read_feed_stream(spark, source, max_files_per_trigger)
-        rows = build(_calls(stream, dedupe=dedupe), t)
-        writer = rows.writeStream.format("parquet").option("path", f"{out_dir}/{kind}").outputMode("append")
-        queries.append(_run(writer, f"{checkpoint}/{kind}", available_now))
+    for kind, (find, schema) in _kinds(t).items():
+        calls = jobs._calls(jobs.read_feed_stream(spark, source, max_files_per_trigger))
+        queries.append(jobs.append_rows(find(calls, t), schema, f"{out_dir}/{kind}", f"{checkpoint}/{kind}", available_now))
     return queries
 
 
-def read_audit_log(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = StructType([StructField("seq", LongType()), StructField("step", IntegerType()),
-                 StructField("table_name", StringType()), StructField("record_id", LongType()),
-                 StructField("action", StringType()), StructField("old_data", StringType()),
-                 StructField("new_data", StringType()), StructField("changed_at", TimestampNTZType())])
-    return spark.read.schema(schema).parquet(*[f"{out_dir}/{k}" for k in KINDS])
+def _donor_updates(patches: DataFrame, donations: DataFrame, t: Tables) -> DataFrame:
+    kinds = {f.name: f.dataType for f in patches.schema}
+    dates = donations.select(
+        "seq", "donor_id", F.col("created_at").alias("received_at"), F.lit(True).alias("accepted"),
+        *[F.lit(f == "last_donation_date").alias(f"set_{f}") for f in C.PATCH_FIELDS],
+        *[(F.col("donation_date") if f == "last_donation_date" else F.lit(None)).cast(kinds[f]).alias(f)
+          for f in C.PATCH_FIELDS])
+    return patch_audit(patches.unionByName(dates), t.donors).withColumn("step", F.lit(1))
+
+
+def _match_updates(answers: DataFrame, donations: DataFrame, t: Tables) -> DataFrame:
+    cols = I.IMAGE_COLUMNS["request_matches"]
+    stored = t.request_matches.select(*[F.col(c).alias(f"m_{c}") for c in cols])
+    given = donations.join(stored, (F.col("request_id") == F.col("m_request_id")) & (F.col("donor_id") == F.col("m_donor_id")))
+    events = answers.join(stored, F.col("match_id") == F.col("m_match_id")).select(
+        "seq", "received_at", "new_status", F.lit(1).alias("step"), *stored.columns).unionByName(given.select(
+            "seq", F.col("created_at").alias("received_at"), F.lit("completed").alias("new_status"),
+            F.lit(3).alias("step"), *stored.columns))
+    in_order = {"_b": scans.seq_bucket(F.col("seq"))}
+    events = scans.row_number(events, ["m_match_id"], [F.col("seq").asc()], in_order, "_nth")
+    # Any earlier event ends the time in which an answer counts.
+    applied = events.where((F.col("step") == 3) | ((F.col("_nth") == 1) & (F.col("m_match_status") == "suggested")))
+    applied = scans.running_last(applied, ["m_match_id"], ["seq"], in_order, {"status": (F.lit(True), F.col("new_status"))})
+    before = F.coalesce("status_before.v", "m_match_status")
+
+    def image(status: Column) -> Column:
+        return F.struct(*[(status if c == "match_status" else F.col(f"m_{c}")).alias(c) for c in cols])
+
+    return applied.select("seq", "step", *L.update_audit(
+        image(before), image(F.col("new_status")), "request_matches", F.col("m_match_id"), F.col("received_at")))
+
+
+def read_audit_log(spark: SparkSession, t: Tables, out_dir: str) -> DataFrame:
+    """The audit rows of all calls that have arrived so far."""
+    rows = {kind: spark.read.schema(schema).parquet(f"{out_dir}/{kind}") for kind, (_, schema) in _kinds(t).items()}
+    parts = []
+    for table, (_, key, step) in INSERTS.items():
+        new = jobs.first_by_seq(rows[table], key) if key else rows[table]
+        parts.append(L.insert_audit(new, table, keep=["seq"]).withColumn("step", F.lit(step)))
+    patches = rows["patches"].withColumn("accepted", F.lit(True))
+    parts += [_donor_updates(patches, rows["donations"], t), request_audit(rows["donations"], t),
+              _match_updates(rows["answers"], rows["donations"], t)]
+    return reduce(DataFrame.unionByName, [p.select(*AUDIT_COLUMNS) for p in parts])

@@ -14,6 +14,9 @@ Redelivered calls (same `seq`) are dropped by streaming deduplication on
 `seq`. There is no watermark, so no call is dropped for being late; the
 state grows with the calls of the routes a job reads and belongs on disk
 (the RocksDB state store).
+
+Results don't depend on the order in which calls arrive: what only follows
+from earlier calls is decided by the readers, over all calls so far.
 """
 
 from __future__ import annotations
@@ -21,15 +24,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from hemoflow.functions import messages as MSG
 from hemoflow.operators import commands as C
-from hemoflow.operators.state import fulfilled_status
+from hemoflow.operators.state import availability_flips, fulfilled_status
 from hemoflow.sources import feed, schemas
 from hemoflow.sources.tables import Tables
-from hemoflow.streaming import grouped
 
 
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -45,11 +46,8 @@ def _dedupe(calls: DataFrame) -> DataFrame:
     return calls.dropDuplicates(["seq"])
 
 
-def _calls(stream: DataFrame, dedupe: bool = True) -> DataFrame:
-    calls = feed.split_calls(feed.on_routes(stream, feed.WRITE_ROUTES))
-    if dedupe:
-        calls = _dedupe(calls)
-    return feed.calls_with_body(calls)
+def _calls(stream: DataFrame) -> DataFrame:
+    return feed.calls_with_body(_dedupe(feed.split_calls(feed.on_routes(stream, feed.WRITE_ROUTES))))
 
 
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -58,6 +56,14 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+def append_rows(rows: DataFrame, schema: StructType | str, path: str, checkpoint: str,
+                available_now: bool) -> StreamingQuery:
+    """Append the columns of `schema` to a Parquet folder, exactly once."""
+    fields = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
+    return _run(typed.writeStream.format("parquet").option("path", path).outputMode("append"), checkpoint, available_now)
+
+
 # ----------------------------------------------------------------- ingest
 
 
@@ -114,13 +120,21 @@ def _donation_notices(calls: DataFrame, t: Tables) -> DataFrame:
     )
 
 
-def _match_notices(calls: DataFrame, t: Tables) -> DataFrame:
+def match_calls(calls: DataFrame, t: Tables) -> DataFrame:
+    """Accepted calls that name a pair without a stored match, each with the id it would give the match."""
     a = C.match_acceptance(calls, t).where(F.col("accepted") & F.col("_stored_match_id").isNull())
     base = C.max_id(t.request_matches, "match_id")
-    return a.select("request_id", "donor_id", "seq", "received_at").groupBy("request_id", "donor_id").applyInPandasWithState(
-        grouped.first_call_per_pair(base, MSG.MATCH_SUGGESTED, MSG.MATCH_MESSAGE), NOTICE_SCHEMA, StructType([StructField("first_seq", LongType())]),
-        "append", GroupStateTimeout.NoTimeout,
-    )
+    return a.select("seq", "request_id", "donor_id", (F.lit(base) + F.col("seq")).alias("match_id"),
+                    F.col("received_at").alias("created_at"))
+
+
+MATCH_CALLS = "seq bigint, request_id bigint, donor_id bigint, match_id bigint, created_at timestamp_ntz"
+
+
+def first_by_seq(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The row with the lowest `seq` of each key."""
+    return rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(
+        F.min_by(F.struct(*rows.columns), "seq").alias("row")).select("row.*")
 
 
 def stream_change_logs(spark: SparkSession, source: str, t: Tables, out_dir: str, checkpoint: str,
@@ -128,26 +142,30 @@ def stream_change_logs(spark: SparkSession, source: str, t: Tables, out_dir: str
     """Notifications caused by accepted request, match and donation calls.
 
     Three queries, one per kind, each appending to `out_dir/<kind>`. Request
-    and donation notices need only the stored tables; a match notice is due
-    only for the first call that creates a pair, which a small state per
-    pair decides (the rows of a pair are ordered by `seq` within a batch)."""
+    and donation notices need only the stored tables. A match notice is due
+    only for the lowest `seq` that names a pair, and that call may arrive
+    last, so the calls are kept and the reader picks the first of each pair."""
     queries = []
-    for kind, build, dedupe in (
-        ("request_created", _request_notices, True),
-        ("donation_confirmed", _donation_notices, True),
-        ("match_suggested", _match_notices, False),
+    for kind, build, schema in (
+        ("request_created", _request_notices, NOTICE_SCHEMA),
+        ("donation_confirmed", _donation_notices, NOTICE_SCHEMA),
+        ("match_calls", match_calls, MATCH_CALLS),
     ):
-        stream = read_feed_stream(spark, source, max_files_per_trigger)
-        notices = build(_calls(stream, dedupe=dedupe), t)
-        writer = notices.writeStream.format("parquet").option("path", f"{out_dir}/{kind}").outputMode("append")
-        queries.append(_run(writer, f"{checkpoint}/{kind}", available_now))
+        calls = _calls(read_feed_stream(spark, source, max_files_per_trigger))
+        queries.append(append_rows(build(calls, t), schema, f"{out_dir}/{kind}", f"{checkpoint}/{kind}", available_now))
     return queries
 
 
 def read_change_logs(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(NOTICE_SCHEMA).parquet(
-        f"{out_dir}/request_created", f"{out_dir}/donation_confirmed", f"{out_dir}/match_suggested"
+    """The notices due by the calls that have arrived so far."""
+    first = first_by_seq(spark.read.schema(MATCH_CALLS).parquet(f"{out_dir}/match_calls"), ["request_id", "donor_id"])
+    matches = first.select(
+        "seq", F.lit(MSG.MATCH_SUGGESTED).alias("notification_type"), F.lit("donor").alias("recipient_type"),
+        F.col("donor_id").alias("recipient_id"), "request_id", "match_id", F.lit(MSG.MATCH_MESSAGE).alias("message"),
+        F.lit(False).alias("is_read"), "created_at",
     )
+    others = spark.read.schema(NOTICE_SCHEMA).parquet(f"{out_dir}/request_created", f"{out_dir}/donation_confirmed")
+    return others.unionByName(matches)
 
 
 # ----------------------------------------------------------------- fulfillment
@@ -187,35 +205,30 @@ def read_fulfillment(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- availability
 
-FLIP_SCHEMA = StructType([
-    StructField("seq", LongType()),
-    StructField("donor_id", LongType()),
-    StructField("is_available", BooleanType()),
-    StructField("changed_at", TimestampNTZType()),
-    StructField("note", StringType()),
-])
+DONOR_PATCHES = "seq bigint, donor_id bigint, received_at timestamp_ntz, " + ", ".join(
+    f"set_{name} boolean, {name} {kind}" for name, kind in zip(C.PATCH_FIELDS, ("bigint", "string", "boolean", "date")))
+
+
+def donor_patches(calls: DataFrame, t: Tables) -> DataFrame:
+    """Accepted profile patches."""
+    return C.donor_patches(calls, t).where("accepted")
+
+
+def read_patches(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(DONOR_PATCHES).parquet(path).withColumn("accepted", F.lit(True))
 
 
 def stream_availability(spark: SparkSession, source: str, t: Tables, out_dir: str, checkpoint: str,
                         available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """'status changed' rows for accepted patch calls that flip a donor's availability.
+    """Accepted patch calls that set a donor's availability, for `read_availability`.
 
-    State per donor: the last applied `seq` and value, seeded from the stored
-    donor. Calls of a donor must arrive in `seq` order across micro-batches
-    (as the feed delivers them); a call at or below the state's `seq` is a
-    redelivery and is skipped."""
-    stream = read_feed_stream(spark, source, max_files_per_trigger)
-    p = C.donor_patches(_calls(stream, dedupe=False), t).where(F.col("accepted") & F.col("set_is_available"))
-    stored = t.donors.select("donor_id", F.col("is_available").alias("stored"))
-    p = p.join(stored, "donor_id", "inner").select("donor_id", "seq", "is_available", "received_at", "stored")
-    flips = p.groupBy("donor_id").applyInPandasWithState(
-        grouped.availability_flips("status changed"), FLIP_SCHEMA,
-        StructType([StructField("last_seq", LongType()), StructField("value", BooleanType())]),
-        "append", GroupStateTimeout.NoTimeout,
-    )
-    writer = flips.writeStream.format("parquet").option("path", out_dir).outputMode("append")
-    return _run(writer, checkpoint, available_now)
+    Whether a call flips the value depends on the call before it in `seq`
+    order, which may arrive later, so that is decided over all calls when read."""
+    calls = _calls(read_feed_stream(spark, source, max_files_per_trigger))
+    patches = donor_patches(calls, t).where("set_is_available")
+    return append_rows(patches, DONOR_PATCHES, out_dir, checkpoint, available_now)
 
 
-def read_availability(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(FLIP_SCHEMA).parquet(out_dir)
+def read_availability(spark: SparkSession, t: Tables, out_dir: str) -> DataFrame:
+    """'status changed' rows for the calls that flip a donor's availability, as far as calls have arrived."""
+    return availability_flips(read_patches(spark, out_dir), t.donors)

@@ -1,4 +1,4 @@
-"""Each streaming job, stopped and restarted from its checkpoint, equals its batch form."""
+"""Each streaming job equals its batch form, though the newest calls arrive first and the job restarts half-way."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ def _deliver(src, dest):
 
 @pytest.fixture(scope="module")
 def feed_parts(data_root, tmp_path_factory):
-    """The feed of sf0.001 cut into files in arrival order; the first half is the first run's input."""
+    """The feed of sf0.001 cut into files by seq."""
     folder = os.path.join(data_root, "sf0.001")
     raw = pq.read_table(os.path.join(folder, "api_calls.parquet"))
     root = tmp_path_factory.mktemp("feed")
@@ -43,11 +43,11 @@ def feed_parts(data_root, tmp_path_factory):
 
 
 def _run_twice(spark, feed_parts, start, tmp_path):
-    """Run on the first half of the files, then on all of them from the same checkpoint."""
+    """Run on the newer half of the files, then on all of them from the same checkpoint, newest first."""
     folder, root = feed_parts
     source = tmp_path / "source"
     source.mkdir()
-    files = sorted((root / "later").iterdir())
+    files = sorted((root / "later").iterdir(), reverse=True)
     for f in files[: PARTS // 2]:
         _deliver(f, source / f.name)
     out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
@@ -87,7 +87,7 @@ def test_stream_availability(spark, feed_parts, tmp_path):
     folder, out = _run_twice(
         spark, feed_parts,
         lambda s, src, t, o, c: SJ.stream_availability(s, src, t, o, c, max_files_per_trigger=1), tmp_path)
-    got = SJ.read_availability(spark, out).toPandas()
+    got = SJ.read_availability(spark, load_tables(spark, folder), out).toPandas()
     hist = jobs.availability_history(spark, folder).toPandas()
     want = hist[hist.note == "status changed"]
     assert_same_rows(got, want)
@@ -119,7 +119,7 @@ def test_stream_audit_log(spark, feed_parts, tmp_path):
     folder, out = _run_twice(
         spark, feed_parts,
         lambda s, src, t, o, c: SA.stream_audit_log(s, src, t, o, c, max_files_per_trigger=1), tmp_path)
-    got = SA.read_audit_log(spark, out).toPandas()
+    got = SA.read_audit_log(spark, load_tables(spark, folder), out).toPandas()
     assert not got.duplicated(["seq", "table_name", "record_id", "step"]).any()
 
     def seqs(table, action):
