@@ -8,8 +8,8 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: adaptive execution (runtime re-planning,
-# partition coalescing, skewed-partition splitting), UTC wall clock, and an
-# Arrow-backed Python bridge for the few grouped pandas steps.
+# partition coalescing, skewed-partition splitting), UTC wall clock, and
+# Arrow for moving rows to and from Python.
 JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
