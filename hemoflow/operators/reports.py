@@ -76,12 +76,11 @@ def fulfillment_report(requests: DataFrame, t: Tables) -> DataFrame:
             percent(F.col("units_fulfilled"), F.col("units_needed")).alias("percent_fulfilled"),
             "status", "urgency", "needed_by", "created_at",
         )
-        .orderBy(F.col("created_at").desc(), F.col("request_id").desc())
     )
 
 
 def request_fulfillment(t: Tables) -> DataFrame:
-    return fulfillment_report(t.blood_requests, t)
+    return fulfillment_report(t.blood_requests, t).orderBy(F.col("created_at").desc(), F.col("request_id").desc())
 
 
 def summary_report(requests: DataFrame, t: Tables) -> DataFrame:

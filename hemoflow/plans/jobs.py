@@ -19,6 +19,7 @@ from hemoflow.operators import matching as M
 from hemoflow.operators import reports as R
 from hemoflow.operators import state as S
 from hemoflow.operators import validate as V
+from hemoflow.session import materialize
 from hemoflow.sources import feed
 from hemoflow.sources.tables import Tables, load_tables
 
@@ -320,7 +321,8 @@ def hospital_summary_after_donations(spark: SparkSession, tables_dir: str) -> Da
 
 def audit_donations(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return S.donation_audit(_new_donations(t), t)
+    # Four kinds of audit rows follow from the accepted donations, which are decided once.
+    return S.donation_audit(materialize(_new_donations(t)), t)
 
 
 def availability_history(spark: SparkSession, tables_dir: str) -> DataFrame:
