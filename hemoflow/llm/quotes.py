@@ -25,41 +25,58 @@ def _normal(line: Column) -> Column:
     return F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", "")
 
 
+def identified(messages: DataFrame) -> DataFrame:
+    """The messages' scope, role and text with an `id`: the place and a hash of role and text, which tells
+    different messages of one place apart. Rows that repeat a message in full have its id."""
+    # A hash passes over nulls, so they count as flags of their own.
+    key = F.xxhash64(F.col("role").isNull(), "role", F.col("text").isNull(), "text")
+    return messages.select(F.col("scope").cast("bigint").alias("scope"),
+                           F.struct(F.col("place").cast("bigint").alias("place"), key.alias("key")).alias("id"),
+                           "role", "text")
+
+
+def own_text(text: Column) -> Column:
+    """A message's text without quotes and the lines that announce them."""
+    lines = F.filter(F.split(F.coalesce(text, F.lit("")), r"\r?\n"), lambda x: ~x.rlike(_MARKS) & ~x.rlike(_LEAD_IN))
+    return F.regexp_replace(F.array_join(lines, "\n"), r"^\s+|\s+$", "")
+
+
 def message_lines(messages: DataFrame) -> DataFrame:
-    """One row per line of (scope, place, text) messages: its number, quote depth, text, and the hash
-    of its normal form (null where that is empty)."""
-    lines = messages.select("scope", "place", F.posexplode(F.split(F.coalesce("text", F.lit("")), r"\r?\n"))
-                            .alias("line", "raw"))
+    """The different lines of (scope, id, text) messages: scope, id, quote depth, and the hash of the line's
+    normal form. Lines without letters and digits are left out."""
+    lines = messages.select("scope", "id", F.explode(F.split("text", r"\r?\n")).alias("raw"))
     marks = F.regexp_extract("raw", _MARKS, 1)
-    lines = lines.withColumn("depth", F.length(F.regexp_replace(marks, r"[^>]", ""))).withColumn(
-        "content", F.regexp_replace("raw", _MARKS + r"[ \t]?", ""))
-    normal = _normal(F.col("content"))
-    return lines.select("scope", "place", "line", "depth", "content",
-                        F.when(F.length(normal) > 0, F.xxhash64(normal)).alias("passage"))
+    normal = _normal(F.col("raw"))
+    return lines.where(F.length(normal) > 0).select(
+        "scope", "id", F.length(F.regexp_replace(marks, r"[^>]", "")).alias("depth"),
+        F.xxhash64(normal).alias("passage")).distinct()
 
 
 def answered(lines: DataFrame) -> DataFrame:
-    """The message each message answers: scope, place, parent, quoted_lines."""
-    known = lines.where("passage IS NOT NULL").select("scope", "passage", "place", "depth").distinct()
-    # Each quoted line gets one candidate, however often the line was written before.
-    earlier = Window.partitionBy("scope", "passage").orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
-    linked = known.withColumn("parent", F.max(F.when(F.col("depth") == 0, F.col("place"))).over(earlier)).where(
-        "depth > 0 AND parent IS NOT NULL")
-    votes = linked.groupBy("scope", "place", "depth", "parent").agg(F.count(F.lit(1)).alias("quoted_lines"))
-    best = F.max(F.struct((-F.col("depth")).alias("near"), "quoted_lines", "parent"))
-    return votes.groupBy("scope", "place").agg(best.alias("best")).select(
-        "scope", "place", "best.parent", "best.quoted_lines")
+    """The message each message answers: scope, id, parent (its id), quoted_lines."""
+    own = F.col("depth") == 0
+    order = Window.partitionBy("scope", "passage").orderBy("id.place")
+    # Each quoted line gets one candidate, however often the line was written before. Where several messages
+    # of one place have it, it says less about which of them is quoted than a line that only one has.
+    written = lines.withColumn("alone", -F.count(F.when(own, 1)).over(order.rangeBetween(0, 0)))
+    source = F.max(F.when(own, F.struct("id.place", "alone", "id.key"))).over(order.rangeBetween(Window.unboundedPreceding, -1))
+    linked = written.withColumn("source", source).where("depth > 0 AND source IS NOT NULL")
+    votes = linked.groupBy("scope", "id", "depth", "source.place").agg(
+        F.count(F.lit(1)).alias("quoted_lines"), F.max(F.struct("source.alone", "source.key")).alias("source"))
+    best = F.max(F.struct((-F.col("depth")).alias("near"), "quoted_lines", "place", "source"))
+    return votes.groupBy("scope", "id").agg(best.alias("best")).select(
+        "scope", "id", F.struct("best.place", "best.source.key").alias("parent"), "best.quoted_lines")
 
 
 def conversation_roots(links: DataFrame) -> DataFrame:
     """The first message behind each answering message, by following links twice as far each round."""
-    reached = stored(links.select("scope", "place", F.col("parent").alias("root")))
+    reached = stored(links.select("scope", "id", F.col("parent").alias("root")))
     while True:
-        onward = reached.select("scope", F.col("place").alias("root"), F.col("root").alias("further"))
+        onward = reached.select("scope", F.col("id").alias("root"), F.col("root").alias("further"))
         step = stored(reached.join(onward, ["scope", "root"], "left"))
         if step.where("further IS NOT NULL").isEmpty():
             return reached
-        reached = step.select("scope", "place", F.coalesce("further", "root").alias("root"))
+        reached = step.select("scope", "id", F.coalesce("further", "root").alias("root"))
 
 
 def link_quotes(messages: DataFrame) -> DataFrame:
@@ -68,21 +85,23 @@ def link_quotes(messages: DataFrame) -> DataFrame:
 
     Returns scope, place, role, root (the place that starts its conversation), parent (the place it
     answers; null for a start), position (from 1, answers after what they answer), quoted_lines and
-    text without quotes. A quote that no earlier message holds links nothing. Rows without a scope or
-    a place are left out: they have no order. Of rows that share both, the lines count together, as one
-    message with the smallest role."""
-    named = messages.select(F.col("scope").cast("bigint"), F.col("place").cast("bigint"), "role", "text").where(
-        "scope IS NOT NULL AND place IS NOT NULL")
-    lines = message_lines(named)
-    links = stored(answered(lines))
+    text without quotes. A quote that no earlier message holds links nothing.
+
+    Rows that repeat a message in full count once. Different messages may share a place: `key` tells them
+    apart, and `root_key` and `parent_key` say which of them is meant, so that scope, root and root_key
+    name a conversation. Messages without a scope or a place have no order, and each is a conversation of
+    its own."""
+    named = identified(messages)
+    placed = F.col("scope").isNotNull() & F.col("id.place").isNotNull()
+    links = stored(answered(message_lines(named.where(placed))))
     roots = conversation_roots(links)
-    own = (F.col("depth") == 0) & ~F.col("content").rlike(_LEAD_IN)
-    kept = F.array_sort(F.collect_list(F.when(own, F.struct("line", "content"))))
-    texts = lines.groupBy("scope", "place").agg(F.regexp_replace(F.array_join(kept["content"], "\n"), r"^\s+|\s+$", "").alias("text"))
-    roles = named.groupBy("scope", "place").agg(F.min("role").alias("role"))
-    joined = roles.join(texts, ["scope", "place"]).join(links, ["scope", "place"], "left").join(
-        roots, ["scope", "place"], "left").withColumn("root", F.coalesce("root", "place"))
-    numbered = row_number(joined, ["scope", "root"], [F.col("place")],
-                          {"stretch": F.floor(F.col("place") / 65536)}, "position")
-    return numbered.select("scope", "place", "role", "root", "parent", "position",
-                           F.coalesce("quoted_lines", F.lit(0)).alias("quoted_lines"), "text")
+    texts = named.select("scope", "id", "role", own_text(F.col("text")).alias("text")).distinct()
+    joined = texts.where(placed).join(links, ["scope", "id"], "left").join(roots, ["scope", "id"], "left").withColumn(
+        "root", F.coalesce("root", "id"))
+    numbered = row_number(joined, ["scope", "root"], [F.col("id")],
+                          {"stretch": F.floor(F.col("id.place") / 65536)}, "position")
+    alone = texts.where(~placed).withColumns({"root": F.col("id"), "position": F.lit(1)})
+    return numbered.unionByName(alone, allowMissingColumns=True).select(
+        "scope", "id.place", "role", F.col("root.place").alias("root"), F.col("parent.place").alias("parent"), "position",
+        F.coalesce("quoted_lines", F.lit(0)).alias("quoted_lines"), "text",
+        "id.key", F.col("root.key").alias("root_key"), F.col("parent.key").alias("parent_key"))

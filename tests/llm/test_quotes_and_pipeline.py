@@ -41,12 +41,43 @@ def test_replies_are_linked_through_their_quotes(spark):
 
 def test_long_threads_and_odd_rows(spark):
     thread = [(1, i, "r", f"line {i}\n> line {i - 1}" if i else "line 0") for i in range(40)]
-    found = linked(spark, [*thread, (None, 1, "r", "a"), (1, None, "r", "a"), (1, 39, "q", "line 39")])
+    found = linked(spark, [*thread, (None, 1, "r", "a"), (1, None, "r", "a")])
+    assert found.pop((None, 1)) == (1, None, 1, "a") and found.pop((1, None)) == (None, None, 1, "a")
     assert len(found) == 40 and {root for root, *_ in found.values()} == {0}
     assert [found[1, i][2] for i in range(40)] == list(range(1, 41))
     assert linked(spark, []) == {}
 
 
+def test_messages_of_one_place_stay_whole_and_apart(spark):
+    """A made-up list where two people write at once and some rows are repeated or lack their place."""
+    rows = [
+        (1, 1, "ann", "Hello all.\nLunch on Friday?"),
+        (1, 1, "ann", "Hello all.\nLunch on Friday?"),
+        (1, 1, "bob", "Hello all.\nThe bus is late."),
+        (1, 2, "cy", "> Hello all.\n> Lunch on Friday?\nYes."),
+        (1, 2, "dee", "> Hello all.\n> The bus is late.\nAgain?"),
+        (1, 2, "dee", "> Hello all.\n> The bus is late.\nAgain?"),
+        (1, None, "eve", "> Hello all.\nHi."),
+        (1, None, "eve", "Bye."),
+        (None, 3, None, "Hi."),
+    ]
+    table = spark.createDataFrame([(*r, 1, "x") for r in rows], COLUMNS)
+    out = quotes.link_quotes(table).collect()
+    assert sorted(((r.scope, r.place, r.role, r.parent, r.position, r.quoted_lines, r.text) for r in out), key=str) == sorted([
+        (1, 1, "ann", None, 1, 0, "Hello all.\nLunch on Friday?"),
+        (1, 1, "bob", None, 1, 0, "Hello all.\nThe bus is late."),
+        (1, 2, "cy", 1, 2, 2, "Yes."),
+        (1, 2, "dee", 1, 2, 2, "Again?"),
+        (1, None, "eve", None, 1, 0, "Hi."),
+        (1, None, "eve", None, 1, 0, "Bye."),
+        (None, 3, None, None, 1, 0, "Hi."),
+    ], key=str)
+    of = {r.role: r for r in out}
+    assert of["cy"].root_key == of["cy"].parent_key == of["ann"].key
+    assert of["dee"].root_key == of["dee"].parent_key == of["bob"].key
+    assert len({(r.scope, r.root, r.root_key) for r in out}) == 5
+
+
 def test_pipeline_stages_keep_the_documents_columns(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     source = docs = spark.read.parquet(f"{folder}/documents.parquet")
