@@ -44,9 +44,9 @@ REGION_DOCUMENTS = 2048
 NEEDED_BITS = 1 << 24
 
 _SETS = pa.schema([
-    ("uid", pa.int64()), ("doc_id", pa.int64()), ("n", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()),
-    ("sketch", pa.binary()), ("hashes", pa.binary())])
-_SETS_SQL = "uid bigint, doc_id bigint, n bigint, set_a bigint, set_b bigint, sketch binary, hashes binary"
+    ("uid", pa.int64()), ("row_id", pa.int64()), ("doc_id", pa.int64()), ("n", pa.int64()), ("set_a", pa.int64()),
+    ("set_b", pa.int64()), ("sketch", pa.binary()), ("hashes", pa.binary())])
+_SETS_SQL = "uid bigint, row_id bigint, doc_id bigint, n bigint, set_a bigint, set_b bigint, sketch binary, hashes binary"
 
 
 def _short(values: np.ndarray) -> bytes:
@@ -106,7 +106,7 @@ def _folded(data: bytes, n_words: int) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """One row per document with its number of shingles, two digests of its set, and, for the first
+    """One row per (row_id, doc_id, text) document with its number of shingles, two digests of its set, and, for the first
     document of a task with that set, what the join needs."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,19 +117,20 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
                 part = batch.slice(at, 1000)
                 texts = [t or b"" for t in part.column("text").cast(pa.binary()).to_pylist()]
                 rows = []
-                for doc_id, found in zip(part.column("doc_id").to_pylist(), words.word_hashes(texts)):
+                ids = zip(part.column("row_id").to_pylist(), part.column("doc_id").to_pylist())
+                for (row_id, doc_id), found in zip(ids, words.word_hashes(texts)):
                     h = words.shingles(found)
                     digest = np.array([h.sum(), words.mix(h ^ np.uint64(1)).sum()], dtype=np.uint64) + np.uint64(len(h))
                     a, b = words.mix(digest).view(np.int64).tolist()
                     if len(h) and (a, b) not in seen:
                         seen.add((a, b))
-                        rows.append((uid, doc_id, len(h), a, b, sketch(h), _short(h)))
+                        rows.append((uid, row_id, doc_id, len(h), a, b, sketch(h), _short(h)))
                     else:
-                        rows.append((uid, doc_id, len(h), a, b, None, None))
+                        rows.append((uid, row_id, doc_id, len(h), a, b, None, None))
                     uid += 1
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _SETS)], schema=_SETS)
 
-    return documents(docs, "doc_id", "text").mapInArrow(read, _SETS_SQL)
+    return docs.mapInArrow(read, _SETS_SQL)
 
 
 def shared_signatures(sets: DataFrame) -> DataFrame:
@@ -306,13 +307,9 @@ def split_regions(members: DataFrame, sets: DataFrame, salt: int) -> DataFrame:
         "region", "uid", "hashes").mapInArrow(split, "region bigint, uid bigint")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Every document's near-duplicate group: doc_id, n_shingles and component_id, the smallest `doc_id`
-    reachable over links.
-
-    Documents without words (also null texts) have no shingles and are alone in their group; those of
-    fewer than five words have one shingle, the whole sequence. Rows that share a `doc_id` are
-    compared each on its own; a group without any `doc_id` has a null component_id."""
+def grouped(docs: DataFrame) -> DataFrame:
+    """The (row_id, doc_id, text) documents' row_id, doc_id, n_shingles and `member`, which those of one
+    near-duplicate group have in common."""
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     sets = scratch.keep(shingle_sets(docs), "sets")
     # Equal sets are one member of the join, named by their first document.
@@ -340,10 +337,34 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         salt += 1
         large = labelled.where(F.col("size") > REGION_DOCUMENTS)
         regions = None if large.isEmpty() else stored(distinct_regions(split_regions(large, sets, salt)))
-    rows = sets.select("uid", "doc_id", F.col("n").alias("n_shingles"), "set_a", "set_b").join(
+    rows = sets.select("uid", "row_id", "doc_id", F.col("n").alias("n_shingles"), "set_a", "set_b").join(
         first, ["set_a", "set_b"], "left").withColumn("member", F.coalesce("member", "uid"))
     if links is not None:
         rows = rows.join(components(links).withColumnRenamed("node", "member"), "member", "left").withColumn(
             "member", F.coalesce("component", "member"))
+    return rows.select("row_id", "doc_id", "n_shingles", "member")
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """Every document's near-duplicate group: doc_id, n_shingles and component_id, the smallest `doc_id`
+    reachable over links.
+
+    Documents without words (also null texts) have no shingles and are alone in their group; those of
+    fewer than five words have one shingle, the whole sequence. Rows that share a `doc_id` are
+    compared each on its own; a group without any `doc_id` has a null component_id."""
+    rows = grouped(documents(docs, "doc_id", "text").withColumn("row_id", F.lit(None).cast("bigint")))
     smallest = rows.groupBy("member").agg(F.min("doc_id").alias("component_id"))
     return rows.join(smallest, "member").select("doc_id", "n_shingles", "component_id")
+
+
+def without_copies(docs: DataFrame) -> DataFrame:
+    """One row of each near-duplicate group: of those with the smallest `doc_id`, the first. A row without
+    a `doc_id` stays only if its whole group has none."""
+    # Numbers given while reading may differ from one reading to the next, so they are stored with the rows.
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")))
+    rows = grouped(numbered.select("row_id", F.col("row.doc_id").cast("bigint").alias("doc_id"),
+                                   F.col("row.text").cast("string").alias("text")))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")
+    first = rows.groupBy("member").agg(F.min(order)["row_id"].alias("first"))
+    copies = rows.join(first, "member").where("row_id <> first").select("row_id")
+    return numbered.join(copies, "row_id", "left_anti").select("row.*")

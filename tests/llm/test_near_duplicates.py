@@ -104,6 +104,17 @@ def test_repeated_ids_and_an_empty_table(spark):
     assert found(spark, []) == []
 
 
+def test_one_row_of_each_group_stays_though_ids_repeat_or_lack(spark):
+    rows = [(1, "a b c d e f g", "", 0, 0), (1, "q r s t u v w", "", 0, 0), (0, "Q r s t u v w", "", 0, 0),
+            (2, "h i j k l m", "", 0, 0), (2, "h i j k l m", "", 0, 0), (None, "x y z", "", 0, 0),
+            (None, "x y z", "", 0, 0), (None, "H i j k l m", "", 0, 0), (3, "", "", 0, 0), (4, None, "", 0, 0)]
+    docs = spark.createDataFrame(rows, COLUMNS).repartition(3)
+    out = jaccard_join.without_copies(docs)
+    assert out.dtypes == docs.dtypes
+    assert sorted(((r.doc_id, r.text) for r in out.collect()), key=str) == sorted([
+        (1, "a b c d e f g"), (0, "Q r s t u v w"), (2, "h i j k l m"), (None, "x y z"), (3, ""), (4, None)], key=str)
+
+
 def test_a_long_text_is_hashed_in_parts_like_a_short_one(monkeypatch):
     text = b"one  two\tthree\nfour FIVE " * 40 + b"x" * 300 + b" end"
     whole = words.word_hashes([text, b"", b"two"])
