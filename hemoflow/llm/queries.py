@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemoflow.llm import (
-    jaccard_join, mixing, packing, quality, sharding, token_blocks, toxicity, vector_dedup, vector_search,
+    jaccard_join, mixing, packing, quality, ranked_search, sharding, token_blocks, toxicity, vector_dedup, vector_search,
 )
 from hemoflow.llm.columns import documents
 from hemoflow.llm.training import fold
@@ -72,3 +72,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document is of good quality. A quarter of the ids is held out of the fitting."""
     return _judged(spark, tables_dir, quality, 4, 2, 0.7)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that say most of what each benchmark item says, to look for leaked test questions."""
+    items = _table(spark, tables_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    return ranked_search.ranked_documents(_table(spark, tables_dir, "documents"), items).withColumnRenamed("query_id", "item_id")
