@@ -131,49 +131,6 @@ def check_recipients(t: Tables) -> DataFrame:
     )
 
 
-def purge_cancelled_requests(t: Tables) -> dict[str, DataFrame]:
-    """Delete cancelled requests with their matches and notices, unless a donation refers to them.
-
-    Returns `outcome` (table_name, record_id, outcome) and the removed rows:
-    `requests`, `matches`, `notifications`.
-    """
-    cancelled = t.blood_requests.where(F.col("status") == "cancelled")
-    donated = t.donations.where(F.col("request_id").isNotNull()).select("request_id")
-    blocked = cancelled.join(donated, "request_id", "left_semi")
-    gone = cancelled.join(donated, "request_id", "left_anti")
-    gone_ids = gone.select("request_id")
-    gone_matches = t.request_matches.join(gone_ids, "request_id", "left_semi")
-    n = t.notifications
-    by_request = n.join(gone_ids, "request_id", "left_semi")
-    by_match = n.join(gone_matches.select("match_id"), "match_id", "left_semi")
-    gone_notes = by_request.unionByName(by_match).dropDuplicates(["notification_id"])
-    outcome = (
-        gone.select(F.lit("blood_requests").alias("table_name"), F.col("request_id").alias("record_id"),
-                    F.lit("deleted").alias("outcome"))
-        .unionByName(blocked.select(F.lit("blood_requests").alias("table_name"),
-                                    F.col("request_id").alias("record_id"), F.lit("blocked").alias("outcome")))
-        .unionByName(gone_matches.select(F.lit("request_matches").alias("table_name"),
-                                         F.col("match_id").alias("record_id"), F.lit("deleted").alias("outcome")))
-        .unionByName(gone_notes.select(F.lit("notifications").alias("table_name"),
-                                       F.col("notification_id").alias("record_id"),
-                                       F.lit("deleted").alias("outcome")))
-    )
-    return {"outcome": outcome, "requests": gone, "matches": gone_matches, "notifications": gone_notes}
-
-
-def purged_tables(t: Tables, now: Column) -> dict[str, DataFrame]:
-    """The three tables without the purged rows, and the DELETE audit rows."""
-    p = purge_cancelled_requests(t)
-    return {
-        "blood_requests": t.blood_requests.join(p["requests"].select("request_id"), "request_id", "left_anti"),
-        "request_matches": t.request_matches.join(p["matches"].select("match_id"), "match_id", "left_anti"),
-        "notifications": t.notifications.join(p["notifications"].select("notification_id"),
-                                              "notification_id", "left_anti"),
-        "audit_logs": delete_audit(p["requests"], "blood_requests", now).unionByName(
-            delete_audit(p["matches"], "request_matches", now)),
-    }
-
-
 # Reference SQL (DuckDB) over the stored tables registered as views under
 # their names, for testing the derivations above.
 
@@ -213,25 +170,6 @@ WHERE NOT (
 )
 """
 
-PURGE_CANCELLED_REQUESTS_SQL = """
-WITH cancelled AS (SELECT request_id FROM blood_requests WHERE status = 'cancelled'),
-blocked AS (
-  SELECT request_id FROM cancelled
-  WHERE request_id IN (SELECT request_id FROM donations WHERE request_id IS NOT NULL)
-),
-gone AS (SELECT request_id FROM cancelled EXCEPT SELECT request_id FROM blocked),
-gone_matches AS (SELECT match_id FROM request_matches WHERE request_id IN (SELECT request_id FROM gone)),
-gone_notes AS (
-  SELECT notification_id FROM notifications
-  WHERE request_id IN (SELECT request_id FROM gone) OR match_id IN (SELECT match_id FROM gone_matches)
-)
-SELECT 'blood_requests' AS table_name, request_id AS record_id, 'deleted' AS outcome FROM gone
-UNION ALL SELECT 'blood_requests', request_id, 'blocked' FROM blocked
-UNION ALL SELECT 'request_matches', match_id, 'deleted' FROM gone_matches
-UNION ALL SELECT 'notifications', notification_id, 'deleted' FROM gone_notes
-"""
-
-
 def resolve_natural_keys(rows: DataFrame, t: Tables) -> DataFrame:
     """Swap hospital and blood-group names for their ids, by exact byte equality.
 

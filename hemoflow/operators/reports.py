@@ -8,9 +8,14 @@ the join that follows is one row per account on both sides.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hemoflow.functions import body as B
+from hemoflow.functions import eligibility as E
+from hemoflow.operators import logs as L
 from hemoflow.operators import scans
 from hemoflow.sources.tables import Tables
 
@@ -371,13 +376,15 @@ def _json_text(v: Column) -> Column:
     return F.coalesce(F.to_json(v), F.lit("null"))
 
 
+def _image_fields(image: Column) -> Column:
+    """An image's values by key; null unless the text is one JSON object and nothing else."""
+    return F.when(B.is_object(B.parse_body(image)), F.from_json(image, "map<string,variant>"))
+
+
 def audit_field_changes(t: Tables) -> DataFrame:
     """One row per (audited update, changed key), from the stored images."""
     a = t.audit_logs.where(F.col("action") == "UPDATE")
-    a = a.withColumns({
-        "_o": F.from_json("old_data", "map<string,variant>"),
-        "_n": F.from_json("new_data", "map<string,variant>"),
-    }).where(F.col("_o").isNotNull() & F.col("_n").isNotNull())
+    a = a.withColumns({"_o": _image_fields(F.col("old_data")), "_n": _image_fields(F.col("new_data"))}).where(F.col("_o").isNotNull() & F.col("_n").isNotNull())
     keys = a.select(
         "audit_id", "table_name", "record_id", "_o", "_n",
         F.explode(F.array_union(F.map_keys("_o"), F.map_keys("_n"))).alias("field"),
@@ -390,6 +397,59 @@ def audit_field_changes(t: Tables) -> DataFrame:
     )
 
 
+def _same_instant(a: Column, b: Column) -> Column:
+    """Whether two JSON texts are timestamps of one moment, however many digits their fractions have."""
+    read = lambda v: F.try_variant_get(v, "$", "string").try_cast("timestamp")
+    return F.coalesce(read(a) == read(b), F.lit(False))
+
+
+def reconcile_audit_log(t: Tables) -> DataFrame:
+    """Where the audit log and the stored tables disagree: table_name, record_id, field, kind, logged_value, stored_value.
+
+    A record whose last logged action isn't a deletion but that isn't stored is 'missing'; one logged as deleted
+    that is stored is 'undeleted'. For each column that differs from the last image there is a row 'changed' with both
+    values. Records never audited give none."""
+    stored = L.audit_changes(t).select("table_name", "record_id", F.col("new_data").alias("stored"))
+    last = record_state_from_audit(t).where(F.col("table_name").isin(*L.AUDITED_TABLES)).join(
+        stored, ["table_name", "record_id"], "left")
+    whole = F.when(~F.col("is_deleted") & F.col("stored").isNull(), "missing").when(
+        F.col("is_deleted") & F.col("stored").isNotNull(), "undeleted")
+    none = F.lit(None).cast("string")
+    rows = last.select("table_name", "record_id", F.lit("").alias("field"), whole.alias("kind"),
+                       none.alias("logged_value"), none.alias("stored_value")).where("kind IS NOT NULL")
+    both = last.where(~F.col("is_deleted") & F.col("stored").isNotNull()).select(
+        "table_name", "record_id", _image_fields(F.col("image")).alias("_l"), F.from_json("stored", "map<string,variant>").alias("_s"))
+    fields = both.where("_l IS NOT NULL").select("table_name", "record_id", "_l", F.explode("_s").alias("field", "_v"))
+    logged, now = F.col("_l")[F.col("field")], F.col("_v")
+    moment = F.col("field").isin(*set(L.CREATED_AT.values()))
+    changed = fields.where(~_json_equal(logged, now) & ~(moment & _same_instant(logged, now)))
+    return rows.unionByName(changed.select("table_name", "record_id", "field", F.lit("changed").alias("kind"),
+                                           _json_text(logged).alias("logged_value"), _json_text(now).alias("stored_value")))
+
+
+def request_response_times(t: Tables, as_of: dt.date | str = E.DEFAULT_AS_OF) -> DataFrame:
+    """When each request got its first match, its first donation and all its units, and whether in time.
+
+    Donations of one moment count together. A request's donations are summed moment by moment in buckets of days,
+    so a request with very many of them isn't one task's work. `in_time` is null without a day by which the blood was
+    needed, and as long as an open request may still be filled by then."""
+    matched = t.request_matches.groupBy("request_id").agg(F.min("matched_at").alias("first_match_at"))
+    moments = t.donations.where("request_id IS NOT NULL").groupBy("request_id", "created_at").agg(
+        F.sum("units_donated").alias("units"))
+    totals = scans.running_sum(moments, ["request_id"], ["created_at"], {"_day": scans.day_bucket(F.col("created_at"))},
+                               F.col("units"), "total").withColumnRenamed("created_at", "donated_at")
+    requests = t.blood_requests.select("request_id", "hospital_id", "urgency", "created_at", "units_needed", "needed_by")
+    given = totals.join(requests.select("request_id", "units_needed"), "request_id").groupBy("request_id").agg(
+        F.min("donated_at").alias("first_donation_at"),
+        F.min(F.when(F.col("total") >= F.col("units_needed"), F.col("donated_at"))).alias("filled_at"))
+    late = F.when(F.col("needed_by") < E.as_date(as_of), False)
+    in_time = F.when(F.col("needed_by").isNotNull(), F.when(
+        F.col("filled_at").isNotNull(), F.to_date("filled_at") <= F.col("needed_by")).otherwise(late))
+    return requests.join(matched, "request_id", "left").join(given, "request_id", "left").select(
+        "request_id", "hospital_id", "urgency", "created_at", "first_match_at", "first_donation_at", "filled_at",
+        in_time.alias("in_time"))
+
+
 # Reference SQL (DuckDB) over the stored tables registered as views under
 # their names, for testing the reports above.
 
@@ -545,3 +605,24 @@ FROM (
   FROM audit_logs
 ) WHERE rn = 1
 """
+
+REQUEST_RESPONSE_TIMES_SQL = """
+WITH running AS (
+  SELECT request_id, created_at,
+         sum(units_donated) OVER (PARTITION BY request_id ORDER BY created_at RANGE UNBOUNDED PRECEDING) AS total
+  FROM donations WHERE request_id IS NOT NULL
+)
+SELECT r.request_id, r.hospital_id, r.urgency, r.created_at,
+       (SELECT min(matched_at) FROM request_matches m WHERE m.request_id = r.request_id) AS first_match_at,
+       (SELECT min(created_at) FROM running d WHERE d.request_id = r.request_id) AS first_donation_at,
+       f.filled_at,
+       CASE WHEN r.needed_by IS NULL THEN NULL
+            WHEN f.filled_at IS NOT NULL THEN CAST(f.filled_at AS DATE) <= r.needed_by
+            WHEN r.needed_by < DATE '2026-01-01' THEN false END AS in_time
+FROM blood_requests r
+LEFT JOIN (
+  SELECT d.request_id, min(d.created_at) AS filled_at
+  FROM running d JOIN blood_requests q ON q.request_id = d.request_id AND d.total >= q.units_needed
+  GROUP BY d.request_id
+) f ON f.request_id = r.request_id
+"""

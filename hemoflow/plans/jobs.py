@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 from hemoflow.functions import eligibility as E
 from hemoflow.functions.blood import compatibility_matrix as _compatibility_matrix
 from hemoflow.operators import commands as C
+from hemoflow.operators import deletes
 from hemoflow.operators import logs as L
 from hemoflow.operators import matching as M
 from hemoflow.operators import reports as R
 from hemoflow.operators import state as S
 from hemoflow.operators import validate as V
+from hemoflow.operators.accounts import export_account_data as _export_account_data
+from hemoflow.operators.assignment import assign_donors_to_requests as _assign_donors_to_requests
+from hemoflow.operators.duplicates import duplicate_donor_accounts as _duplicate_donor_accounts
 from hemoflow.session import materialize
 from hemoflow.sources import feed
 from hemoflow.sources.tables import Tables, load_tables
@@ -57,7 +61,11 @@ def eligible_donors(spark: SparkSession, tables_dir: str, request_id: int | None
     t = _t(spark, tables_dir)
     if request_id is None:
         request_id = t.blood_requests.agg(F.min("request_id")).first()[0]
-    return M.eligible_donors(t, int(request_id), as_of=E.DEFAULT_AS_OF)
+    return M.eligible_donors(t, request_id, as_of=E.DEFAULT_AS_OF)
+
+
+def assign_donors_to_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _assign_donors_to_requests(_t(spark, tables_dir))
 
 
 def request_pool_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,6 +108,10 @@ def request_fulfillment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.request_fulfillment(_t(spark, tables_dir))
 
 
+def request_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.request_response_times(_t(spark, tables_dir))
+
+
 def hospital_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.hospital_summary(_t(spark, tables_dir))
 
@@ -205,7 +217,25 @@ def check_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def purge_cancelled_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.purge_cancelled_requests(_t(spark, tables_dir))["outcome"]
+    return deletes.outcome(deletes.purge_cancelled_requests(_t(spark, tables_dir)))
+
+
+def purge_matches_and_donors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deletes.outcome(deletes.purge_matches_and_donors(_t(spark, tables_dir)))
+
+
+def reconcile_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.reconcile_audit_log(_t(spark, tables_dir))
+
+
+def duplicate_donor_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _duplicate_donor_accounts(_t(spark, tables_dir).donors)
+
+
+def export_account_data(spark: SparkSession, tables_dir: str,
+                        accounts: tuple[tuple[str, int], ...] = (("donor", 1), ("hospital", 1))) -> DataFrame:
+    """Everything stored about the (role, id) accounts; by default the first donor's and the first hospital's."""
+    return _export_account_data(_t(spark, tables_dir), spark.createDataFrame(list(accounts), "role string, account_id bigint"))
 
 
 # ----------------------------------------------------------------- feed: ingest and checks

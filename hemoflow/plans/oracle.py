@@ -9,7 +9,7 @@ tested against brute-force models instead and have no entry here.
 
 from __future__ import annotations
 
-from hemoflow.operators import logs, matching, reports
+from hemoflow.operators import deletes, logs, matching, reports
 from hemoflow.sources import feed
 
 
@@ -45,6 +45,8 @@ def reference_sql() -> dict[str, str]:
         "match_notifications": logs.MATCH_NOTIFICATIONS_SQL,
         "donation_notifications": logs.DONATION_NOTIFICATIONS_SQL,
         "check_recipients": logs.CHECK_RECIPIENTS_SQL,
-        "purge_cancelled_requests": logs.PURGE_CANCELLED_REQUESTS_SQL,
+        "purge_cancelled_requests": deletes.PURGE_CANCELLED_REQUESTS_SQL,
+        "purge_matches_and_donors": deletes.PURGE_MATCHES_AND_DONORS_SQL,
+        "request_response_times": reports.REQUEST_RESPONSE_TIMES_SQL,
         "ingest_api_calls": feed.INGEST_API_CALLS_SQL,
     }

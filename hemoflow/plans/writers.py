@@ -12,13 +12,17 @@ above the stored ones: `highest id + seq` for one row per call, and
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemoflow.operators import commands as C
+from hemoflow.operators import deletes
 from hemoflow.operators import logs as L
 from hemoflow.operators import state as S
 from hemoflow.operators import validate as V
+from hemoflow.operators.bulk_load import resolve_names
 from hemoflow.sources import feed, schemas
 from hemoflow.session import materialize
 from hemoflow.sources.tables import Tables, load_tables
@@ -166,16 +170,32 @@ def write_record_donations(spark: SparkSession, tables_dir: str, out_dir: str) -
     }, out_dir)
 
 
+def _write_deletions(t: Tables, deletions: list[deletes.Deletion], out_dir: str, now: str) -> None:
+    """The tables that deletions shortened, and a DELETE audit row for every removed row of an audited one."""
+    moment = F.lit(now).cast("timestamp_ntz")
+    audit = reduce(DataFrame.unionByName, [d.audit(moment) for d in deletions])
+    # Ids from the record keys, interleaved by table, so no numbering step is needed.
+    side = F.array_position(F.lit(list(L.AUDITED_TABLES)), F.col("table_name"))
+    audit = audit.withColumn("audit_id", F.lit(C.max_id(t.audit_logs, "audit_id")) + F.col("record_id") * len(L.AUDITED_TABLES) + side)
+    shortened = {name for d in deletions for name in d.removed}
+    _save({**{name: deletions[-1].tables.table(name) for name in sorted(shortened)},
+           "audit_logs_added": audit.select(*AUDIT_COLUMNS)}, out_dir)
+
+
 def write_purge_cancelled_requests(spark: SparkSession, tables_dir: str, out_dir: str, now: str) -> None:
     t = load_tables(spark, tables_dir)
-    tables = L.purged_tables(t, F.lit(now).cast("timestamp_ntz"))
-    base = C.max_id(t.audit_logs, "audit_id")
-    audit = tables.pop("audit_logs")
-    # Ids from the record keys: requests and matches interleave, so no numbering step is needed.
-    side = F.when(F.col("table_name") == "request_matches", 1).otherwise(0)
-    audit = audit.withColumn("audit_id", F.lit(base) + F.col("record_id") * 2 + side)
-    tables["audit_logs_added"] = audit.select(*AUDIT_COLUMNS)
-    _save(tables, out_dir)
+    _write_deletions(t, deletes.purge_cancelled_requests(t), out_dir, now)
+
+
+def write_purge_matches_and_donors(spark: SparkSession, tables_dir: str, out_dir: str, now: str) -> None:
+    t = load_tables(spark, tables_dir)
+    _write_deletions(t, deletes.purge_matches_and_donors(t), out_dir, now)
+
+
+def write_bulk_load(spark: SparkSession, rows: DataFrame, ids: list[str], tables_dir: str, out_dir: str) -> None:
+    """Resolve the names in load rows to `ids`; rows whose names all resolve go to `resolved`, the others to `rejected`."""
+    found = resolve_names(rows, load_tables(spark, tables_dir), *ids)
+    _save({"resolved": found.where("resolved"), "rejected": found.where("NOT resolved")}, out_dir)
 
 
 def write_resolve_natural_keys(spark: SparkSession, rows: DataFrame, tables_dir: str, out_dir: str) -> None:

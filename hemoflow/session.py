@@ -31,6 +31,11 @@ def build_session(app: str = "hemoflow", master: str | None = None,
     return builder.getOrCreate()
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Read JSON objects that repeat a key as most parsers do, by its last value, instead of refusing them."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
@@ -63,3 +68,13 @@ def materialize(df):
     lineage is cut at a copy that survives the loss of executors."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df):
+    """Write `df` as a Parquet table under the shared checkpoint folder and return a scan of it.
+
+    Like `materialize`, but for results that further rounds build on: the written table has its true size,
+    while a checkpoint keeps the estimate of its plan, which grows with every round."""
+    path = work_folder(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hemoflow.session import accept_repeated_keys
 from hemoflow.sources import schemas
 
 
@@ -63,4 +64,5 @@ class Tables:
 
 def load_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> Tables:
     """Bundle of the stored tables found under `root`."""
+    accept_repeated_keys(spark)
     return Tables(spark, root, fmt)

@@ -9,7 +9,8 @@ batch jobs:
 - new rows: of the calls that name one email or one (request, donor) pair,
   the lowest `seq` creates the row;
 - donors change by profile patches and donations, requests by donations,
-  matches by the first answer while suggested and by donations of the pair.
+  matches by the first answer to one stored as suggested and by donations of
+  a pair matched before.
 """
 
 from __future__ import annotations
@@ -101,18 +102,20 @@ def _donor_updates(patches: DataFrame, donations: DataFrame, t: Tables) -> DataF
     return patch_audit(patches.unionByName(dates), t.donors).withColumn("step", F.lit(1))
 
 
-def _match_updates(answers: DataFrame, donations: DataFrame, t: Tables) -> DataFrame:
+def _match_updates(answers: DataFrame, donations: DataFrame, created: DataFrame, t: Tables) -> DataFrame:
+    """The first answer to each stored match that was still open, and every donation of a pair matched before it."""
     cols = I.IMAGE_COLUMNS["request_matches"]
-    stored = t.request_matches.select(*[F.col(c).alias(f"m_{c}") for c in cols])
-    given = donations.join(stored, (F.col("request_id") == F.col("m_request_id")) & (F.col("donor_id") == F.col("m_donor_id")))
-    events = answers.join(stored, F.col("match_id") == F.col("m_match_id")).select(
+    image_of = lambda rows, since: rows.select(since.cast("bigint").alias("m_since"), *[F.col(c).alias(f"m_{c}") for c in cols])
+    stored = image_of(t.request_matches, F.lit(None))
+    matches = stored.unionByName(image_of(created, F.col("seq")))
+    given = donations.join(matches, (F.col("request_id") == F.col("m_request_id")) & (F.col("donor_id") == F.col("m_donor_id"))
+                           & (F.col("m_since").isNull() | (F.col("m_since") < F.col("seq"))))
+    applied = jobs.first_by_seq(answers, ["match_id"]).join(
+        stored.where("m_match_status = 'suggested'"), F.col("match_id") == F.col("m_match_id")).select(
         "seq", "received_at", "new_status", F.lit(1).alias("step"), *stored.columns).unionByName(given.select(
             "seq", F.col("created_at").alias("received_at"), F.lit("completed").alias("new_status"),
             F.lit(3).alias("step"), *stored.columns))
     in_order = {"_b": scans.seq_bucket(F.col("seq"))}
-    events = scans.row_number(events, ["m_match_id"], [F.col("seq").asc()], in_order, "_nth")
-    # Any earlier event ends the time in which an answer counts.
-    applied = events.where((F.col("step") == 3) | ((F.col("_nth") == 1) & (F.col("m_match_status") == "suggested")))
     applied = scans.running_last(applied, ["m_match_id"], ["seq"], in_order, {"status": (F.lit(True), F.col("new_status"))})
     before = F.coalesce("status_before.v", "m_match_status")
 
@@ -126,11 +129,10 @@ def _match_updates(answers: DataFrame, donations: DataFrame, t: Tables) -> DataF
 def read_audit_log(spark: SparkSession, t: Tables, out_dir: str) -> DataFrame:
     """The audit rows of all calls that have arrived so far."""
     rows = {kind: spark.read.schema(schema).parquet(f"{out_dir}/{kind}") for kind, (_, schema) in _kinds(t).items()}
-    parts = []
-    for table, (_, key, step) in INSERTS.items():
-        new = jobs.first_by_seq(rows[table], key) if key else rows[table]
-        parts.append(L.insert_audit(new, table, keep=["seq"]).withColumn("step", F.lit(step)))
+    new = {table: jobs.first_by_seq(rows[table], key) if key else rows[table] for table, (_, key, _) in INSERTS.items()}
+    parts = [L.insert_audit(new[table], table, keep=["seq"]).withColumn("step", F.lit(step))
+             for table, (_, _, step) in INSERTS.items()]
     patches = rows["patches"].withColumn("accepted", F.lit(True))
     parts += [_donor_updates(patches, rows["donations"], t), request_audit(rows["donations"], t),
-              _match_updates(rows["answers"], rows["donations"], t)]
+              _match_updates(rows["answers"], rows["donations"], new["request_matches"], t)]
     return reduce(DataFrame.unionByName, [p.select(*AUDIT_COLUMNS) for p in parts])

@@ -165,3 +165,46 @@ def test_only_emergency_requests_notify_their_hospital(spark, tmp_path):
     notes = spark.read.parquet(f"{out}/notifications_added").collect()
     assert [(n.recipient_type, n.recipient_id, n.match_id, n.message) for n in notes] == [
         ("hospital", 2, None, "Emergency request created for O+ (3 unit(s)).")]
+
+
+def test_a_repeated_key_counts_by_its_last_value(spark, tmp_path):
+    path = folder_with(spark, tmp_path, [patch('{"is_available": true, "is_available": false}'), patch('{"phone": "1"} {}')])
+    calls = {r.seq: r.body_ok for r in jobs.ingest_api_calls(spark, path).collect()}
+    assert calls == {1: True, 2: False}
+    assert [r.is_available for r in jobs.availability_history(spark, path).collect()] == [False]
+
+
+def test_summary_lists_routes_without_calls(spark, tmp_path):
+    path = folder_with(spark, tmp_path, [patch('{"phone": "1"}')])
+    rows = {r.route: (r.calls, r.accepted, r.rejected) for r in jobs.reject_summary(spark, path).collect()}
+    assert len(rows) == 7 and rows.pop("PATCH /api/donors/me") == (1, 1, 0) and set(rows.values()) == {(0, 0, 0)}
+
+
+def test_no_requests_give_no_pool(spark, tmp_path):
+    path = folder_with(spark, tmp_path, [])
+    pq.write_table(spark.createDataFrame([], schemas.TABLES["blood_requests"]).toArrow(), tmp_path / "blood_requests.parquet")
+    assert jobs.eligible_donors(spark, path).count() == 0
+
+
+def test_audit_stream_follows_matches_through_answers_and_donations(spark, tmp_path):
+    """A pair matched and then served in the feed, and an answer that comes after the donation for its match."""
+    from hemoflow.sources.tables import load_tables
+    from hemoflow.streaming import audit
+
+    give = lambda donor: ("POST", "/api/donations", "hospital", 1, json.dumps({"donor_id": donor, "request_id": 1, "units_donated": 1}))
+    path = folder_with(spark, tmp_path, [
+        give(1), ("POST", "/api/matches", "hospital", 1, '{"request_id": 1, "donor_id": 1}'), give(1), give(2),
+        ("PATCH", "/api/matches/1/respond", "donor", 2, '{"status": "accepted"}')])
+    t = load_tables(spark, path)
+    source = tmp_path / "feed"
+    source.mkdir()
+    (tmp_path / "api_calls.parquet").rename(source / "calls.parquet")
+    out = str(tmp_path / "audit")
+    for query in audit.stream_audit_log(spark, str(source), t, out, str(tmp_path / "checkpoint")):
+        query.awaitTermination()
+    rows = audit.read_audit_log(spark, t, out).where("table_name = 'request_matches'").orderBy("seq").collect()
+    status = lambda image: image and json.loads(image)["match_status"]
+    assert [(r.seq, r.action, status(r.old_data), status(r.new_data)) for r in rows] == [
+        (2, "INSERT", None, "suggested"), (3, "UPDATE", "suggested", "completed"),
+        (4, "UPDATE", "suggested", "completed"), (5, "UPDATE", "completed", "accepted")]
+    assert rows[0].record_id == rows[1].record_id
