@@ -14,13 +14,14 @@ the true neighbours of its queries with the wanted recall.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hemoflow.llm.columns import one_by_one
 from hemoflow.llm.scratch import Scratch
 from hemoflow.llm.vectors import matrix, unit, usable_vectors, within_range
 
@@ -108,70 +109,103 @@ def _packed(rows: DataFrame, group: str, size: int, width: int) -> DataFrame:
         group, "vec_id", "embedding").mapInArrow(pack, f"{group} bigint, ids binary, vectors binary")
 
 
+def _candidates(rows: DataFrame, k: int) -> DataFrame:
+    """The rows that can be among anyone's `k` nearest: of equal vectors, those with the smallest ids. One
+    more than `k` stay, as a query is no candidate of its own."""
+    equal = Window.partitionBy("embedding").orderBy("vec_id")
+    return rows.withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= k + 1).drop("copy")
+
+
+def _nearest(stored: DataFrame, queries: DataFrame, turn: np.ndarray, k: int) -> DataFrame:
+    """(query_id, vec_id, score): the best `k` of each list for every query that looks into it.
+
+    `stored` and `queries` hold packs of (list, ids, vectors)."""
+    schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
+    turned_by = queries.sparkSession.sparkContext.broadcast(turn)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        present, asked, turned, ids, best = None, None, None, None, []
+
+        def told() -> pa.RecordBatch:
+            found = [(np.full(len(near), query_id), near, score) for query_id, (near, score) in zip(ids.tolist(), best)]
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], schema=schema)
+
+        for batch in batches:
+            for query_ids, query_data, own_ids, data in zip(*[one_by_one(batch.column(c)) for c in
+                                                              ("query_ids", "query_vectors", "ids", "vectors")]):
+                if present != (query_ids, query_data):
+                    if best:
+                        yield told()
+                    present = query_ids, query_data
+                    ids = np.frombuffer(query_ids, np.int64)
+                    asked = within_range(np.frombuffer(query_data).reshape(len(ids), -1))
+                    turned = unit(asked) @ turned_by.value
+                    best = [(np.empty(0, np.int64), np.empty(0))] * len(ids)
+                names = np.frombuffer(own_ids, np.int64)
+                vectors = within_range(np.frombuffer(data).reshape(len(names), -1))
+                lengths = np.sqrt((vectors * vectors).sum(axis=1))
+                columns = np.ascontiguousarray((unit(vectors) @ turned_by.value).T)
+                for i, own in enumerate(asked):
+                    known, scores = best[i]
+                    near = scan(turned[i], columns, 2 - 2 * float(scores[-1]) if len(known) == k else 4.0)
+                    near = near[names[near] != ids[i]]
+                    if len(near):
+                        score = (vectors[near] * own).sum(axis=1) / (lengths[near] * np.sqrt((own * own).sum()))
+                        known, scores = np.concatenate((known, names[near])), np.concatenate((scores, score))
+                        order = np.lexsort((known, -scores))[:k]
+                        best[i] = known[order], scores[order]
+        if best:
+            yield told()
+
+    # Queries lead the join, so that a pack of them meets all vectors of its list in a row and is answered once.
+    packs = queries.select("list", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
+    met = packs.hint("merge").join(stored, "list").select("query_ids", "query_vectors", "ids", "vectors")
+    return met.mapInArrow(answer, "query_id bigint, vec_id bigint, score double")
+
+
 def search(table: DataFrame, asked: Column, k: int = 5) -> DataFrame:
     """The `k` rows nearest to each row for which `asked` holds, by cosine: query_id, rank (from 1, ties to
     the smaller vec_id), vec_id and score.
 
     Vectors that are null, zero or hold a null or non-finite component take no part; nor do rows
     without a vec_id. A row is no candidate for a query of its own vec_id; queries that share one
-    are answered as the first of them in vector order."""
+    are answered as the first of them in vector order. A query whose lists hold fewer than `k` others looks
+    into all lists."""
     spark = table.sparkSession
     scratch = Scratch(spark, "vector-search")
     rows = scratch.keep(usable_vectors(table).where("vec_id IS NOT NULL"), "vectors")
     sample = rows.orderBy(F.xxhash64("vec_id", "embedding")).limit(SAMPLE).select("embedding").toArrow()
-    result = "query_id bigint, vec_id bigint, score double"
     if not sample.num_rows:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     width = rows.agg(F.max(F.size("embedding"))).first()[0]
     index = Index(unit(matrix(sample.column("embedding").combine_chunks(), width)), k)
     shared = spark.sparkContext.broadcast(index)  # at most MAX_LISTS centres
 
-    def listed(probe: bool):
+    def listed(vectors: DataFrame, choose: Callable[[Index, np.ndarray], np.ndarray]) -> DataFrame:
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                points = unit(matrix(batch.column("embedding"), width))
-                found = shared.value.probed(points) if probe else shared.value.lists_of(points)[:, None]
+                found = choose(shared.value, unit(matrix(batch.column("embedding"), width)))
                 yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64).tolist(), pa.list_(pa.int64())),
                                                   *batch.columns], names=["lists", *batch.schema.names])
-        return assign
 
-    shape = "lists array<bigint>, vec_id bigint, embedding array<double>"
-    stored = _packed(rows.mapInArrow(listed(False), shape).select(
-        F.get("lists", F.lit(0)).alias("list"), "vec_id", "embedding"), "list", BLOCK, width)
-    queries = rows.where(asked).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    packs = _packed(queries.mapInArrow(listed(True), shape).select(
-        F.explode("lists").alias("list"), "vec_id", "embedding"), "list", QUERY_PACK, width)
-    schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
+        chosen = vectors.mapInArrow(assign, "lists array<bigint>, vec_id bigint, embedding array<double>")
+        return chosen.select(F.explode("lists").alias("list"), "vec_id", "embedding")
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn = shared.value.turn
-        limits: dict[int, float] = {}  # each query's k-th best squared distance so far in this task
-        for batch in batches:
-            for ids, data, query_ids, query_data in zip(*[batch.column(c).to_pylist() for c in
-                                                          ("ids", "vectors", "query_ids", "query_vectors")]):
-                ids = np.frombuffer(ids, np.int64)
-                vectors = within_range(np.frombuffer(data).reshape(-1, width))
-                lengths = np.sqrt((vectors * vectors).sum(axis=1))
-                columns = np.ascontiguousarray((unit(vectors) @ turn).T)
-                asked_vectors = within_range(np.frombuffer(query_data).reshape(-1, width))
-                turned = unit(asked_vectors) @ turn
-                out = []
-                for i, query_id in enumerate(np.frombuffer(query_ids, np.int64).tolist()):
-                    near = scan(turned[i], columns, limits.get(query_id, 4.0))
-                    near = near[ids[near] != query_id]
-                    if not len(near):
-                        continue
-                    own = asked_vectors[i]
-                    score = (vectors[near] * own).sum(axis=1) / (lengths[near] * np.sqrt((own * own).sum()))
-                    best = np.lexsort((ids[near], -score))[:k]
-                    if len(best) == k:
-                        limits[query_id] = min(limits.get(query_id, 4.0), 2 - 2 * float(score[best[-1]]))
-                    out.append((np.full(len(best), query_id), ids[near[best]], score[best]))
-                if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], schema=schema)
-
-    met = stored.join(packs.select("list", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors")),
-                      "list").select("ids", "vectors", "query_ids", "query_vectors")
+    stored = scratch.keep(_packed(listed(_candidates(rows, k), lambda index, points: index.lists_of(points)[:, None]),
+                                  "list", BLOCK, width), "lists")
+    queries = rows.where(asked).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    probing = listed(queries, lambda index, points: index.probed(points))
+    near = scratch.keep(_ranked(_nearest(stored, _packed(probing, "list", QUERY_PACK, width), index.turn, k), k), "near")
+    full = near.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    short = scratch.keep(queries.join(full, "vec_id", "left_anti"), "short")
+    if short.isEmpty():
+        return near
+    everywhere = listed(short, lambda index, points: np.tile(np.arange(len(index.centres)), (len(points), 1)))
+    rest = _ranked(_nearest(stored, _packed(everywhere, "list", QUERY_PACK, width), index.turn, k), k)
+    return near.join(short, near["query_id"] == short["vec_id"], "left_anti").unionByName(rest)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    return met.mapInArrow(answer, result).withColumn("rank", F.row_number().over(order)).where(
-        F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "query_id", "rank", "vec_id", "score")

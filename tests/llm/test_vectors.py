@@ -88,3 +88,16 @@ def test_few_and_no_rows(spark):
     for empty in (table.limit(0), table.where("embedding IS NULL")):
         assert vector_search.search(empty, F.col("vec_id") >= 0).count() == 0
         assert vector_dedup.deduplicate(empty).count() == empty.count()
+
+
+def test_search_finds_five_behind_empty_lists(spark):
+    """Isolated vectors beside tight clusters and many copies of one vector."""
+    rng = np.random.default_rng(3)
+    points = [rng.normal(size=8) + 40 * np.eye(8)[i % 3] for i in range(900)] + [np.ones(8)] * 500
+    points += [-5 * rng.random(8) * np.eye(8)[i % 8] - 1e-3 for i in range(20)]
+    rows = [(i, [float(x) for x in p], "", 0) for i, p in enumerate(points)]
+    found = vector_search.search(spark.createDataFrame(rows, COLUMNS), F.col("vec_id") % 5 == 0).collect()
+    assert len(found) == 5 * len([i for i in range(len(rows)) if i % 5 == 0])
+    copies = {(r.query_id, r.rank): r.vec_id for r in found if 900 <= r.query_id < 1400}
+    assert [copies[900, k] for k in range(1, 6)] == [901, 902, 903, 904, 905]
+    assert all(copies[1200, k] == 899 + k for k in range(1, 6))
