@@ -12,12 +12,10 @@ without words has an empty fingerprint.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemoflow.llm.columns import documents
+from hemoflow.llm.columns import documents, named
 
 GRAM = 3
 WINDOW = 6
@@ -30,12 +28,6 @@ _LAST = (1 << _POSITION_BITS) - 1
 _HASH_MASK = (1 << (63 - _POSITION_BITS)) - 1
 
 
-def _named(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use` of a value that is computed once, however often and wherever `use` reads it. A column of its own
-    would not do: the optimizer may put its expression back into a lambda, to be computed for each element."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _grams(words: Column) -> Column:
     """The hash and place of every gram, packed into one number each."""
     hashed = F.transform(words, lambda word, i: F.shiftleft(
@@ -52,14 +44,14 @@ def _smallest(packed: Column, covered: int) -> Column:
     # The smallest of two stretches that overlap or touch is the smallest of both together.
     reach = min(covered, WINDOW - covered)
     further = F.slice(packed, reach + 1, F.greatest(F.size(packed) - reach, F.lit(0)))
-    return _named(F.zip_with(packed, further, lambda a, b: F.least(a, b)), lambda both: _smallest(both, covered + reach))
+    return named(F.zip_with(packed, further, lambda a, b: F.least(a, b)), lambda both: _smallest(both, covered + reach))
 
 
 def fingerprint(text: Column) -> Column:
     """A text's fingerprint (null: that of an empty text): an ascending list of positions with their
     hashes, for `hashes`, `positions`, `written` and `likeness` to read."""
     words = F.regexp_extract_all(F.lower(F.coalesce(text.cast("string"), F.lit(""))), F.lit(rf"\S{{1,{LONGEST}}}"), F.lit(0))
-    return _named(words, lambda found: _named(_grams(found), lambda packed: _smallest(packed, 1)))
+    return named(words, lambda found: named(_grams(found), lambda packed: _smallest(packed, 1)))
 
 
 def hashes(fingerprint: Column) -> Column:
@@ -86,7 +78,7 @@ def likeness(a: Column, b: Column) -> Column:
         both, either = (F.size(f(sides["a"], sides["b"])) for f in (F.array_intersect, F.array_union))
         return F.when(either == 0, 1.0).otherwise(both / either)
 
-    return _named(F.struct(hashes(a).alias("a"), hashes(b).alias("b")), shared)
+    return named(F.struct(hashes(a).alias("a"), hashes(b).alias("b")), shared)
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:

@@ -33,8 +33,8 @@ def test_replies_are_linked_through_their_quotes(spark):
         (1, 3): (1, 1, 2, "Friday."),
         (1, 4): (1, 3, 3, "Good."),
         (1, 5): (2, 2, 2, "Again?"),
-        (1, 6): (6, None, 1, "Hello"),
-        (2, 1): (1, None, 1, "another list"),
+        (1, 6): (6, None, 1, "> nobody wrote this\nHello"),
+        (2, 1): (1, None, 1, "> Friday.\nanother list"),
         (2, 2): (2, None, 1, ""),
     }
 
@@ -48,6 +48,20 @@ def test_long_threads_and_odd_rows(spark):
     assert linked(spark, []) == {}
 
 
+def test_only_linked_quotes_and_their_announcements_go(spark):
+    """Made-up messages with lines that look like quotes, many marks and long blanks."""
+    shell = "Run this:\n> select 1\nOn Monday Bob wrote:\nthe end"
+    marks, blank = ">" * 100_000, " " * 1_000_000
+    found = linked(spark, [
+        (1, 1, "ann", "first\nsecond"), (1, 2, "bob", shell),
+        (1, 3, "cy", "On Monday Ann wrote:\n\n> first\n>\n> > never written\n> second\n\nOn Tuesday Ann wrote:\n mine"),
+        (1, 4, "dee", f"{marks} first\nyes"), (1, 5, "eve", f"a{blank}b{blank}"), (1, 6, "fay", marks), (1, 7, "gil", blank)])
+    assert found[1, 2] == (2, None, 1, shell)
+    assert found[1, 3] == (1, 1, 2, "> > never written\n\nOn Tuesday Ann wrote:\n mine")
+    assert found[1, 4][1] == 1 and found[1, 4][3] == "yes"
+    assert found[1, 5][3] == f"a{blank}b" and found[1, 6][3] == marks and found[1, 7][3] == ""
+
+
 def test_messages_of_one_place_stay_whole_and_apart(spark):
     """A made-up list where two people write at once and some rows are repeated or lack their place."""
     rows = [
@@ -68,7 +82,7 @@ def test_messages_of_one_place_stay_whole_and_apart(spark):
         (1, 1, "bob", None, 1, 0, "Hello all.\nThe bus is late."),
         (1, 2, "cy", 1, 2, 2, "Yes."),
         (1, 2, "dee", 1, 2, 2, "Again?"),
-        (1, None, "eve", None, 1, 0, "Hi."),
+        (1, None, "eve", None, 1, 0, "> Hello all.\nHi."),
         (1, None, "eve", None, 1, 0, "Bye."),
         (None, 3, None, None, 1, 0, "Hi."),
     ], key=str)
