@@ -34,9 +34,9 @@ from hemoflow.llm.components import components
 from hemoflow.llm.scratch import Scratch, stored
 
 # Signatures that one task matches at a time, about.
-BUCKET_SIGNATURES = 1 << 18
+BUCKET_SIGNATURES = 1 << 16
 # Documents whose signatures are dealt out together.
-DEALT_DOCUMENTS = 2048
+DEALT_DOCUMENTS = 1024
 # Regions up to this many documents are searched within one task.
 REGION_DOCUMENTS = 2048
 # Bits of the table that tells which sets a list of pairs may need. Its size, and so that of its

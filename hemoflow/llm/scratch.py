@@ -12,11 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from hemoflow.session import work_folder
 
 
+# Rows go to Python workers in batches of at most this size. Spark's default of 10,000 rows a batch would
+# hold hundreds of megabytes where texts are long, in the worker and in the executor.
+BATCH_BYTES = "4m"
+
+
 class Scratch:
     """A new folder for the tables of one run."""
 
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
         self.root = work_folder(spark, job)
         self._made: set[str] = set()
 
