@@ -3,6 +3,8 @@
 A byte-level tokenizer never joins a blank-led word to what stands before it,
 so a text is encoded word by word and each worker remembers the ids of the
 words it has met: common words are looked up instead of being merged anew.
+The name of an added token in a text, such as that of the end of a text, becomes
+that token's id, as in a plain call of the tokenizer.
 """
 
 from __future__ import annotations
@@ -88,7 +90,7 @@ class TextEncoder:
     def __init__(self, model: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(model)
-        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.names = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self.words = KnownWords(tokenizer, " ")
 
     @classmethod
@@ -100,7 +102,7 @@ class TextEncoder:
         return cls._by_file[key]
 
     def encode(self, text: str) -> bytes:
-        if " " in text and _LONG_BLANK.search(text):
+        if " " in text and _LONG_BLANK.search(text) or any(name in text for name in self.names):
             return self.words.plain(text)
         first, *rest = text.split(" ")
         return (self.words.line_starts[first] if first else b"") + b"".join(map(self.words.__getitem__, rest))
