@@ -52,7 +52,7 @@ def open_places(t: Tables) -> DataFrame:
 def _donor_lists(t: Tables, places: DataFrame, as_of: dt.date | str) -> DataFrame:
     """(rg, list_location, at, donor_id, ...): the ranked donors of every list, as far as all places together could reach."""
     order = matching._class_order()
-    buckets = {k: c for k, c in matching._rank_buckets().items() if k != "_b_loc"}
+    buckets = {k: c for k, c in matching.rank_buckets().items() if k != "_b_loc"}
     donors = matching.candidates(matching.eligible_pool(t.donors, as_of), t).join(
         F.broadcast(places.select("rg").distinct()), "rg")  # at most the eight groups
     everyone = scans.row_number(donors, ["rg"], order, buckets, "at").withColumn("list_location", F.lit(ANYWHERE).cast("bigint"))

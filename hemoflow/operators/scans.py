@@ -37,7 +37,7 @@ def _bucketed(df: DataFrame, buckets: dict[str, Column]) -> tuple[DataFrame, lis
 
 
 def row_number(df: DataFrame, keys: list[str], order: list[Column],
-               buckets: dict[str, Column], name: str) -> DataFrame:
+               buckets: dict[str, Column], name: str, dtype: str = "int") -> DataFrame:
     """Add `name`, the 1-based position of each row within its key by `order`.
 
     `buckets` maps new column names to non-null expressions that ascend with
@@ -51,7 +51,7 @@ def row_number(df: DataFrame, keys: list[str], order: list[Column],
         "_offset", F.coalesce(F.sum("_bucket_rows").over(carry), F.lit(0)).cast("bigint")
     ).drop("_bucket_rows")
     out = df.join(counts, on=[*keys, *bcols], how="inner")
-    return out.withColumn(name, (F.col("_rn_in_bucket") + F.col("_offset")).cast("int")).drop(
+    return out.withColumn(name, (F.col("_rn_in_bucket") + F.col("_offset")).cast(dtype)).drop(
         "_rn_in_bucket", "_offset", *bcols
     )
 

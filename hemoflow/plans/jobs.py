@@ -20,6 +20,7 @@ from hemoflow.operators import matching as M
 from hemoflow.operators import reports as R
 from hemoflow.operators import state as S
 from hemoflow.operators import validate as V
+from hemoflow.operators import call_lists
 from hemoflow.operators.accounts import export_account_data as _export_account_data
 from hemoflow.operators.assignment import assign_donors_to_requests as _assign_donors_to_requests
 from hemoflow.operators.duplicates import duplicate_donor_accounts as _duplicate_donor_accounts
@@ -60,7 +61,7 @@ def eligible_donors(spark: SparkSession, tables_dir: str, request_id: int | None
     """Pool of one request; by default the stored request with the lowest id."""
     t = _t(spark, tables_dir)
     if request_id is None:
-        request_id = t.blood_requests.agg(F.min("request_id")).first()[0]
+        request_id = t.blood_requests.agg(F.min("request_id")).first()[0]  # null without requests: an empty pool
     return M.eligible_donors(t, request_id, as_of=E.DEFAULT_AS_OF)
 
 
@@ -93,6 +94,14 @@ def serve_eligible_donor_calls(spark: SparkSession, tables_dir: str) -> DataFram
     return M.serve_eligible_donor_calls(_calls(t, feed.ELIGIBLE_DONORS), t)
 
 
+def donor_call_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return call_lists.donor_call_lists(_t(spark, tables_dir))
+
+
+def recheck_open_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return call_lists.recheck_open_matches(_t(spark, tables_dir))
+
+
 # ----------------------------------------------------------------- reports
 
 

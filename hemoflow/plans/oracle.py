@@ -9,7 +9,7 @@ tested against brute-force models instead and have no entry here.
 
 from __future__ import annotations
 
-from hemoflow.operators import deletes, logs, matching, reports
+from hemoflow.operators import call_lists, deletes, logs, matching, reports
 from hemoflow.sources import feed
 
 
@@ -22,6 +22,8 @@ def reference_sql() -> dict[str, str]:
         "request_pool_sizes": matching.REQUEST_POOL_SIZES_SQL,
         "supply_demand_by_city_group": matching.SUPPLY_DEMAND_BY_CITY_GROUP_SQL,
         "donor_next_eligible": matching.DONOR_NEXT_ELIGIBLE_SQL,
+        "donor_call_lists": call_lists.DONOR_CALL_LISTS_SQL,
+        "recheck_open_matches": call_lists.RECHECK_OPEN_MATCHES_SQL,
         "invalid_stored_matches": matching.INVALID_STORED_MATCHES_SQL,
         "hospital_dashboard": reports.HOSPITAL_DASHBOARD_SQL,
         "donor_dashboard": reports.DONOR_DASHBOARD_SQL,
