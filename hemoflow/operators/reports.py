@@ -376,7 +376,7 @@ def _json_text(v: Column) -> Column:
     return F.coalesce(F.to_json(v), F.lit("null"))
 
 
-def _image_fields(image: Column) -> Column:
+def image_fields(image: Column) -> Column:
     """An image's values by key; null unless the text is one JSON object and nothing else."""
     return F.when(B.is_object(B.parse_body(image)), F.from_json(image, "map<string,variant>"))
 
@@ -384,7 +384,7 @@ def _image_fields(image: Column) -> Column:
 def audit_field_changes(t: Tables) -> DataFrame:
     """One row per (audited update, changed key), from the stored images."""
     a = t.audit_logs.where(F.col("action") == "UPDATE")
-    a = a.withColumns({"_o": _image_fields(F.col("old_data")), "_n": _image_fields(F.col("new_data"))}).where(F.col("_o").isNotNull() & F.col("_n").isNotNull())
+    a = a.withColumns({"_o": image_fields(F.col("old_data")), "_n": image_fields(F.col("new_data"))}).where(F.col("_o").isNotNull() & F.col("_n").isNotNull())
     keys = a.select(
         "audit_id", "table_name", "record_id", "_o", "_n",
         F.explode(F.array_union(F.map_keys("_o"), F.map_keys("_n"))).alias("field"),
@@ -418,7 +418,7 @@ def reconcile_audit_log(t: Tables) -> DataFrame:
     rows = last.select("table_name", "record_id", F.lit("").alias("field"), whole.alias("kind"),
                        none.alias("logged_value"), none.alias("stored_value")).where("kind IS NOT NULL")
     both = last.where(~F.col("is_deleted") & F.col("stored").isNotNull()).select(
-        "table_name", "record_id", _image_fields(F.col("image")).alias("_l"), F.from_json("stored", "map<string,variant>").alias("_s"))
+        "table_name", "record_id", image_fields(F.col("image")).alias("_l"), F.from_json("stored", "map<string,variant>").alias("_s"))
     fields = both.where("_l IS NOT NULL").select("table_name", "record_id", "_l", F.explode("_s").alias("field", "_v"))
     logged, now = F.col("_l")[F.col("field")], F.col("_v")
     moment = F.col("field").isin(*set(L.CREATED_AT.values()))

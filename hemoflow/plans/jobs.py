@@ -8,6 +8,8 @@ ids, the size of the lookups, the feed staged by route, or a stream.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from hemoflow.operators import call_lists
 from hemoflow.operators.accounts import export_account_data as _export_account_data
 from hemoflow.operators.assignment import assign_donors_to_requests as _assign_donors_to_requests
 from hemoflow.operators.duplicates import duplicate_donor_accounts as _duplicate_donor_accounts
+from hemoflow.operators.restore import restore_tables_as_of as _restore_tables_as_of
+from hemoflow.plans import sql_names
 from hemoflow.session import materialize
 from hemoflow.sources import feed
 from hemoflow.sources.tables import Tables, load_tables
@@ -201,6 +205,10 @@ def audit_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.audit_field_changes(_t(spark, tables_dir))
 
 
+def sql_example_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sql_names.sql_example_queries(_t(spark, tables_dir))
+
+
 # ----------------------------------------------------------------- derived logs
 
 
@@ -237,6 +245,10 @@ def reconcile_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.reconcile_audit_log(_t(spark, tables_dir))
 
 
+def restore_tables_as_of(spark: SparkSession, tables_dir: str, moment: dt.datetime = dt.datetime(2025, 7, 1)) -> DataFrame:
+    return _restore_tables_as_of(_t(spark, tables_dir), moment)
+
+
 def duplicate_donor_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _duplicate_donor_accounts(_t(spark, tables_dir).donors)
 

@@ -12,6 +12,7 @@ above the stored ones: `highest id + seq` for one row per call, and
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,9 @@ from hemoflow.operators import deletes
 from hemoflow.operators import logs as L
 from hemoflow.operators import state as S
 from hemoflow.operators import validate as V
+from hemoflow.operators.anonymize import COPIED_TABLES, anonymous_table
 from hemoflow.operators.bulk_load import resolve_names
+from hemoflow.operators.restore import restore_tables_as_of, restored_rows
 from hemoflow.sources import feed, schemas
 from hemoflow.session import materialize
 from hemoflow.sources.tables import Tables, load_tables
@@ -192,6 +195,21 @@ def write_purge_matches_and_donors(spark: SparkSession, tables_dir: str, out_dir
     _write_deletions(t, deletes.purge_matches_and_donors(t), out_dir, now)
 
 
+def write_restored_tables(spark: SparkSession, tables_dir: str, out_dir: str, moment: dt.datetime) -> None:
+    """The five audited tables as they stood at `moment`; records that can't be read back go to `quarantine`."""
+    t = load_tables(spark, tables_dir)
+    records = materialize(restore_tables_as_of(t, moment))
+    restored = {name: restored_rows(records, t, name) for name in L.AUDITED_TABLES}
+    _save({name: rows for name, (rows, _) in restored.items()}
+          | {"quarantine": reduce(DataFrame.unionByName, [unusable for _, unusable in restored.values()])}, out_dir)
+
+
+def write_anonymized_tables(spark: SparkSession, tables_dir: str, out_dir: str, secret: str) -> None:
+    """A copy of every table and of the call feed without personal data, under the same names."""
+    t = load_tables(spark, tables_dir)
+    _save({f"{name}.parquet": anonymous_table(t, name, secret) for name in COPIED_TABLES}, out_dir)
+
+
 def write_bulk_load(spark: SparkSession, rows: DataFrame, ids: list[str], tables_dir: str, out_dir: str) -> None:
     """Resolve the names in load rows to `ids`; rows whose names all resolve go to `resolved`, the others to `rejected`."""
     found = resolve_names(rows, load_tables(spark, tables_dir), *ids)
