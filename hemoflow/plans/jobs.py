@@ -95,7 +95,7 @@ def compatibility_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def serve_eligible_donor_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return M.serve_eligible_donor_calls(_calls(t, feed.ELIGIBLE_DONORS), t)
+    return call_lists.serve_eligible_donor_calls(_calls(t, feed.ELIGIBLE_DONORS), t)
 
 
 def donor_call_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
