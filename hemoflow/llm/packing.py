@@ -116,22 +116,22 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer_dir: str |
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add `sequence_id` and `offset` to stored pieces with a `length` of 1 to `capacity`.
+    """Add `sequence_id` and `offset` to stored pieces with a `length` of 1 to `capacity` and a unique `row_id`.
 
-    Sequences filled by one piece have negative ids. Other columns are kept."""
+    The row ids deal the pieces to packing groups, so repeated rows don't meet in one. They must be stored: a task that
+    runs again has to find the same ones. Sequences filled by one piece have negative ids. Other columns are kept."""
     groups = max(1, -(-pieces.where(F.col("length") < capacity).count() // GROUP_PIECES))
     full = pieces.where(F.col("length") == capacity).select(
-        "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"))
+        "*", (-1 - F.col("row_id")).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset")).drop("row_id")
     part = pieces.where(F.col("length") < capacity).withColumn(
-        "pack_group", F.pmod(F.xxhash64("doc_id", "piece", "length", "ids_crc32"), F.lit(groups)))
+        "pack_group", F.pmod(F.xxhash64("row_id"), F.lit(groups)))
 
     def place(table: pa.Table) -> pa.Table:
         # Sorted input makes a repeated run place every piece alike.
-        table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending"),
-                               ("ids_crc32", "ascending")])
+        table = table.sort_by([("length", "descending"), ("row_id", "ascending")])
         sequence, offset = best_fit_decreasing(table.column("length").to_numpy(), capacity)
         group = table.column("pack_group")[0].as_py()
-        return table.drop_columns("pack_group").append_column(
+        return table.drop_columns(["pack_group", "row_id"]).append_column(
             "sequence_id", pa.array(sequence + (group << 32))).append_column("offset", pa.array(offset))
 
     schema = full.schema
@@ -141,5 +141,5 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def pack_documents(docs: DataFrame, capacity: int = CAPACITY, tokenizer_dir: str | None = None,
                    end_id: int = END_OF_TEXT, with_ids: bool = False) -> DataFrame:
     """Tokenize documents, once, and pack them into sequences of at most `capacity` tokens."""
-    pieces = token_pieces(docs, capacity, tokenizer_dir, end_id, with_ids)
+    pieces = token_pieces(docs, capacity, tokenizer_dir, end_id, with_ids).withColumn("row_id", F.monotonically_increasing_id())
     return pack(Scratch(docs.sparkSession, "sequence-packing").keep(pieces, "pieces"), capacity)
