@@ -5,7 +5,8 @@ their cells on a grid as wide as the join distance. The sequence is cut into
 blocks. Starting from the whole sequence joined with itself, pairs of
 intervals are divided again and again, and pairs whose bounding boxes lie
 further apart than the distance are dropped. Pairs of blocks that remain are
-compared in full.
+compared in full, tile by tile: a task holds one stretch of the sequence while
+the blocks of another pass by, so a block travels once per tile, not per pair.
 
 Equal vectors are one point of the join with a weight, and a pair of blocks
 returns link counts and local groups, never the links themselves.
@@ -23,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hemoflow.llm.columns import one_by_one
 from hemoflow.llm.components import components
 from hemoflow.llm.scratch import Scratch, stored
 from hemoflow.llm.vectors import matrix, unit, usable, usable_vectors
@@ -32,6 +34,10 @@ BLOCK = 1024
 GRID_DIMENSIONS = 6
 # Each step divides an interval into so many.
 FAN_OUT = 16
+# A tile is at most so many bytes of vectors wide, as much as a task holds.
+TILE_BYTES = 1 << 26
+# So many stretches at least share the work among tasks; each block travels about once per stretch.
+STRETCHES = 8
 
 
 def principal_directions(points: DataFrame, width: int) -> np.ndarray:
@@ -124,36 +130,56 @@ def _local_groups(links: np.ndarray, left: np.ndarray, right: np.ndarray) -> tup
         left, right = rows, columns
 
 
-def block_links(pairs: DataFrame, blocks: DataFrame, width: int, cosine: float) -> DataFrame:
+def tiles(pairs: DataFrame, side: int) -> DataFrame:
+    """Which blocks the tiles of `side` blocks need for the pairs (a, b): row, col, block, partners.
+
+    Blocks without partners are held, and those with partners are compared with these held ones."""
+    placed = pairs.select(F.floor(F.col("a") / side).alias("row"), F.floor(F.col("b") / side).alias("col"), "a", "b")
+    held = placed.select("row", "col", F.col("a").alias("block"), F.lit(None).cast("array<bigint>").alias("partners")).distinct()
+    return held.unionByName(placed.groupBy("row", "col", F.col("b").alias("block")).agg(F.collect_list("a").alias("partners")))
+
+
+def block_links(pairs: DataFrame, blocks: DataFrame, n_blocks: int, width: int, cosine: float) -> DataFrame:
     """Per pair of blocks and linked point: uid, links (weight of its partners there), low (the
     smallest uid it reaches there)."""
     schema = pa.schema([("uid", pa.int64()), ("links", pa.int64()), ("low", pa.int64())])
+    side = max(1, min(TILE_BYTES // (8 * BLOCK * width), math.ceil(n_blocks / STRETCHES)))
+    stretches = math.ceil(n_blocks / side)
+
+    def linked(one: tuple, other: tuple, same: bool) -> pa.RecordBatch | None:
+        (x, u, w), (y, v, z) = one, other
+        links = x @ y.T >= cosine
+        if same:
+            np.fill_diagonal(links, False)
+        rows, columns = np.flatnonzero(links.any(axis=1)), np.flatnonzero(links.any(axis=0))
+        if not len(rows):
+            return None
+        links = links[np.ix_(rows, columns)]
+        low_u, low_v = _local_groups(links, u[rows], v[columns])
+        out = [(u[rows], links @ z[columns], low_u)]
+        if not same:
+            out.append((v[columns], links.T @ w[rows], low_v))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], schema=schema)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        present, held = None, {}
         for batch in batches:
-            for i in range(batch.num_rows):
-                one = {c: batch.column(c)[i].as_py() for c in batch.schema.names}
-                (x, u, w), (y, v, z) = (
-                    (np.frombuffer(one[f"vectors_{s}"]).reshape(-1, width), np.frombuffer(one[f"uids_{s}"], np.int64),
-                     np.frombuffer(one[f"weights_{s}"], np.int64)) for s in "ab")
-                links = x @ y.T >= cosine
-                same = one["a"] == one["b"]
-                if same:
-                    np.fill_diagonal(links, False)
-                rows, columns = np.flatnonzero(links.any(axis=1)), np.flatnonzero(links.any(axis=0))
-                if not len(rows):
-                    continue
-                links = links[np.ix_(rows, columns)]
-                low_u, low_v = _local_groups(links, u[rows], v[columns])
-                out = [(u[rows], links @ z[columns], low_u)]
-                if not same:
-                    out.append((v[columns], links.T @ w[rows], low_v))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], schema=schema)
-
-    for side in "ab":
-        pairs = pairs.join(blocks.select(F.col("block").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in
-                                                                      ("vectors", "uids", "weights")]), side)
-    return pairs.mapInArrow(compare, "uid bigint, links bigint, low bigint")
+            for row, col, block, partners, vectors, uids, weights in zip(*map(one_by_one, batch.columns)):
+                if (row, col) != present:
+                    present, held = (row, col), {}
+                points = (np.frombuffer(vectors).reshape(-1, width), np.frombuffer(uids, np.int64),
+                          np.frombuffer(weights, np.int64))
+                if partners is None:
+                    held[block] = points
+                for partner in partners or ():
+                    found = linked(held[partner], points, partner == block)
+                    if found is not None:
+                        yield found
+
+    needed = tiles(pairs, side).join(blocks.select("block", "vectors", "uids", "weights"), "block")
+    return needed.repartition(stretches * (stretches + 1) // 2, "row", "col").sortWithinPartitions(
+        "row", "col", F.col("partners").isNotNull(), "block").select(
+        "row", "col", "block", "partners", "vectors", "uids", "weights").mapInArrow(compare, "uid bigint, links bigint, low bigint")
 
 
 def deduplicate(table: DataFrame, cosine: float = 0.9) -> DataFrame:
@@ -188,8 +214,9 @@ def deduplicate(table: DataFrame, cosine: float = 0.9) -> DataFrame:
     blocks = cut.join(F.broadcast(counts.select("part", before.alias("first"))), "part").withColumn(
         "block", F.col("first") + F.col("place"))
     boxes = blocks.select("block", *[c for c in cut.columns if c[:3] in ("lo_", "hi_")])
-    pairs = stored(close_blocks(boxes, cut.count(), distance))
-    found = stored(block_links(pairs, blocks, width, cosine))
+    n_blocks = cut.count()
+    pairs = stored(close_blocks(boxes, n_blocks, distance))
+    found = stored(block_links(pairs, blocks, n_blocks, width, cosine))
     groups = components(found.select(F.col("uid").alias("a"), F.col("low").alias("b")))
     linked = found.groupBy("uid").agg(F.sum("links").alias("links"))
     classes = points.select("key_a", "key_b", "uid", "weight").join(linked, "uid", "left").join(

@@ -57,6 +57,15 @@ def test_groups_equal_brute_force(spark, width, monkeypatch):
     assert found == wanted
 
 
+def test_blocks_travel_once_per_tile_and_all_pairs_meet(spark):
+    wanted = [(a, b) for b in range(40) for a in range(b + 1)]
+    needed = vector_dedup.tiles(spark.createDataFrame(wanted, "a bigint, b bigint"), 10).collect()
+    held = {(r.row, r.col, r.block) for r in needed if r.partners is None}
+    met = [(a, r.block) for r in needed for a in r.partners or () if (r.row, r.col, a) in held]
+    assert sorted(met) == sorted(wanted)
+    assert len(needed) == 40 * (4 + 1)  # 820 pairs would need 1640 blocks
+
+
 def test_search_finds_the_nearest(spark):
     rows = clusters(1500, 32, 7)
     k = 5
