@@ -27,6 +27,7 @@ from hemoflow.operators import commands as C
 from hemoflow.operators import logs as L
 from hemoflow.operators import scans
 from hemoflow.operators.state import patch_audit, request_audit
+from hemoflow.sources import feed
 from hemoflow.sources.tables import Tables
 from hemoflow.streaming import jobs
 
@@ -60,6 +61,12 @@ def _new_matches(calls: DataFrame, t: Tables) -> DataFrame:
         "created_at", "matched_at")
 
 
+# Kind of accepted call -> the route it comes by.
+ROUTES = {
+    "blood_requests": feed.CREATE_REQUEST, "donations": feed.RECORD_DONATION, "donors": feed.SIGNUP_DONOR,
+    "hospitals": feed.SIGNUP_HOSPITAL, "request_matches": feed.CREATE_MATCH, "patches": feed.PATCH_DONOR,
+    "answers": feed.RESPOND_MATCH,
+}
 # Table -> (its new rows, the key of which only the first call creates a row, the place among a call's changes).
 INSERTS = {
     "blood_requests": (_new_requests, [], 1),
@@ -87,7 +94,7 @@ def stream_audit_log(spark: SparkSession, source: str, t: Tables, out_dir: str,
                      available_now: bool = True, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     queries = []
     for kind, (find, schema) in _kinds(t).items():
-        calls = jobs._calls(jobs.read_feed_stream(spark, source, max_files_per_trigger))
+        calls = jobs._calls(jobs.read_feed_stream(spark, source, max_files_per_trigger), ROUTES[kind])
         queries.append(jobs.append_rows(find(calls, t), schema, f"{out_dir}/{kind}", f"{checkpoint}/{kind}", available_now))
     return queries
 

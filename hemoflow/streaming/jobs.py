@@ -46,8 +46,10 @@ def _dedupe(calls: DataFrame) -> DataFrame:
     return calls.dropDuplicates(["seq"])
 
 
-def _calls(stream: DataFrame) -> DataFrame:
-    return feed.calls_with_body(_dedupe(feed.split_calls(feed.on_routes(stream, feed.WRITE_ROUTES))))
+def _calls(stream: DataFrame, route: str) -> DataFrame:
+    """The calls of the one route a query acts on. Others are left out before the deduplication, which would shuffle
+    their bodies and keep their `seq` in every query's state."""
+    return feed.calls_with_body(_dedupe(feed.split_calls(feed.on_routes(stream, (route,)))))
 
 
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -146,12 +148,12 @@ def stream_change_logs(spark: SparkSession, source: str, t: Tables, out_dir: str
     only for the lowest `seq` that names a pair, and that call may arrive
     last, so the calls are kept and the reader picks the first of each pair."""
     queries = []
-    for kind, build, schema in (
-        ("request_created", _request_notices, NOTICE_SCHEMA),
-        ("donation_confirmed", _donation_notices, NOTICE_SCHEMA),
-        ("match_calls", match_calls, MATCH_CALLS),
+    for kind, route, build, schema in (
+        ("request_created", feed.CREATE_REQUEST, _request_notices, NOTICE_SCHEMA),
+        ("donation_confirmed", feed.RECORD_DONATION, _donation_notices, NOTICE_SCHEMA),
+        ("match_calls", feed.CREATE_MATCH, match_calls, MATCH_CALLS),
     ):
-        calls = _calls(read_feed_stream(spark, source, max_files_per_trigger))
+        calls = _calls(read_feed_stream(spark, source, max_files_per_trigger), route)
         queries.append(append_rows(build(calls, t), schema, f"{out_dir}/{kind}", f"{checkpoint}/{kind}", available_now))
     return queries
 
@@ -180,7 +182,7 @@ def stream_fulfillment(spark: SparkSession, source: str, t: Tables, out_dir: str
     their batch id. A replayed batch recomputes the same totals, so the
     latest row per request is right however often a batch was written."""
     stream = read_feed_stream(spark, source, max_files_per_trigger)
-    d = C.donation_records(_calls(stream), t).where(F.col("accepted") & F.col("request_id").isNotNull())
+    d = C.donation_records(_calls(stream, feed.RECORD_DONATION), t).where(F.col("accepted") & F.col("request_id").isNotNull())
     totals = d.groupBy("request_id").agg(F.sum("units_donated").alias("added"))
     requests = t.blood_requests.select("request_id", "units_needed", "units_fulfilled")
 
@@ -224,7 +226,7 @@ def stream_availability(spark: SparkSession, source: str, t: Tables, out_dir: st
 
     Whether a call flips the value depends on the call before it in `seq`
     order, which may arrive later, so that is decided over all calls when read."""
-    calls = _calls(read_feed_stream(spark, source, max_files_per_trigger))
+    calls = _calls(read_feed_stream(spark, source, max_files_per_trigger), feed.PATCH_DONOR)
     patches = donor_patches(calls, t).where("set_is_available")
     return append_rows(patches, DONOR_PATCHES, out_dir, checkpoint, available_now)
 

@@ -119,6 +119,9 @@ def test_stream_audit_log(spark, feed_parts, tmp_path):
     folder, out = _run_twice(
         spark, feed_parts,
         lambda s, src, t, o, c: SA.stream_audit_log(s, src, t, o, c, max_files_per_trigger=1), tmp_path)
+    # Each query remembers the calls of its own route only, so all together hold no call twice.
+    kept = [r.key.seq for kind in SA.ROUTES for r in spark.read.format("statestore").load(str(tmp_path / "cp" / kind)).collect()]
+    assert kept and len(kept) == len(set(kept))
     got = SA.read_audit_log(spark, load_tables(spark, folder), out).toPandas()
     assert not got.duplicated(["seq", "table_name", "record_id", "step"]).any()
 
