@@ -6,8 +6,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from hemoflow.llm import jaccard_join, words
+from hemoflow.llm.scratch import stored
 
 COLUMNS = "doc_id bigint, text string, uid string, region int, n int"
 
@@ -115,6 +117,30 @@ def test_one_row_of_each_group_stays_though_ids_repeat_or_lack(spark):
         (1, "a b c d e f g"), (0, "Q r s t u v w"), (2, "h i j k l m"), (None, "x y z"), (3, ""), (4, None)], key=str)
 
 
+def test_numbers_in_halves_are_whole_again():
+    import numpy as np
+
+    uids = np.array([0, 5, (7 << 33) + 1, (1 << 62) + (1 << 32) - 1])
+    assert (jaccard_join._whole(jaccard_join._halves(uids)) == uids).all()
+
+
+def test_texts_are_not_shuffled_to_leave_out_copies(spark):
+    rows = [(i, f"a b c d e f g {i % 150}", "", 0, 0) for i in range(200)]
+    out = jaccard_join.without_copies(spark.createDataFrame(rows, COLUMNS).repartition(3))
+    assert sorted(r.doc_id for r in out.collect()) == list(range(150))
+    assert "hashpartitioning" not in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {f.getName() for f in spark.sparkContext._jvm.scala.jdk.javaapi.CollectionConverters.asJava(
+        disk.getAllFiles()) if f.getName().startswith("shuffle_")}
+    before = shuffled()
+    kept = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    assert shuffled() <= before
+    assert kept.count() == 7
+
+
 def test_a_long_text_is_hashed_in_parts_like_a_short_one(monkeypatch):
     text = b"one  two\tthree\nfour FIVE " * 40 + b"x" * 300 + b" end"
     whole = words.word_hashes([text, b"", b"two"])
