@@ -1,38 +1,42 @@
 """Donors assigned to all open requests at once, each donor to one request.
 
 Requests are served by urgency, then age, and each takes the best donors no
-earlier one took. Done one request after the other that would be a chain as
-long as the table; here it is a repeated comparison of ranked lists.
-
-Every missing unit is a place, numbered in the order of service. All requests
-of a blood group rank donors alike, but for those of their own location, who come first. So
-there is one list per group and location, of the local donors, and one
-per group, of all donors, for the places the local ones don't fill. In each round a list
-deals its donors to its places in order, leaving out those who went elsewhere, and
-each donor picks the earliest of the places offered. Lists then count again
-without the donors they lost. The first place has its donor after one round, and
-every place soon after all earlier ones it competes with, until a round changes nothing.
+earlier one took. Every missing unit is a place, numbered in the order of service.
+
+Donors of one blood group and location form a queue, in which whoever gave longest ago
+comes first. All requests agree on that order and differ only in the queues they
+turn to, so every queue is emptied from its front, and what earlier
+places took is told by one number a queue. Places are served stretch by
+stretch. A stretch only needs the fronts of the queues, as far as its places could reach,
+so no task ever holds more than a bounded part of the places and donors.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemoflow.functions import eligibility as E
+from hemoflow.functions.blood import compatibility_matrix
 from hemoflow.operators import matching, scans
-from hemoflow.session import stored
+from hemoflow.session import stored, work_folder
 from hemoflow.sources.tables import Tables
 
 URGENCIES = ["emergency", "high", "medium", "low"]
-# Stands for "anywhere" in the key of a group's list of all donors.
-ANYWHERE = -1
+# Places served together.
+STRETCH = 1 << 16
+# Stands for a missing location in the key of a queue. No place is local to it.
+NOWHERE = -1
 
-
-def _number_bucket(number: str) -> dict[str, Column]:
-    return {"_stretch": F.floor(F.col(number) / scans.SEQ_BUCKET)}
+_SERVED = pa.schema([
+    ("donor_id", pa.int64()), ("request_id", pa.int64()), ("same_location", pa.bool_()), ("exact_blood_group", pa.bool_()),
+    ("blood_group_id", pa.int64()), ("queue_location", pa.int64()), ("at", pa.int64())])
+_SERVED_SQL = ("donor_id bigint, request_id bigint, same_location boolean, exact_blood_group boolean, blood_group_id bigint, "
+               "queue_location bigint, at bigint")
 
 
 def open_places(t: Tables) -> DataFrame:
@@ -49,18 +53,76 @@ def open_places(t: Tables) -> DataFrame:
                           F.explode(F.sequence(F.col("last") - F.col("missing") + 1, F.col("last"))).alias("place"))
 
 
-def _donor_lists(t: Tables, places: DataFrame, as_of: dt.date | str) -> DataFrame:
-    """(rg, list_location, at, donor_id, ...): the ranked donors of every list, as far as all places together could reach."""
-    order = matching._class_order()
-    buckets = {k: c for k, c in matching.rank_buckets().items() if k != "_b_loc"}
-    donors = matching.candidates(matching.eligible_pool(t.donors, as_of), t).join(
-        F.broadcast(places.select("rg").distinct()), "rg")  # at most the eight groups
-    everyone = scans.row_number(donors, ["rg"], order, buckets, "at").withColumn("list_location", F.lit(ANYWHERE).cast("bigint"))
-    classes = places.select("rg", F.col("class_location_id").alias("location_id")).distinct()
-    local = scans.row_number(donors.join(classes, ["rg", "location_id"]), ["rg", "location_id"], order, buckets, "at").withColumn(
-        "list_location", F.col("location_id"))
-    return everyone.unionByName(local).where(F.col("at") <= places.count()).select(
-        "rg", "list_location", "at", "donor_id", "location_id", "exact_blood_group")
+def donor_queues(t: Tables, as_of: dt.date | str) -> DataFrame:
+    """The eligible donors with their place `at` in the queue of their group and location, and `nth` in their group."""
+    buckets = {k: c for k, c in matching.rank_buckets().items() if k in ("_b_date", "_b_id")}
+    order = [F.col("last_donation_date").asc_nulls_first(), F.col("donor_id")]
+    donors = matching.eligible_pool(t.donors, as_of).distinct().withColumn(
+        "queue_location", F.coalesce("location_id", F.lit(NOWHERE)).cast("bigint"))
+    in_group = scans.row_number(donors, ["blood_group_id"], order, buckets, "nth", "bigint")
+    return scans.row_number(in_group, ["blood_group_id", "queue_location"], order, buckets, "at", "bigint").select(
+        F.col("donor_id").cast("bigint"), F.col("blood_group_id").cast("bigint"), "queue_location", "nth", "at",
+        F.coalesce(scans.day_bucket(F.col("last_donation_date")), F.lit(-(10**9))).alias("last_day"))
+
+
+def _serve(gives: dict[int, list[int]]):
+    """Serves a stretch of places in order from the fronts of the queues; `gives` lists the groups each group may receive."""
+
+    def serve(places: pa.Table, donors: pa.Table) -> pa.Table:
+        donors = donors.sort_by([("last_day", "ascending"), ("donor_id", "ascending")])
+        ids, groups, locations, at = (donors.column(c).to_pylist() for c in ("donor_id", "blood_group_id", "queue_location", "at"))
+        local, anywhere = defaultdict(list), defaultdict(list)
+        for i in reversed(range(len(ids))):
+            local[groups[i], locations[i]].append(i)
+            anywhere[groups[i]].append(i)
+        gone, nobody = set(), len(ids)
+
+        def first(queue: list[int]) -> int:
+            while queue and ids[queue[-1]] in gone:
+                queue.pop()
+            return queue[-1] if queue else nobody
+
+        rows = []
+        wanted = places.sort_by("place").select(["request_id", "rg", "class_location_id"])
+        for request, group, location in zip(*[c.to_pylist() for c in wanted.columns]):
+            exact = [g for g in gives.get(group, []) if g == group]
+            others = [g for g in gives.get(group, []) if g != group]
+            near = () if location is None else ([local[g, location] for g in exact], [local[g, location] for g in others])
+            for queues in (*near, [anywhere[g] for g in exact], [anywhere[g] for g in others]):
+                i = min(map(first, queues), default=nobody)
+                if i < nobody:
+                    gone.add(ids[i])
+                    same = None if location is None or locations[i] == NOWHERE else locations[i] == location
+                    rows.append((ids[i], request, same, groups[i] == group, groups[i], locations[i], at[i]))
+                    break
+        columns = zip(*rows) if rows else [[] for _ in _SERVED]
+        return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _SERVED)], schema=_SERVED)
+
+    return serve
+
+
+def _within_reach(waiting: DataFrame, places: DataFrame, repeats: int) -> DataFrame:
+    """Of the `waiting` donors, those a stretch of places could take.
+
+    From anywhere it takes at most as many of a group as it has places, the first ones. Locally it takes further ones
+    of a queue, at most as many as it has places there. Where a `donor_id` has several rows, each taken donor may use up
+    that many, in any queue."""
+    reach = STRETCH * repeats
+    stretches = waiting.groupBy("blood_group_id", F.floor(F.col("nth") / STRETCH).alias("stretch")).count().collect()
+    ends, counted = {}, defaultdict(int)
+    for r in sorted(stretches):
+        if counted[r.blood_group_id] < reach:
+            ends[r.blood_group_id] = (r.stretch + 1) * STRETCH
+        counted[r.blood_group_id] += r["count"]
+    spark = waiting.sparkSession
+    # Both tables are bounded by the lookups of groups and locations.
+    waiting = waiting.join(F.broadcast(spark.createDataFrame(list(ends.items()), "blood_group_id bigint, end bigint")), "blood_group_id")
+    queue = ["blood_group_id", "queue_location"]
+    fronts = waiting.groupBy(*queue).agg(F.min("at").alias("front"), F.max(F.when(F.col("nth") < F.col("end"), F.col("at"))).alias("met"))
+    asked = places.groupBy(F.col("class_location_id").cast("bigint").alias("queue_location")).agg(F.count(F.lit(1)).alias("asked"))
+    more = F.coalesce("asked", F.lit(0)) if repeats == 1 else F.lit(reach)
+    last = fronts.join(asked, "queue_location", "left").select(*queue, (F.coalesce("met", F.col("front") - 1) + more).alias("last"))
+    return waiting.join(F.broadcast(last), queue).where(F.col("at") <= F.col("last"))
 
 
 def assign_donors_to_requests(t: Tables, as_of: dt.date | str = E.DEFAULT_AS_OF) -> DataFrame:
@@ -68,26 +130,32 @@ def assign_donors_to_requests(t: Tables, as_of: dt.date | str = E.DEFAULT_AS_OF)
 
     No request would rather have a donor who is free or went to a later request than one of its own donors or an
     unfilled place."""
-    places = stored(scans.row_number(open_places(t), ["rg", "class_location_id"], [F.col("place")],
-                                     _number_bucket("place"), "number"))
-    key = ["rg", "list_location"]
-    lists = stored(_donor_lists(t, places, as_of).withColumn("won", F.lit(True)))
-    offers = Window.partitionBy("donor_id")  # one row per list that names the donor, sixteen at most
-    while True:
-        filled = lists.where((F.col("list_location") != ANYWHERE) & F.col("won")).groupBy(*key).agg(
-            F.count(F.lit(1)).alias("filled"))
-        own = places.select("rg", F.col("class_location_id").alias("list_location"), "number", "place")
-        left_over = own.join(filled, key, "left").where(F.col("number") > F.coalesce("filled", F.lit(0))).select("rg", "place")
-        elsewhere = scans.row_number(left_over, ["rg"], [F.col("place")], _number_bucket("place"), "number").withColumn(
-            "list_location", F.lit(ANYWHERE).cast("bigint"))
-        counted = scans.running_sum(lists, key, ["at"], _number_bucket("at"), F.col("won").cast("bigint"), "dealt")
-        offered = counted.withColumn("number", F.col("dealt") - F.col("won").cast("bigint") + 1).join(
-            own.unionByName(elsewhere), [*key, "number"], "left")
-        offer = F.when(F.col("place").isNotNull(), F.struct("place", F.col("list_location") == ANYWHERE))
-        dealt = stored(offered.withColumn("wins", F.coalesce(offer == F.min(offer).over(offers), F.lit(False))).select(
-            *key, "at", "donor_id", "location_id", "exact_blood_group", "place", F.col("won").alias("had"), F.col("wins").alias("won")))
-        lists = dealt.drop("place", "had")
-        if dealt.where("had <> won").isEmpty():
+    spark = t.blood_requests.sparkSession
+    places, donors = stored(open_places(t)), stored(donor_queues(t, as_of))
+    gives = defaultdict(list)
+    for r in compatibility_matrix(t.blood_groups).select("donor_blood_group_id", "recipient_blood_group_id").distinct().collect():
+        gives[r.recipient_blood_group_id].append(r.donor_blood_group_id)
+    repeats = donors.groupBy("donor_id").count().agg(F.max("count")).first()[0] or 1
+    folder = work_folder(spark, "assigned-donors")
+    served = lambda path: spark.read.schema(_SERVED_SQL).parquet(path)
+    spark.createDataFrame([], _SERVED_SQL).write.parquet(f"{folder}/stretch=0")
+    taken: dict[tuple[int, int], int] = {}  # by queue: so many of its donors are gone
+    queue = ["blood_group_id", "queue_location"]
+    sizes = {(r.blood_group_id, r.queue_location): r.size for r in donors.groupBy(*queue).agg(F.max("at").alias("size")).collect()}
+    end = places.agg(F.max("place")).first()[0] or 0
+    for number, start in enumerate(range(1, end + 1, STRETCH), 1):
+        left = {group for (group, location), size in sizes.items() if taken.get((group, location), 0) < size}
+        served_groups = [group for group, givers in gives.items() if left.intersection(givers)]
+        if not served_groups:
             break
-    return dealt.where("won").join(places.select("place", "request_id", "class_location_id"), "place").select(
-        "donor_id", "request_id", (F.col("location_id") == F.col("class_location_id")).alias("same_location"), "exact_blood_group")
+        present = places.where(F.col("place").between(start, start + STRETCH - 1) & F.col("rg").isin(served_groups))
+        gone = spark.createDataFrame([(*q, n) for q, n in taken.items()], "blood_group_id bigint, queue_location bigint, gone bigint")
+        waiting = donors.join(F.broadcast(gone), queue, "left").where(F.col("at") > F.coalesce("gone", F.lit(0))).drop("gone")
+        if repeats > 1:
+            waiting = waiting.join(served(folder).select("donor_id"), "donor_id", "left_anti")
+        near = _within_reach(waiting, present, repeats).select("donor_id", *queue, "at", "last_day")
+        path = f"{folder}/stretch={number}"
+        present.groupBy(F.lit(number).alias("stretch")).cogroup(near.groupBy(F.lit(number).alias("stretch"))).applyInArrow(
+            _serve(dict(gives)), _SERVED_SQL).write.parquet(path)
+        taken |= {(r.blood_group_id, r.queue_location): r.last for r in served(path).groupBy(*queue).agg(F.max("at").alias("last")).collect()}
+    return served(folder).select("donor_id", "request_id", "same_location", "exact_blood_group")

@@ -10,7 +10,7 @@ import random
 import pytest
 
 from hemoflow.functions.blood import compatibility_matrix
-from hemoflow.operators import deletes
+from hemoflow.operators import assignment, deletes
 from hemoflow.operators import reports as R
 from hemoflow.operators.accounts import export_account_data
 from hemoflow.operators.assignment import URGENCIES, assign_donors_to_requests
@@ -83,6 +83,23 @@ def test_assignment_equals_serving_one_by_one(spark, donors, requests):
     assert sorted(tuple(r) for r in assign_donors_to_requests(t).collect()) == serial_assignment(t)
 
 
+@pytest.mark.parametrize("stretch", [7, 1 << 16])
+def test_assignment_needs_no_round_for_each_contested_donor(spark, monkeypatch, stretch):
+    """All groups compete for the same donors, in many stretches of places or in one."""
+    tables_written = []
+    monkeypatch.setattr(assignment, "stored", lambda df, write=assignment.stored: tables_written.append(df) or write(df))
+    monkeypatch.setattr(assignment, "STRETCH", stretch, raising=False)
+    rng = random.Random(9)
+    t = tables(
+        spark, hospitals=[dict(location_id=i) for i in (1, 2)],
+        donors=[dict(blood_group_id=rng.choice([GROUPS.index("O-") + 1, GROUPS.index("O+") + 1]), location_id=rng.randrange(1, 5),
+                     last_donation_date=dt.date(2024, 1, 1) + dt.timedelta(days=rng.randrange(300))) for _ in range(40)],
+        blood_requests=[dict(hospital_id=rng.randrange(1, 3), blood_group_id=rng.randrange(1, 9), units_needed=2,
+                             created_at=T0 + dt.timedelta(hours=i)) for i in range(30)])
+    assert sorted(tuple(r) for r in assign_donors_to_requests(t).collect()) == serial_assignment(t)
+    assert len(tables_written) == 2
+
+
 def test_duplicate_accounts_chain_and_share_names(spark):
     born = dt.date(1980, 5, 5)
     people = [
