@@ -82,6 +82,14 @@ def test_large_regions_are_split_and_lose_no_link(spark, monkeypatch):
     assert found(spark, rows) == brute_force(rows)
 
 
+def test_passages_of_many_documents_bring_few_of_them_together(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "COMMON", 4)
+    passage = " ".join(f"s{i}" for i in range(30))
+    rows = [(i, " ".join([passage, *(f"d{i}w{j}" for j in range(200))]), "", 0, 0) for i in range(100)]
+    docs = spark.createDataFrame(rows, COLUMNS).select(F.lit(None).cast("bigint").alias("row_id"), "doc_id", "text")
+    assert jaccard_join.shared_signatures(stored(jaccard_join.shingle_sets(docs))).count() == 0
+
+
 def test_every_pair_within_the_limit_has_a_common_signature():
     import numpy as np
 
