@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hemoflow.llm import jaccard_join, words
+from hemoflow.llm.components import components
 from hemoflow.llm.scratch import stored
 
 COLUMNS = "doc_id bigint, text string, uid string, region int, n int"
@@ -82,6 +83,36 @@ def test_large_regions_are_split_and_lose_no_link(spark, monkeypatch):
     assert found(spark, rows) == brute_force(rows)
 
 
+def near_copies(count: int, seed: int) -> list[tuple]:
+    rng = random.Random(seed)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(count):
+        copy = list(base)
+        copy[rng.randrange(150)] = f"c{i}"
+        rows.append((i, " ".join(copy), "", 0, 0))
+    return rows
+
+
+def test_groups_stay_exact_with_few_partners_and_common_parts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PARTNERS", 1)
+    monkeypatch.setattr(jaccard_join, "COMMON", 2)
+    rows = corpus(3) + [(20_000 + i, *rest) for i, *rest in near_copies(20, 3)]
+    assert found(spark, rows) == brute_force(rows)
+
+
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    docs = spark.createDataFrame(near_copies(60, 4), COLUMNS).select(F.lit(None).cast("bigint").alias("row_id"), "doc_id", "text")
+    sets = stored(jaccard_join.shingle_sets(docs))
+    members = stored(sets.select(F.lit(1).cast("bigint").alias("region"), "uid", F.col("uid").alias("label")))
+    compared = []
+    linked_pairs = jaccard_join.linked_pairs
+    monkeypatch.setattr(jaccard_join, "linked_pairs", lambda pairs, s: compared.append(pairs.count()) or linked_pairs(pairs, s))
+    links = jaccard_join.links_within(members, sets, spark.createDataFrame([], "a bigint, b bigint"))
+    assert components(links).select("component").distinct().count() == 1
+    assert sum(compared) <= 60 * jaccard_join.PARTNERS
+
+
 def test_passages_of_many_documents_bring_few_of_them_together(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "COMMON", 4)
     passage = " ".join(f"s{i}" for i in range(30))
